@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import centres, programme
-from cohortkit.sources.tables import Tables
+from cohortkit.plans import audit, centres, cleaning, employers, fellows, programme, scorecard
+from cohortkit.sources.tables import ALL_TABLES, ENGAGEMENT, ROSTER, WEEKLY_LOG, Tables
 
 
 def lowest_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +39,205 @@ def at_risk_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def absence_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return programme.absence_streaks(t.roster, t.survey)
+
+
+def fellow_survey_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.fellow_survey_summary(t.roster, t.survey)
+
+
+def never_responded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.never_responded(t.roster, t.survey)
+
+
+def survey_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.survey_orphans(t.roster, t.survey)
+
+
+def validate_fellow_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.validate_fellow_ids(Tables(spark, tables_dir).roster)
+
+
+def drop_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.roster_exact_duplicates(Tables(spark, tables_dir).roster)
+
+
+def keep_first_per_fellow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.keep_first_per_fellow(Tables(spark, tables_dir).roster)
+
+
+def earliest_enrolment_per_fellow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.earliest_enrolment_per_fellow(Tables(spark, tables_dir).roster)
+
+
+def normalise_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.normalise_states(t.roster, t.weekly_log, t.engagement)
+
+
+def coerce_enrollment_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.coerce_enrollment_dates(Tables(spark, tables_dir).roster)
+
+
+def standardise_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.standardise_phones(t.roster, t.survey)
+
+
+def audit_missing_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.audit_missing_centres(
+        {ROSTER: t.roster, WEEKLY_LOG: t.weekly_log, ENGAGEMENT: t.engagement}
+    )
+
+
+def tag_missing_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.tag_missing_centres(Tables(spark, tables_dir).roster)
+
+
+def centre_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centres.centre_zone_lookup(Tables(spark, tables_dir).weekly_log)
+
+
+def first_response_per_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return programme.first_response_per_week(Tables(spark, tables_dir).survey)
+
+
+def centre_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return scorecard.centre_scorecard(t.roster, t.weekly_log, t.survey, t.engagement)
+
+
+def cohort_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.cohort_funnel(t.roster, t.survey)
+
+
+def completion_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.completion_by_zone(t.roster, t.weekly_log)
+
+
+def survey_response_rate_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.survey_response_rate_by_week(t.roster, t.survey)
+
+
+def score_trend_by_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.score_trend_by_track(t.roster, t.survey)
+
+
+def employer_referrals_by_zone_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employers.employer_referrals_by_zone_sector(Tables(spark, tables_dir).engagement)
+
+
+def employer_activity_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employers.employer_activity_monthly(Tables(spark, tables_dir).engagement)
+
+
+def top_employers_by_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employers.top_employers_by_referrals(Tables(spark, tables_dir).engagement)
+
+
+def centre_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centres.centre_data_quality(Tables(spark, tables_dir).weekly_log)
+
+
+def table_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.table_fingerprint({ROSTER: t.roster, WEEKLY_LOG: t.weekly_log, ENGAGEMENT: t.engagement})
+
+
+def roster_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.roster_run_log(Tables(spark, tables_dir).roster)
+
+
+def roster_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.roster_quarantine(Tables(spark, tables_dir).roster)
+
+
+def clean_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_roster(Tables(spark, tables_dir).roster)
+
+
+def clean_roster_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_roster_earliest(Tables(spark, tables_dir).roster)
+
+
+def clean_weekly_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_weekly_log(Tables(spark, tables_dir).weekly_log)
+
+
+def clean_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_survey(Tables(spark, tables_dir).survey)
+
+
+def clean_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_engagement(Tables(spark, tables_dir).engagement)
+
+
+def silent_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centres.silent_centres(Tables(spark, tables_dir).weekly_log)
+
+
+def centres_without_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return centres.centres_without_engagement(t.weekly_log, t.engagement)
+
+
+def latest_contact_per_fellow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fellows.latest_contact_per_fellow(Tables(spark, tables_dir).survey)
+
+
+def score_distribution_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fellows.score_distribution_by_week(Tables(spark, tables_dir).survey)
+
+
+def completion_by_track_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fellows.completion_by_track_cohort(Tables(spark, tables_dir).roster)
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.column_profile({name: t.get(name) for name in ALL_TABLES})
+
+
+def attendance_survey_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.attendance_survey_reconciliation(t.weekly_log, t.roster, t.survey)
+
+
+def duplicate_log_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centres.duplicate_log_submissions(Tables(spark, tables_dir).weekly_log)
+
+
+def zone_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return centres.zone_conflicts(t.weekly_log, t.engagement)
+
+
+def late_survey_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fellows.late_survey_responses(Tables(spark, tables_dir).survey)
+
+
+def attendance_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centres.attendance_week_over_week(Tables(spark, tables_dir).weekly_log)
+
+
+def rolling_attendance_three_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centres.rolling_attendance(Tables(spark, tables_dir).weekly_log, window_weeks=3)
+
+
+def cumulative_referrals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employers.cumulative_referrals(Tables(spark, tables_dir).engagement)
+
+
+def facilitator_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centres.facilitator_load(Tables(spark, tables_dir).weekly_log)
+
+
+def centre_week_attendance_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centres.centre_week_attendance_pivot(Tables(spark, tables_dir).weekly_log)

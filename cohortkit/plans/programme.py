@@ -124,13 +124,16 @@ def first_response_per_week(survey: DataFrame) -> DataFrame:
     Rows with a null id are ignored; a null week is a group of its own.
     """
     ts = F.col("response_timestamp")
-    return first_per_group(
+    firsts = first_per_group(
         survey.where(F.col("fellow_id").isNotNull()),
         ["fellow_id", "week"],
         [ts.isNotNull(), ts, F.col("ingest_seq")],
         keep=["ingest_seq", "response_timestamp", "survey_score"],
         count_as="responses",
     )
+    return firsts.select(
+        "fellow_id", "week", "ingest_seq", "response_timestamp", "survey_score", "responses"
+    )
 
 
 def at_risk_members(
