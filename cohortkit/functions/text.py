@@ -18,15 +18,21 @@ CENTRE_CODE_PATTERN = r"^ALC-[0-9]{6}\z"
 # The shared kiosk account that many fellows submit surveys from.
 KIOSK_FELLOW_ID = "FLW-00000000"
 
-# Java's \s only covers Unicode white space (no-break space, line and
-# paragraph separators) when the pattern carries the (?U) flag.
-_OUTER_SPACE = r"(?U)^\s+|\s+\z"
+# The characters with the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham space
+# mark, en quad through hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
 
 def strip_unicode(col) -> Column:
     """Remove leading and trailing Unicode white space (tabs, no-break spaces, line breaks)."""
-    return F.regexp_replace(as_col(col), _OUTER_SPACE, "")
+    return F.btrim(as_col(col), F.lit(UNICODE_WHITE_SPACE))
 
 
 def strip_spaces(col) -> Column:

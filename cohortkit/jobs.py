@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import audit, centres, cleaning, employers, fellows, programme, scorecard
+from cohortkit.plans import audit, centres, cleaning, contacts, employers, fellows, programme, risk, scorecard
 from cohortkit.sources.tables import ALL_TABLES, ENGAGEMENT, ROSTER, WEEKLY_LOG, Tables
 
 
@@ -241,3 +241,27 @@ def facilitator_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def centre_week_attendance_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return centres.centre_week_attendance_pivot(Tables(spark, tables_dir).weekly_log)
+
+
+def shared_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return contacts.shared_contacts(t.roster, t.survey)
+
+
+def link_fellow_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return contacts.link_fellow_identities(t.roster, t.survey)
+
+
+def approx_score_quantiles_by_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.approx_score_quantiles_by_track(t.roster, t.survey)
+
+
+def approx_distinct_respondents_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fellows.approx_distinct_respondents_by_week(Tables(spark, tables_dir).survey)
+
+
+def dropout_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return risk.dropout_risk_scores(t.roster, t.survey, t.weekly_log)

@@ -271,3 +271,50 @@ def attendance_survey_reconciliation(log: DataFrame, roster: DataFrame, survey:
 def kiosk_share(fellow_id_col: str = "fellow_id"):
     """Aggregate: rows submitted from the shared kiosk account."""
     return F.count_if(F.col(fellow_id_col) == KIOSK_FELLOW_ID)
+
+
+QUARTILES = (0.25, 0.5, 0.75, 0.9)
+
+
+def approx_score_quantiles_by_track(
+    roster: DataFrame, survey: DataFrame, quantiles=QUARTILES, accuracy: int = 10_000
+) -> DataFrame:
+    """Approximate score quantiles per track (rank error at most 1 / ``accuracy`` of the group).
+
+    ``percentile_approx`` keeps a mergeable sketch per group, so a track with
+    most of the scores is summarised in pieces before the shuffle.
+    """
+    per = scored_responses(roster, survey).groupBy("track").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("survey_score", list(quantiles), accuracy).alias("_q"),
+    )
+    return per.select(
+        "track",
+        "n",
+        *[F.col("_q")[i].alias(f"p{round(q * 100)}") for i, q in enumerate(quantiles)],
+    )
+
+
+def approx_distinct_respondents_by_week(
+    survey: DataFrame, relative_sd: float = 0.01, exact_below: int = 100
+) -> DataFrame:
+    """Estimated distinct respondents per week, exact for small weeks.
+
+    A HyperLogLog++ sketch estimates every week (relative standard deviation
+    ``relative_sd``).  Weeks whose estimate is within twice ``exact_below`` are
+    recounted exactly; there are at most as many of them as there are weeks,
+    so the list of weeks to recount is small by construction.
+    """
+    rows = survey.where(F.col("week").isNotNull())
+    estimate = rows.groupBy("week").agg(
+        F.approx_count_distinct("fellow_id", relative_sd).alias("estimate")
+    )
+    small = estimate.where(F.col("estimate") < 2 * exact_below).select("week")
+    exact = (
+        rows.join(F.broadcast(small), "week", "left_semi")
+        .groupBy("week")
+        .agg(F.count_distinct("fellow_id").alias("exact"))
+    )
+    return estimate.join(exact, "week", "left").select(
+        "week", F.coalesce("exact", "estimate").alias("respondents")
+    )

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.sources.schemas import TABLE_SCHEMAS
+
 ROSTER = "fellows_cohort"
 SURVEY = "reflection_survey"
 WEEKLY_LOG = "alc_weekly_log"
@@ -26,7 +28,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one table; the programme's own tables are read with their declared schema."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 class Tables:
@@ -35,9 +41,12 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.tables_dir, name)
+        return self._frames[name]
 
     @property
     def roster(self) -> DataFrame:
