@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import audit, centres, cleaning, contacts, employers, fellows, programme, risk, scorecard
+from cohortkit.sources import landed
 from cohortkit.sources.tables import ALL_TABLES, ENGAGEMENT, ROSTER, WEEKLY_LOG, Tables
 
 
@@ -265,3 +266,24 @@ def approx_distinct_respondents_by_week(spark: SparkSession, tables_dir: str) ->
 def dropout_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return risk.dropout_risk_scores(t.roster, t.survey, t.weekly_log)
+
+
+def detect_file_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.detect_file_kind(Tables(spark, tables_dir).landed_files)
+
+
+def parse_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.parse_landed_csv(Tables(spark, tables_dir).landed_files)
+
+
+def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.check_required_columns(Tables(spark, tables_dir).landed_files)
+
+
+def file_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed.file_fingerprint(Tables(spark, tables_dir).landed_files)
+
+
+def skip_processed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return landed.skip_processed_files(t.landed_files, t.ledger)

@@ -7,11 +7,9 @@ text: enrolment and engagement dates are strings until a cleaner parses them.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
-TABLE_SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl)
-    for name, ddl in {
+# Each schema is a DDL string, which DataFrameReader.schema accepts as it is.
+TABLE_SCHEMAS: dict[str, str] = dict(
+    {
         "fellows_cohort": (
             "ingest_seq bigint, fellow_id string, first_name string, last_name string, state string, "
             "alc_code string, cohort_number int, track string, enrollment_date string, "
@@ -33,5 +31,5 @@ TABLE_SCHEMAS: dict[str, StructType] = {
         "ingest_ledger": (
             "entry_id bigint, content_md5 string, file_name string, processed_at timestamp_ntz, status string"
         ),
-    }.items()
-}
+    }
+)
