@@ -111,6 +111,11 @@ def clean_roster(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN) -> Data
     return normalise_roster_columns(first)
 
 
+def clean_roster_rows(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN) -> DataFrame:
+    """Every roster row with a valid id, columns normalised, no deduplication."""
+    return normalise_roster_columns(_valid_rows(roster, id_pattern))
+
+
 def clean_roster_earliest(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN) -> DataFrame:
     """The cleaned roster, keeping each fellow's earliest enrolment (null first), then first loaded."""
     valid = _valid_rows(roster, id_pattern).withColumn("_d", parse_date("enrollment_date"))
