@@ -9,7 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans import audit, centres, cleaning, contacts, employers, fellows, programme, risk, scorecard
+from cohortkit.plans import (
+    audit,
+    centres,
+    cleaning,
+    contacts,
+    employers,
+    export,
+    fellows,
+    programme,
+    risk,
+    runs,
+    scorecard,
+)
+from cohortkit.runtime import work_dir
 from cohortkit.sources import landed
 from cohortkit.sources.tables import ALL_TABLES, ENGAGEMENT, ROSTER, WEEKLY_LOG, Tables
 
@@ -287,3 +300,25 @@ def file_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skip_processed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return landed.skip_processed_files(t.landed_files, t.ledger)
+
+
+def export_clean_roster_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned roster as numbered CSV lines; the text is also written under the checkpoint folder."""
+    clean = cleaning.clean_roster(Tables(spark, tables_dir).roster)
+    lines = export.numbered_lines(clean, "ingest_seq", export.CLEAN_ROSTER_CSV_COLUMNS)
+    export.write_csv_text(lines, f"{work_dir(spark, 'clean-roster-csv')}/csv")
+    return lines
+
+
+def persist_clean_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the roster, store the run under its content-derived run id, and return the stored logs."""
+    root = work_dir(spark, "clean-runs")
+    runs.clean_and_persist_roster(Tables(spark, tables_dir).roster, root)
+    return runs.stored_runs(spark, root)
+
+
+def dropout_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and store the dropout model; returns where it is and how it scores on the holdout."""
+    t = Tables(spark, tables_dir)
+    path = f"{work_dir(spark, 'dropout-model')}/model"
+    return risk.store_and_evaluate(t.roster, t.survey, t.weekly_log, path)

@@ -161,3 +161,30 @@ def save_dropout_model(roster: DataFrame, survey: DataFrame, log: DataFrame, pat
     model = train_dropout_model(fellow_features(roster, survey, log))
     model.write().overwrite().save(path)
     return model
+
+
+def store_and_evaluate(roster: DataFrame, survey: DataFrame, log: DataFrame, path: str) -> DataFrame:
+    """Train, store the model at ``path``, and return one row describing it and its holdout AUC."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    features = fellow_features(roster, survey, log).persist()
+    model = train_dropout_model(features)
+    model.write().overwrite().save(path)
+    scored = score_fellows(model, features)
+    holdout = scored.where(F.col("in_holdout") & F.col("label").isNotNull()).withColumn(
+        "label", F.col("label").cast("double")
+    )
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk_score", labelCol="label").evaluate(holdout)
+    counts = features.agg(
+        F.count_if(F.col("label").isNotNull() & ~F.col("in_holdout")).alias("train_fellows"),
+        F.count_if(F.col("label").isNotNull() & F.col("in_holdout")).alias("holdout_fellows"),
+        F.count(F.lit(1)).alias("fellows"),
+    )
+    features.unpersist()
+    return counts.select(
+        F.lit(path).alias("model_path"),
+        "fellows",
+        "train_fellows",
+        "holdout_fellows",
+        F.lit(float(auc)).alias("holdout_auc"),
+    )
