@@ -83,9 +83,12 @@ def _with_optional(roster: DataFrame) -> DataFrame:
     return roster
 
 
-def normalise_roster_columns(rows: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
+def normalise_roster_columns(
+    rows: DataFrame, date_formats: Sequence[str] = (ISO_DATE,), within: Sequence[str] = ()
+) -> DataFrame:
     """Step 4: normalised state, parsed enrolment date and standardised phone, other columns unchanged."""
     return rows.select(
+        *within,
         *[
             normalise_state("state").alias(c)
             if c == "state"
@@ -99,16 +102,22 @@ def normalise_roster_columns(rows: DataFrame, date_formats: Sequence[str] = (ISO
     )
 
 
-def _valid_rows(roster: DataFrame, id_pattern: str) -> DataFrame:
+def _valid_rows(roster: DataFrame, id_pattern: str, within: Sequence[str] = ()) -> DataFrame:
     roster = _with_optional(require_columns(roster, ROSTER_REQUIRED))
-    return roster.select(*ROSTER_OUTPUT).where(valid_fellow_id("fellow_id", id_pattern))
+    return roster.select(*within, *ROSTER_OUTPUT).where(valid_fellow_id("fellow_id", id_pattern))
 
 
-def clean_roster(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN) -> DataFrame:
-    """The cleaned roster, keeping each fellow's first loaded row."""
-    valid = _valid_rows(roster, id_pattern)
-    first = first_per_group(valid, ["fellow_id"], [F.col("ingest_seq")])
-    return normalise_roster_columns(first)
+def clean_roster(
+    roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, within: Sequence[str] = ()
+) -> DataFrame:
+    """The cleaned roster, keeping each fellow's first loaded row.
+
+    ``within`` names columns (such as a run id) that split the input into
+    independent rosters, each cleaned on its own.
+    """
+    valid = _valid_rows(roster, id_pattern, within)
+    first = first_per_group(valid, [*within, "fellow_id"], [F.col("ingest_seq")])
+    return normalise_roster_columns(first, within=within)
 
 
 def clean_roster_rows(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN) -> DataFrame:
@@ -242,9 +251,9 @@ def weekly_log_run_log(log: DataFrame, first_week: int = 1, last_week: int = 12)
     )
 
 
-def clean_survey(survey: DataFrame) -> DataFrame:
+def clean_survey(survey: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Survey responses without exact resubmissions, with phone numbers standardised."""
-    kept = drop_exact_duplicates(survey, compare=SURVEY_COMPARED)
+    kept = drop_exact_duplicates(survey, compare=[*within, *SURVEY_COMPARED])
     return kept.withColumn("phone_number", standardise_phone("phone_number")).select(*survey.columns)
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.sources.tables import ROSTER, SURVEY, WEEKLY_LOG
+from cohortkit.sources.tables import LANDED_FILES, ROSTER, SURVEY, WEEKLY_LOG
 from cohortkit.streaming import survey as survey_streams
+from cohortkit.streaming.ingest import LandedFileIngest
 from cohortkit.streaming.runner import landing_stream, run_until_caught_up
 from cohortkit.streaming.tables import CentreAttendanceTable, RosterTable
 
@@ -104,3 +105,26 @@ def upsert_roster(
         "alc_code string, cohort_number int, track string, enrollment_date date, "
         "completion_status string, certification_status string, phone_number string",
     )
+
+
+def ingest_landed_files(
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    initial_ledger: DataFrame,
+    max_files_per_trigger: int = 1,
+) -> DataFrame:
+    """Ingest newly landed files: one status row per file (processed, skipped_duplicate, rejected).
+
+    Clean rows are stored under ``state_dir/clean/<table>/run_id=<content md5>``,
+    one run log per processed file under ``state_dir/run_logs``, and the
+    processed hashes are appended to ``state_dir/ledger`` after the outputs.
+    """
+    ingest = LandedFileIngest(spark, state_dir, initial_ledger)
+    stream = landing_stream(spark, landing_dir, LANDED_FILES, max_files_per_trigger)
+    run_until_caught_up(stream, ingest.process, f"{state_dir}/checkpoint")
+    return _or_empty(
+        spark,
+        ingest.results(),
+        "file_id bigint, file_name string, content_md5 string, kind string, status string, rows_in int",
+    )
