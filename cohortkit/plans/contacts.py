@@ -12,24 +12,29 @@ PHONE = "phone"
 EMAIL = "email"
 
 
+def _contacts(df: DataFrame, contacts: list) -> DataFrame:
+    """One row per (contact_type, contact, fellow_id) from each row's contact columns.
+
+    The contacts of a row are built once in a projection and exploded, so the
+    test for a usable contact runs on the built values instead of being
+    pushed down and rebuilt from the raw text.
+    """
+    entries = F.array(*[F.struct(F.lit(t).alias("contact_type"), c.alias("contact")) for t, c in contacts])
+    return (
+        df.where(F.col("fellow_id").isNotNull())
+        .select("fellow_id", F.explode(entries).alias("_c"))
+        .select("_c.contact_type", "_c.contact", "fellow_id")
+    )
+
+
 def contact_pairs(roster: DataFrame, survey: DataFrame) -> DataFrame:
     """One row per (contact_type, contact, fellow_id) occurrence: standardised phones and e-mail keys."""
-    has_id = F.col("fellow_id").isNotNull()
-    roster_phones = roster.where(has_id).select(
-        F.lit(PHONE).alias("contact_type"), standardise_phone("phone_number").alias("contact"), "fellow_id"
-    )
-    survey_rows = survey.where(has_id)
-    survey_phones = survey_rows.select(
-        F.lit(PHONE).alias("contact_type"), standardise_phone("phone_number").alias("contact"), "fellow_id"
-    )
-    emails = survey_rows.select(
-        F.lit(EMAIL).alias("contact_type"), email_key("email").alias("contact"), "fellow_id"
-    )
-    return (
-        roster_phones.unionByName(survey_phones)
-        .unionByName(emails)
-        .where(F.col("contact").isNotNull() & (F.col("contact") != ""))
+    from_roster = _contacts(roster, [(PHONE, standardise_phone("phone_number"))])
+    from_survey = _contacts(
+        survey, [(PHONE, standardise_phone("phone_number")), (EMAIL, email_key("email"))]
     )
+    pairs = from_roster.unionByName(from_survey)
+    return pairs.where(F.col("contact").isNotNull() & (F.col("contact") != ""))
 
 
 def shared_contacts(roster: DataFrame, survey: DataFrame) -> DataFrame:
