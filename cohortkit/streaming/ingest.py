@@ -30,8 +30,6 @@ from cohortkit.streaming.store import BatchLog
 PROCESSED = "processed"
 SKIPPED = "skipped_duplicate"
 REJECTED = "rejected"
-# Records of landed files get ingest_seq = file_id * LINES_PER_FILE + line number.
-LINES_PER_FILE = 1_000_000_000
 
 _TYPED_COLUMNS = {
     ROSTER: {
@@ -124,9 +122,13 @@ def file_statuses(files: DataFrame, known_hashes: DataFrame) -> DataFrame:
 
 
 def typed_table(records: DataFrame, kind: str) -> DataFrame:
-    """Parsed records of one kind as that table's typed columns, keyed by ``run_id``."""
+    """Parsed records of one kind as that table's typed columns, keyed by ``run_id``.
+
+    Each file is cleaned on its own, so a record's load position within its
+    run is its line number in the file.
+    """
     cols = [_typed(F.col("fields")[name], t).alias(name) for name, t in _TYPED_COLUMNS[kind].items()]
-    seq = (F.col("file_id") * LINES_PER_FILE + F.col("line_no")).alias("ingest_seq")
+    seq = F.col("line_no").cast("long").alias("ingest_seq")
     extra = [F.col("arrived_at").cast("timestamp_ntz").alias("received_at")] if kind == SURVEY else []
     return records.where(F.col("kind") == kind).select("run_id", seq, *cols, *extra)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.sources.files import landed_file_stream
 from cohortkit.sources.tables import LANDED_FILES, ROSTER, SURVEY, WEEKLY_LOG
 from cohortkit.streaming import survey as survey_streams
 from cohortkit.streaming.ingest import LandedFileIngest
@@ -128,3 +129,21 @@ def ingest_landed_files(
         ingest.results(),
         "file_id bigint, file_name string, content_md5 string, kind string, status string, rows_in int",
     )
+
+
+def ingest_inbox_folder(
+    spark: SparkSession,
+    inbox_dir: str,
+    state_dir: str,
+    initial_ledger: DataFrame,
+    max_files_per_trigger: int = 100,
+) -> DataFrame:
+    """Like ``ingest_landed_files``, for raw files dropped into a folder (read whole, oldest first)."""
+    ingest = LandedFileIngest(spark, state_dir, initial_ledger)
+    stream = landed_file_stream(spark, inbox_dir, max_files_per_trigger)
+    run_until_caught_up(stream, ingest.process, f"{state_dir}/checkpoint")
+    return _or_empty(
+        spark,
+        ingest.results(),
+        "file_id bigint, file_name string, content_md5 string, kind string, status string, rows_in int",
+    )

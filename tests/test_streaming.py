@@ -86,3 +86,41 @@ def test_upsert_roster_any_batching_gives_same_table(spark, scratch):
         out = streams.upsert_roster(spark, landing, os.path.join(scratch, f"state{split}"))
         results.append(sorted((r.fellow_id, r.ingest_seq, r.alc_code) for r in out.collect()))
     assert results[0] == results[1] == [("FLW-00000001", 2, "ALC-000002"), ("FLW-00000002", 3, "ALC-000001")]
+
+
+def test_ingest_inbox_folder(spark, scratch):
+    import hashlib
+    import time
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    # Made-up exports: a roster, an identical resend, a text file, and a survey under a title line.
+    roster = (
+        "fellow_id,state,alc_code,cohort_number,track,enrollment_date,completion_status,certification_status\n"
+        "FLW-00000001,lagos,ALC-000001,4,Data,2024-02-01,complete,certified\n"
+        "FLW-00000001,lagos,ALC-000001,4,Data,2024-02-01,complete,certified\n"
+        "bad,kano,ALC-000002,4,Data,2024-02-01,complete,certified\n"
+    )
+    survey = "Survey export,,\nfellow_id,week,response_timestamp,survey_score,phone_number,email\nFLW-00000001,2,2024-02-13 10:00:00,4,0803 123 4567,a@b\n"
+    files = [("fellows_cohort_1.csv", roster), ("fellows_cohort_1_resend.csv", roster), ("notes.txt", roster), ("reflection_survey_1.csv", survey)]
+    for name, text in files:
+        with open(os.path.join(inbox, name), "w", encoding="utf-8") as f:
+            f.write(text)
+        time.sleep(0.05)
+    seen = hashlib.md5(b"old content").hexdigest()
+    ledger = spark.createDataFrame([(seen,)], "content_md5 string")
+    state = os.path.join(scratch, "state")
+    out = {r.file_name: (r.status, r.kind, r.rows_in) for r in streams.ingest_inbox_folder(spark, inbox, state, ledger).collect()}
+    assert out["fellows_cohort_1.csv"] == ("processed", "fellows_cohort", 3)
+    assert out["fellows_cohort_1_resend.csv"] == ("skipped_duplicate", "fellows_cohort", None)
+    assert out["notes.txt"][0] in ("rejected", "skipped_duplicate")
+    assert out["reflection_survey_1.csv"] == ("processed", "reflection_survey", 1)
+    clean_roster = spark.read.parquet(os.path.join(state, "clean", "fellows_cohort")).collect()
+    assert [(r.fellow_id, r.state) for r in clean_roster] == [("FLW-00000001", "Lagos")]
+    clean_survey = spark.read.parquet(os.path.join(state, "clean", "reflection_survey")).collect()
+    assert [r.phone_number for r in clean_survey] == ["2348031234567"]
+    ledger_hashes = {r.content_md5 for r in spark.read.parquet(os.path.join(state, "ledger")).collect()}
+    assert hashlib.md5(roster.encode()).hexdigest() in ledger_hashes
+    # Running again with nothing new changes nothing.
+    again = {r.file_name: r.status for r in streams.ingest_inbox_folder(spark, inbox, state, ledger).collect()}
+    assert again == {k: v[0] for k, v in out.items()}
