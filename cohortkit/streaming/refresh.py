@@ -37,6 +37,16 @@ def weekly_refresh(spark: SparkSession, tables: Tables, landing_dir: str, out_ro
     for name, clean in cleaners.items():
         _store(clean, f"{out_root}/clean/{name}")
         outputs.append(("clean", name, f"{out_root}/clean/{name}"))
+    _store(cleaning.roster_quarantine(tables.roster), f"{out_root}/quarantine/{ROSTER}")
+    outputs.append(("quarantine", ROSTER, f"{out_root}/quarantine/{ROSTER}"))
+    run_logs = {
+        ROSTER: cleaning.roster_run_log(tables.roster),
+        SURVEY: cleaning.survey_run_log(tables.survey),
+        WEEKLY_LOG: cleaning.weekly_log_run_log(tables.weekly_log),
+        ENGAGEMENT: cleaning.engagement_run_log(tables.engagement),
+    }
+    for name, log in run_logs.items():
+        log.write.mode("overwrite").json(f"{out_root}/logs/{name}")
 
     roster, survey, log = tables.roster, tables.survey, tables.weekly_log
     analyses = {
@@ -52,6 +62,7 @@ def weekly_refresh(spark: SparkSession, tables: Tables, landing_dir: str, out_ro
 
     summary = None
     for step, name, path in outputs:
+        # Every stored output is counted back from storage, so the summary reports what was written.
         one = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(step).alias("step"), F.lit(name).alias("output"), F.lit(path).alias("path"), "rows"
         )
