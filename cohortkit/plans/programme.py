@@ -66,20 +66,33 @@ def survey_last_week(survey: DataFrame) -> DataFrame:
     )
 
 
-def absent_members(roster: DataFrame, survey: DataFrame, min_gap: int = 3) -> DataFrame:
+def _no_null_ids(survey: DataFrame, where=None):
+    """Scalar: true when no survey row (optionally only those matching ``where``) has a null id."""
+    rows = survey if where is None else survey.where(where)
+    return rows.agg(F.count_if(F.col("fellow_id").isNull()) == 0).scalar()
+
+
+def absent_members(
+    roster: DataFrame, survey: DataFrame, min_gap: int = 3, null_aware: bool = False
+) -> DataFrame:
     """Fellows silent for the last ``min_gap`` or more weeks, or who never responded.
 
     Only the trailing gap to the survey's latest week counts.  A fellow whose
-    responses all lack a week is in neither group.
+    responses all lack a week is in neither group.  Survey rows without an id
+    are ignored; ``null_aware=True`` instead follows SQL ``NOT IN``, where a
+    single null id empties the never-responded group.
     """
     kept = kept_roster(roster, keep=["alc_code", "track"])
     m = latest_week(survey, "week")
     last = survey_last_week(survey).withColumn("_responded", F.lit(True))
     joined = kept.join(last, "fellow_id", "left")
     responded = F.coalesce(F.col("_responded"), F.lit(False))
+    never = ~responded
+    if null_aware:
+        never = never & _no_null_ids(survey)
     gap = m - F.col("last_week")
     return joined.where(
-        (~responded) | (F.col("last_week").isNotNull() & (gap >= min_gap))
+        never | (F.col("last_week").isNotNull() & (gap >= min_gap))
     ).select(
         "fellow_id",
         "alc_code",
@@ -142,8 +155,13 @@ def at_risk_members(
     recent_from_week: int = 11,
     programme_end: str = PROGRAMME_END,
     min_days_enrolled: int = 70,
+    null_aware: bool = False,
 ) -> DataFrame:
-    """Incomplete fellows enrolled long before the end who sent nothing in the recent weeks."""
+    """Incomplete fellows enrolled long before the end who sent nothing in the recent weeks.
+
+    ``null_aware=True`` follows SQL ``NOT IN``: a recent response without an
+    id leaves no fellow provably silent, so the result is empty.
+    """
     cutoff = dt.date.fromisoformat(programme_end) - dt.timedelta(days=min_days_enrolled)
     kept = kept_roster(
         roster,
@@ -161,6 +179,8 @@ def at_risk_members(
     candidates = kept.where(
         (F.col("completion_status") == "incomplete") & (F.col(ENROLLED_ON) < F.lit(cutoff))
     )
+    if null_aware:
+        candidates = candidates.where(_no_null_ids(survey, F.col("week") >= recent_from_week))
     return (
         candidates.join(per_fellow, "fellow_id", "left")
         .where(~F.coalesce(F.col("_recent"), F.lit(False)))

@@ -117,3 +117,15 @@ def test_absence_streaks(tables):
     assert ("F3", 1, 12, 12, False) in got
     assert ("F2", 1, 7, 7, True) in got
     assert all(r[3] >= 3 for r in got)
+
+
+def test_null_aware_switch_follows_not_in(spark, tables):
+    roster, survey, _ = tables
+    with_null = survey.unionByName(
+        spark.createDataFrame([(12, None, 12, 4.0)], "ingest_seq long, fellow_id string, week int, survey_score double")
+        .selectExpr("*", "to_timestamp_ntz('2024-04-28 10:00:00') as response_timestamp")
+    )
+    absent = sorted(rows(programme.absent_members(roster, with_null, null_aware=True)))
+    assert absent == [("F2", "A1", "Data", 9, 3)]
+    assert rows(programme.at_risk_members(roster, with_null, null_aware=True)) == []
+    assert len(rows(programme.at_risk_members(roster, with_null))) == 2
