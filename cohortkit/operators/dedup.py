@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortkit.functions.common import as_col
 
@@ -60,8 +61,10 @@ def drop_exact_duplicates(
     """
     compare = list(compare if compare is not None else [c for c in df.columns if c != seq])
     rest = [c for c in df.columns if c not in compare]
-    if rest == [seq]:
-        aggs = [F.min(seq).alias(seq)]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if seq in rest and all(_fixed_width(types[c]) for c in rest):
+        # Fixed-width buffers let Spark use hash aggregation instead of sorting.
+        aggs = [F.min(seq).alias(seq)] + [F.min_by(c, seq).alias(c) for c in rest if c != seq]
         if copies_as:
             aggs.append(F.count(F.lit(1)).alias(copies_as))
         out = df.groupBy(*compare).agg(*aggs)
@@ -69,6 +72,14 @@ def drop_exact_duplicates(
     return first_per_group(df, compare, [F.col(seq)], keep=rest, count_as=copies_as)
 
 
+def _fixed_width(data_type: T.DataType) -> bool:
+    return isinstance(
+        data_type,
+        (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+         T.DateType, T.TimestampType, T.TimestampNTZType),
+    )
+
+
 def earliest_per_key(
     df: DataFrame,
     key: str,
