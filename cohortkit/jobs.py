@@ -322,3 +322,16 @@ def dropout_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     path = f"{work_dir(spark, 'dropout-model')}/model"
     return risk.store_and_evaluate(t.roster, t.survey, t.weekly_log, path)
+
+
+def centre_respondent_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.centre_respondent_trend(t.roster, t.survey)
+
+
+def track_completion_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fellows.track_completion_trend(Tables(spark, tables_dir).roster)
+
+
+def survey_contact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fellows.survey_contact_changes(Tables(spark, tables_dir).survey)

@@ -318,3 +318,73 @@ def approx_distinct_respondents_by_week(
     return estimate.join(exact, "week", "left").select(
         "week", F.coalesce("exact", "estimate").alias("respondents")
     )
+
+
+def centre_respondent_trend(roster: DataFrame, survey: DataFrame) -> DataFrame:
+    """Per centre and week: its fellows who answered, their share, and the change from the week before.
+
+    A falling count flags a centre whose fellows are disengaging before it
+    shows in completion figures.
+    """
+    members = kept_roster(roster, keep=["alc_code"]).where(F.col("alc_code").isNotNull())
+    enrolled = members.groupBy("alc_code").agg(F.count(F.lit(1)).alias("enrolled"))
+    answered = (
+        survey.where(F.col("fellow_id").isNotNull() & F.col("week").isNotNull())
+        .select("fellow_id", "week")
+        .distinct()
+        .join(members, "fellow_id")
+        .groupBy("alc_code", "week")
+        .agg(F.count(F.lit(1)).alias("respondents"))
+    )
+    w = Window.partitionBy("alc_code").orderBy("week")
+    prev = F.when(F.lag("week").over(w) == F.col("week") - 1, F.lag("respondents").over(w))
+    return (
+        answered.join(enrolled, "alc_code")
+        .withColumn("prev_respondents", prev)
+        .select(
+            "alc_code",
+            "week",
+            "enrolled",
+            "respondents",
+            rate_pct("respondents", "enrolled").alias("response_rate_pct"),
+            "prev_respondents",
+            (F.col("respondents") - F.col("prev_respondents")).alias("change"),
+        )
+    )
+
+
+def track_completion_trend(roster: DataFrame) -> DataFrame:
+    """Completion rate per track and cohort, with the change in points from the track's previous cohort."""
+    rates = completion_by_track_cohort(roster).select(
+        "track", "cohort_number", "enrolled", "completed", "completion_rate_pct"
+    )
+    w = Window.partitionBy("track").orderBy("cohort_number")
+    prev = F.when(
+        F.lag("cohort_number").over(w) == F.col("cohort_number") - 1, F.lag("completion_rate_pct").over(w)
+    )
+    return (
+        rates.where(F.col("cohort_number").isNotNull())
+        .withColumn("prev_completion_rate_pct", prev)
+        .withColumn(
+            "change_pct_points", round2(F.col("completion_rate_pct") - F.col("prev_completion_rate_pct"))
+        )
+    )
+
+
+def survey_contact_changes(survey: DataFrame) -> DataFrame:
+    """Fellows whose standardised phone or e-mail differs between their survey responses."""
+    phone = standardise_phone("phone_number")
+    email = email_key("email")
+    per = (
+        survey.where(F.col("fellow_id").isNotNull())
+        .select("fellow_id", F.when(phone != "", phone).alias("_phone"), email.alias("_email"))
+        .groupBy("fellow_id")
+        .agg(
+            F.count(F.lit(1)).alias("responses"),
+            F.count_distinct("_phone").alias("phones"),
+            F.count_distinct("_email").alias("emails"),
+        )
+    )
+    return per.where((F.col("phones") > 1) | (F.col("emails") > 1)).select(
+        "fellow_id", "responses", "phones", "emails"
+    )
