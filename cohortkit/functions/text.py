@@ -27,7 +27,8 @@ UNICODE_WHITE_SPACE = (
     + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000"
 )
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+# Runs of cased letters (upper, lower and title case) and runs of everything else.
+_LETTER_RUNS = r"([\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+)"
 
 
 def strip_unicode(col) -> Column:
@@ -41,11 +42,12 @@ def strip_spaces(col) -> Column:
 
 
 def title_case(col) -> Column:
-    """Upper-case a letter at the start or after a non-letter; lower-case every other letter.
+    """Upper-case a letter at the start or after anything but a cased letter; lower-case the rest.
 
     Spark's ``initcap`` only starts words after white space, so "akwa-ibom"
-    would become "Akwa-ibom".  Splitting the text into runs of letters and
-    non-letters and capitalising each letter run gives "Akwa-Ibom".
+    would become "Akwa-ibom".  Splitting the text into runs of cased letters
+    and runs of other characters, and capitalising each letter run, gives
+    "Akwa-Ibom".
     """
     runs = F.regexp_extract_all(as_col(col), F.lit(_LETTER_RUNS), 1)
     return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
