@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators.dedup import first_per_group
 from cohortkit.plans.centres import valid_log
 from cohortkit.plans.cleaning import ROSTER_OUTPUT, clean_roster_rows
-from cohortkit.streaming.store import VersionedTable
+from cohortkit.streaming.store import MergeLog
 
 ATTENDANCE_KEYS = ("alc_code", "week_number")
 _LATEST_FIELDS = ("fellows_present", "sessions_held", "geopolitical_zone")
@@ -17,29 +17,26 @@ _LATEST_FIELDS = ("fellows_present", "sessions_held", "geopolitical_zone")
 class CentreAttendanceTable:
     """The latest report per (centre, week), upserted batch by batch.
 
-    Each version holds one row per centre-week with the report count and the
-    latest report (largest ingest_seq); merging a batch is a union with the
-    previous version and one aggregation.
+    Per centre-week the table holds the report count and the latest report
+    (largest ingest_seq); combining two such tables sums the counts and keeps
+    the later report, so batches merge in any grouping.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root}/centre_attendance")
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
+        self.table = MergeLog(spark, f"{root}/centre_attendance", self._reduce, compact_every)
 
     @staticmethod
-    def _summarise(rows: DataFrame) -> DataFrame:
-        latest = F.struct(F.col("ingest_seq").alias("seq"), *[F.col(c) for c in _LATEST_FIELDS])
+    def _reduce(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*ATTENDANCE_KEYS).agg(
-            F.count(F.lit(1)).alias("reports"), F.max(latest).alias("latest")
+            F.sum("reports").cast("long").alias("reports"), F.max("latest").alias("latest")
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        updates = self._summarise(valid_log(batch))
-        previous = self.table.read(before=batch_id)
-        if previous is not None:
-            updates = previous.unionByName(updates).groupBy(*ATTENDANCE_KEYS).agg(
-                F.sum("reports").alias("reports"), F.max("latest").alias("latest")
-            )
-        self.table.write(updates, batch_id)
+        latest = F.struct(F.col("ingest_seq").alias("seq"), *[F.col(c) for c in _LATEST_FIELDS])
+        reports = valid_log(batch).select(
+            *ATTENDANCE_KEYS, F.lit(1).cast("long").alias("reports"), latest.alias("latest")
+        )
+        self.table.process(reports, batch_id)
 
     def result(self) -> DataFrame | None:
         current = self.table.read()
@@ -62,20 +59,18 @@ class RosterTable:
     so replaying a batch or merging in another order gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root}/roster")
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
+        self.table = MergeLog(spark, f"{root}/roster", self._earliest, compact_every)
 
     @staticmethod
     def _earliest(rows: DataFrame) -> DataFrame:
         d = F.col("enrollment_date")
-        return first_per_group(rows, ["fellow_id"], [d.isNotNull(), d, F.col("ingest_seq")])
+        return first_per_group(rows, ["fellow_id"], [d.isNotNull(), d, F.col("ingest_seq")]).select(
+            *ROSTER_OUTPUT
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        merged = clean_roster_rows(batch)
-        previous = self.table.read(before=batch_id)
-        if previous is not None:
-            merged = previous.unionByName(merged)
-        self.table.write(self._earliest(merged).select(*ROSTER_OUTPUT), batch_id)
+        self.table.process(clean_roster_rows(batch), batch_id)
 
     def result(self) -> DataFrame | None:
         return self.table.read()

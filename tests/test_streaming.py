@@ -124,3 +124,23 @@ def test_ingest_inbox_folder(spark, scratch):
     # Running again with nothing new changes nothing.
     again = {r.file_name: r.status for r in streams.ingest_inbox_folder(spark, inbox, state, ledger).collect()}
     assert again == {k: v[0] for k, v in out.items()}
+
+
+def test_merge_log_compaction_gives_same_table(spark, scratch):
+    from cohortkit.streaming.tables import CentreAttendanceTable
+
+    schema = (
+        "ingest_seq long, alc_code string, week_number int, state string, geopolitical_zone string, "
+        "fellows_present int, sessions_held int, facilitator_name string, data_quality_flag string"
+    )
+    rows = [(i, f"ALC-00000{i % 3}", 1 + i % 2, None, "Z", i, 1, None, None) for i in range(12)]
+    df = spark.createDataFrame(rows, schema)
+    results = []
+    for every in (1, 2, 100):
+        table = CentreAttendanceTable(spark, os.path.join(scratch, f"t{every}"), compact_every=every)
+        for b in range(4):
+            table.process(df.where(f"ingest_seq % 4 = {b}"), b)
+        table.process(df.where("ingest_seq % 4 = 3"), 3)
+        results.append(sorted(map(tuple, table.result().collect())))
+    assert results[0] == results[1] == results[2]
+    assert sum(r[2] for r in results[0]) == 12
