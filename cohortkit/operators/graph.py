@@ -10,7 +10,8 @@ chain, not its length.
 
 Each round's labels are written as Parquet under the session's checkpoint
 folder and read back, which cuts the lineage (a lost executor recomputes at
-most one round) and lets the convergence test scan a small table.
+most one round).  The loop stops as soon as every key's nodes share one
+label, without a further confirming round.
 """
 
 from __future__ import annotations
@@ -50,9 +51,21 @@ def connected_components(
             F.col("a.old").alias("old"),
         )
         path = f"{root}/round-{round_no:03d}"
-        jumped.select("n", "label", (F.col("label") != F.col("old")).alias("changed")).write.parquet(path)
-        written = spark.read.parquet(path)
-        labels = written.select("n", "label")
-        if written.where("changed").limit(1).count() == 0:
+        jumped.select("n", "label").write.parquet(path)
+        labels = spark.read.parquet(path)
+        if _settled(links, labels):
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+def _settled(links: DataFrame, labels: DataFrame) -> bool:
+    """True when every key's nodes share one label.
+
+    Then no further round can change a label, and since labels only move to
+    smaller ids of the same component, the shared label is the component's
+    smallest node.
+    """
+    per_key = links.join(labels, "n").groupBy("k").agg(
+        (F.min("label") != F.max("label")).alias("_mixed")
+    )
+    return per_key.agg(F.count_if("_mixed")).first()[0] == 0
