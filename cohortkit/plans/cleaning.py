@@ -168,19 +168,36 @@ def roster_quarantine(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN) ->
 
 
 def roster_run_log(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, sample: int = 5) -> DataFrame:
-    """One row with the cleaner's counts: rows in and out and the rows behind each issue."""
+    """One row with the cleaner's counts: rows in and out and the rows behind each issue.
+
+    Valid rows are grouped once into distinct rows and once by fellow; each
+    fellow's first loaded row is the smallest first-row of its distinct rows,
+    so every count of the clean output comes from that per-fellow table.
+    """
     roster = _with_optional(require_columns(roster, ROSTER_REQUIRED)).select(*ROSTER_OUTPUT)
     valid_flag = valid_fellow_id("fellow_id", id_pattern)
-    valid = roster.where(valid_flag)
     compared = [c for c in ROSTER_OUTPUT if c != "ingest_seq"]
-    per_fellow = (
-        valid.groupBy(*compared)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy("fellow_id")
-        .agg(F.sum("_copies").alias("_valid_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
+    distinct_rows = roster.where(valid_flag).groupBy(*compared).agg(
+        F.min("ingest_seq").alias("_first"), F.count(F.lit(1)).alias("_copies")
+    )
+    kept_fields = ["state", "alc_code", "enrollment_date", "phone_number"]
+    per_fellow = distinct_rows.groupBy("fellow_id").agg(
+        F.sum("_copies").alias("_valid_rows"),
+        F.count(F.lit(1)).alias("_distinct_rows"),
+        F.min(F.struct("_first", *kept_fields)).alias("_kept"),
+    )
+    kept = {c: F.col(f"_kept.{c}") for c in kept_fields}
+    stats = per_fellow.agg(
+        F.coalesce(F.sum("_valid_rows"), F.lit(0)).cast("long").alias("valid"),
+        F.coalesce(F.sum("_distinct_rows"), F.lit(0)).cast("long").alias("distinct"),
+        F.count(F.lit(1)).alias("out"),
+        F.count_distinct(kept["state"]).alias("before"),
+        F.count_distinct(normalise_state(kept["state"])).alias("after"),
+        F.count_if(kept["alc_code"].isNull()).alias("missing_alc"),
+        F.count_if(parse_date(kept["enrollment_date"]).isNull()).alias("bad_dates"),
+        F.count_if(standardise_phone(kept["phone_number"]) == "").alias("blank_phones"),
     )
-    clean = clean_roster(roster, id_pattern)
-    raw_states = first_per_group(valid, ["fellow_id"], [F.col("ingest_seq")], keep=["state"])
+    st = stats.select(F.struct("*")).scalar()
     first_rejected = (
         roster.where(~valid_flag)
         .select("ingest_seq")
@@ -192,31 +209,18 @@ def roster_run_log(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, sampl
     totals = roster.agg(
         F.count(F.lit(1)).alias("rows_in"), F.count_if(~valid_flag).alias("malformed_fellow_id")
     )
-    dup = per_fellow.agg(
-        F.coalesce(F.sum("_valid_rows"), F.lit(0)).cast("long").alias("_valid"),
-        F.coalesce(F.sum("_distinct_rows"), F.lit(0)).cast("long").alias("_distinct"),
-        F.count(F.lit(1)).alias("_fellows"),
-    )
-    out = clean.agg(
-        F.count(F.lit(1)).alias("_out"),
-        F.count_distinct("state").alias("_after"),
-        F.count_if(F.col("alc_code").isNull()).alias("_missing_alc"),
-        F.count_if(F.col("enrollment_date").isNull()).alias("_bad_dates"),
-        F.count_if(F.col("phone_number") == "").alias("_blank_phones"),
-    )
-    before = raw_states.agg(F.count_distinct("state"))
     return totals.select(
         "rows_in",
-        out.select("_out").scalar().alias("rows_out"),
-        (F.col("rows_in") - out.select("_out").scalar()).alias("rows_dropped"),
+        st["out"].alias("rows_out"),
+        (F.col("rows_in") - st["out"]).alias("rows_dropped"),
         "malformed_fellow_id",
-        (dup.select("_valid").scalar() - dup.select("_distinct").scalar()).alias("exact_duplicate_rows"),
-        (dup.select("_distinct").scalar() - dup.select("_fellows").scalar()).alias("duplicate_fellow_id"),
-        before.scalar().alias("states_before"),
-        out.select("_after").scalar().alias("states_after"),
-        out.select("_missing_alc").scalar().alias("missing_alc_code"),
-        out.select("_bad_dates").scalar().alias("unparseable_enrollment_date"),
-        out.select("_blank_phones").scalar().alias("unrecognisable_phone"),
+        (st["valid"] - st["distinct"]).alias("exact_duplicate_rows"),
+        (st["distinct"] - st["out"]).alias("duplicate_fellow_id"),
+        st["before"].alias("states_before"),
+        st["after"].alias("states_after"),
+        st["missing_alc"].alias("missing_alc_code"),
+        st["bad_dates"].alias("unparseable_enrollment_date"),
+        st["blank_phones"].alias("unrecognisable_phone"),
         F.coalesce(first_rejected, F.array().cast("array<bigint>")).alias("first_rejected"),
         F.lit("SUCCESS").alias("status"),
     )
