@@ -133,15 +133,16 @@ def typed_table(records: DataFrame, kind: str) -> DataFrame:
     return records.where(F.col("kind") == kind).select("run_id", seq, *cols, *extra)
 
 
-def clean_by_kind(records: DataFrame) -> dict[str, DataFrame]:
+def clean_by_kind(records: DataFrame, kinds=(ROSTER, SURVEY, WEEKLY_LOG, ENGAGEMENT)) -> dict[str, DataFrame]:
     """Each table's cleaner applied to its files' records, every file (run id) on its own."""
     within = ["run_id"]
-    return {
-        ROSTER: cleaning.clean_roster(typed_table(records, ROSTER), within=within),
-        SURVEY: cleaning.clean_survey(typed_table(records, SURVEY), within=within),
-        WEEKLY_LOG: cleaning.clean_weekly_log(typed_table(records, WEEKLY_LOG)),
-        ENGAGEMENT: cleaning.clean_engagement(typed_table(records, ENGAGEMENT)),
+    cleaners = {
+        ROSTER: lambda: cleaning.clean_roster(typed_table(records, ROSTER), within=within),
+        SURVEY: lambda: cleaning.clean_survey(typed_table(records, SURVEY), within=within),
+        WEEKLY_LOG: lambda: cleaning.clean_weekly_log(typed_table(records, WEEKLY_LOG)),
+        ENGAGEMENT: lambda: cleaning.clean_engagement(typed_table(records, ENGAGEMENT)),
     }
+    return {kind: cleaners[kind]() for kind in kinds}
 
 
 class LandedFileIngest:
@@ -168,7 +169,9 @@ class LandedFileIngest:
             .join(processed.select("file_id", F.col("content_md5").alias("run_id"), "arrived_at"), "file_id")
             .persist()
         )
-        cleaned = {kind: clean.persist() for kind, clean in clean_by_kind(records).items()}
+        # At most one entry per table: only the cleaners for tables present in this batch run.
+        kinds = sorted(r.kind for r in processed.select("kind").distinct().collect())
+        cleaned = {kind: clean.persist() for kind, clean in clean_by_kind(records, kinds).items()}
         rows_out = None
         for kind, clean in cleaned.items():
             (
@@ -179,6 +182,8 @@ class LandedFileIngest:
             )
             counted = clean.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_out"))
             rows_out = counted if rows_out is None else rows_out.unionByName(counted)
+        if rows_out is None:
+            rows_out = self.spark.createDataFrame([], "run_id string, rows_out bigint")
         run_logs = (
             processed.select(F.col("content_md5").alias("run_id"), "file_id", "file_name", "kind", "rows_in")
             .join(rows_out, "run_id", "left")
