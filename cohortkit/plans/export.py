@@ -4,8 +4,8 @@ The export is built as (line_no, line) rows so it can be checked, sorted and
 written by Spark.  Line numbers come from ingest_seq without a global
 single-task window: rows are bucketed by ingest_seq, bucket sizes are
 summed into offsets over the (small) table of buckets, and each row adds
-its rank within its bucket.  A bucket holds at most ``bucket_width`` rows
-because ingest_seq is unique.
+its rank within its bucket.  A bucket holds at most 2 ** ``bucket_bits``
+rows because ingest_seq is unique.
 """
 
 from __future__ import annotations
@@ -37,15 +37,13 @@ def csv_line(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *[csv_field(F.col(c), types[c]) for c in columns])
 
 
-def numbered_lines(
-    df: DataFrame, order: str, columns: Sequence[str], bucket_width: int = 1 << 20
-) -> DataFrame:
+def numbered_lines(df: DataFrame, order: str, columns: Sequence[str], bucket_bits: int = 20) -> DataFrame:
     """``(line_no, line)``: the header as line 1, then one line per row in ascending ``order``.
 
     ``order`` must be a unique integer column.
     """
     rows = df.select(F.col(order).alias("_seq"), csv_line(df, columns).alias("line")).withColumn(
-        "_bucket", F.floor(F.col("_seq") / bucket_width)
+        "_bucket", F.shiftright(F.col("_seq"), bucket_bits)
     )
     sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
