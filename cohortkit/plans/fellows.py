@@ -219,17 +219,34 @@ def late_survey_responses(survey: DataFrame, late_after_days: int = 7) -> DataFr
     )
 
 
-def latest_contact_per_fellow(survey: DataFrame) -> DataFrame:
-    """Each fellow's most recent usable phone and e-mail from the survey."""
+def contact_candidates(survey: DataFrame) -> DataFrame:
+    """Per fellow: the latest usable phone and e-mail as (timestamp, ingest_seq, value) structs.
+
+    Combining two such tables with ``merge_contacts`` keeps the newer value
+    of each, so contacts can be refreshed batch by batch.
+    """
     phone = standardise_phone("phone_number")
     email = email_key("email")
     ts, seq = F.col("response_timestamp"), F.col("ingest_seq")
     rows = survey.where(F.col("fellow_id").isNotNull() & ts.isNotNull())
     return rows.groupBy("fellow_id").agg(
-        F.max(F.when(phone != "", F.struct(ts, seq, phone.alias("v")))).alias("_phone"),
-        F.max(F.when(email.isNotNull(), F.struct(ts, seq, email.alias("v")))).alias("_email"),
+        F.max(F.when(phone != "", F.struct(ts.alias("ts"), seq.alias("seq"), phone.alias("v")))).alias("_phone"),
+        F.max(F.when(email.isNotNull(), F.struct(ts.alias("ts"), seq.alias("seq"), email.alias("v")))).alias(
+            "_email"
+        ),
         F.max(ts).alias("last_response_at"),
-    ).select(
+    )
+
+
+def merge_contacts(candidates: DataFrame) -> DataFrame:
+    """One row per fellow from any union of ``contact_candidates`` tables: the newest of each."""
+    return candidates.groupBy("fellow_id").agg(
+        F.max("_phone").alias("_phone"), F.max("_email").alias("_email"), F.max("last_response_at").alias("last_response_at")
+    )
+
+
+def contacts_view(candidates: DataFrame) -> DataFrame:
+    return candidates.select(
         "fellow_id",
         F.col("_phone.v").alias("phone"),
         F.col("_email.v").alias("email"),
@@ -237,6 +254,11 @@ def latest_contact_per_fellow(survey: DataFrame) -> DataFrame:
     )
 
 
+def latest_contact_per_fellow(survey: DataFrame) -> DataFrame:
+    """Each fellow's most recent usable phone and e-mail from the survey (latest time, then latest loaded)."""
+    return contacts_view(contact_candidates(survey))
+
+
 def attendance_survey_reconciliation(log: DataFrame, roster: DataFrame, survey: DataFrame) -> DataFrame:
     """Per centre and week: reported attendance next to the centre's fellows who answered that week."""
     present = valid_log(log).groupBy("alc_code", "week_number").agg(

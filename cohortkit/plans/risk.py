@@ -164,13 +164,18 @@ def save_dropout_model(roster: DataFrame, survey: DataFrame, log: DataFrame, pat
 
 
 def store_and_evaluate(roster: DataFrame, survey: DataFrame, log: DataFrame, path: str) -> DataFrame:
-    """Train, store the model at ``path``, and return one row describing it and its holdout AUC."""
+    """Train, store the model at ``path`` and its scores beside it, and describe it in one row.
+
+    The row gives the model's location, how many fellows it trained on and
+    was held out from, and the area under the ROC curve on the holdout.
+    """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     features = fellow_features(roster, survey, log).persist()
     model = train_dropout_model(features)
     model.write().overwrite().save(path)
     scored = score_fellows(model, features)
+    scored.write.mode("overwrite").parquet(f"{path.rstrip('/')}-scores")
     holdout = scored.where(F.col("in_holdout") & F.col("label").isNotNull()).withColumn(
         "label", F.col("label").cast("double")
     )

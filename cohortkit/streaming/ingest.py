@@ -8,9 +8,10 @@ Each micro-batch of landed files is handled in four steps:
    earlier file with the same content is processed in this batch;
    ``rejected`` when its kind is unknown, its name is not ``.csv`` or no
    record follows the header; otherwise ``processed``;
-3. parse the processed files, clean each with its table's cleaner (every
-   file on its own, keyed by its run id, the content hash) and store the
-   clean rows and a run log per file, replacing only that run id;
+3. parse the processed files, report records that do not parse cleanly,
+   clean each file with its table's cleaner (every file on its own, keyed
+   by its run id, the content hash) and store the clean rows and a run log
+   per file, replacing only that run id;
 4. append the processed hashes to the ledger, after the outputs are written.
 
 A replayed batch repeats the same decisions, because it reads only ledger
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.plans import cleaning
-from cohortkit.sources.landed import kind_of, parse_landed_records, with_header
+from cohortkit.sources.landed import kind_of, parse_errors, parse_landed_records, with_header
 from cohortkit.sources.tables import ENGAGEMENT, ROSTER, SURVEY, WEEKLY_LOG
 from cohortkit.streaming.store import BatchLog
 
@@ -155,6 +156,7 @@ class LandedFileIngest:
         self.ledger = BatchLog(spark, f"{self.root}/ledger")
         self.files = BatchLog(spark, f"{self.root}/files")
         self.logs = BatchLog(spark, f"{self.root}/run_logs")
+        self.errors = BatchLog(spark, f"{self.root}/parse_errors")
 
     def known_hashes(self, before: int) -> DataFrame:
         known = self.initial_ledger.select("content_md5")
@@ -169,6 +171,8 @@ class LandedFileIngest:
             .join(processed.select("file_id", F.col("content_md5").alias("run_id"), "arrived_at"), "file_id")
             .persist()
         )
+        # Records with the wrong number of fields or an unclosed quote are reported per file.
+        self.errors.write(parse_errors(records), batch_id)
         # At most one entry per table: only the cleaners for tables present in this batch run.
         kinds = sorted(r.kind for r in processed.select("kind").distinct().collect())
         cleaned = {kind: clean.persist() for kind, clean in clean_by_kind(records, kinds).items()}

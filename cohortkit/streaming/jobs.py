@@ -15,7 +15,7 @@ from cohortkit.sources.tables import LANDED_FILES, ROSTER, SURVEY, WEEKLY_LOG
 from cohortkit.streaming import survey as survey_streams
 from cohortkit.streaming.ingest import LandedFileIngest
 from cohortkit.streaming.runner import landing_stream, run_until_caught_up
-from cohortkit.streaming.tables import CentreAttendanceTable, RosterTable
+from cohortkit.streaming.tables import CentreAttendanceTable, ContactsTable, RosterTable
 
 SURVEY_COLUMNS = (
     "ingest_seq",
@@ -147,3 +147,15 @@ def ingest_inbox_folder(
         ingest.results(),
         "file_id bigint, file_name string, content_md5 string, kind string, status string, rows_in int",
     )
+
+
+def stream_latest_contacts(
+    spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Each fellow's latest phone and e-mail, merged into a contacts table as survey files arrive."""
+    table = ContactsTable(spark, state_dir)
+    stream = landing_stream(spark, landing_dir, SURVEY, max_files_per_trigger)
+    run_until_caught_up(stream, table.process, f"{state_dir}/checkpoint")
+    return _or_empty(
+        spark, table.result(), "fellow_id string, phone string, email string, last_response_at timestamp_ntz"
+    )

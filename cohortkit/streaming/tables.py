@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.dedup import first_per_group
 from cohortkit.plans.centres import valid_log
+from cohortkit.plans.fellows import contact_candidates, contacts_view, merge_contacts
 from cohortkit.plans.cleaning import ROSTER_OUTPUT, clean_roster_rows
 from cohortkit.streaming.store import MergeLog
 
@@ -74,3 +75,17 @@ class RosterTable:
 
     def result(self) -> DataFrame | None:
         return self.table.read()
+
+
+class ContactsTable:
+    """Each fellow's latest phone and e-mail, refreshed from survey batches; newer responses win."""
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
+        self.table = MergeLog(spark, f"{root}/contacts", merge_contacts, compact_every)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.process(contact_candidates(batch), batch_id)
+
+    def result(self) -> DataFrame | None:
+        current = self.table.read()
+        return None if current is None else contacts_view(current)

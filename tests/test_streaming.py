@@ -121,6 +121,7 @@ def test_ingest_inbox_folder(spark, scratch):
     assert [r.phone_number for r in clean_survey] == ["2348031234567"]
     ledger_hashes = {r.content_md5 for r in spark.read.parquet(os.path.join(state, "ledger")).collect()}
     assert hashlib.md5(roster.encode()).hexdigest() in ledger_hashes
+    assert spark.read.parquet(os.path.join(state, "parse_errors")).count() == 0
     # Running again with nothing new changes nothing.
     again = {r.file_name: r.status for r in streams.ingest_inbox_folder(spark, inbox, state, ledger).collect()}
     assert again == {k: v[0] for k, v in out.items()}
@@ -144,3 +145,32 @@ def test_merge_log_compaction_gives_same_table(spark, scratch):
         results.append(sorted(map(tuple, table.result().collect())))
     assert results[0] == results[1] == results[2]
     assert sum(r[2] for r in results[0]) == 12
+
+
+def test_contacts_table_keeps_newest_values(spark, scratch):
+    from cohortkit.plans.fellows import latest_contact_per_fellow
+
+    # Made-up responses from two fellows; the second batch is newer for one of them only.
+    schema = SURVEY_SCHEMA
+    rows = [
+        (1, "FLW-00000001", 1, "2024-02-06 10:00:00", 4.0, "08031234567", " A@X.test ", "2024-02-13 00:00:00"),
+        (2, "FLW-00000002", 1, "2024-02-07 10:00:00", 3.0, "junk", "b@x.test", "2024-02-13 00:00:00"),
+        (3, "FLW-00000001", 2, "2024-02-14 10:00:00", 5.0, "08039999999", "", "2024-02-20 00:00:00"),
+        (4, "FLW-00000002", 1, "2024-02-01 10:00:00", 2.0, "07031111111", "old@x.test", "2024-02-20 00:00:00"),
+    ]
+    df = spark.createDataFrame(
+        [(a, b, c, None, e, f, g, None) for a, b, c, _, e, f, g, _ in rows], schema
+    ).withColumn("response_timestamp", F.to_timestamp_ntz(F.lit(None)))
+    stamps = {r[0]: r[3] for r in rows}
+    received = {r[0]: r[7] for r in rows}
+    ts = F.create_map(*[x for k, v in stamps.items() for x in (F.lit(k), F.lit(v))])
+    rc = F.create_map(*[x for k, v in received.items() for x in (F.lit(k), F.lit(v))])
+    df = df.withColumn("response_timestamp", F.to_timestamp_ntz(ts[F.col("ingest_seq")])).withColumn(
+        "received_at", F.to_timestamp_ntz(rc[F.col("ingest_seq")])
+    )
+    landing = os.path.join(scratch, "landing")
+    _land(df.where("ingest_seq <= 2"), landing)
+    _land(df.where("ingest_seq > 2"), landing)
+    got = sorted(map(tuple, streams.stream_latest_contacts(spark, landing, os.path.join(scratch, "state")).collect()))
+    assert got == sorted(map(tuple, latest_contact_per_fellow(df).collect()))
+    assert [g[1:3] for g in got] == [("2348039999999", "a@x.test"), ("2347031111111", "b@x.test")]
