@@ -8,8 +8,8 @@ Each micro-batch of landed files is handled in four steps:
    earlier file with the same content is processed in this batch;
    ``rejected`` when its kind is unknown, its name is not ``.csv`` or no
    record follows the header; otherwise ``processed``;
-3. parse the processed files, report records that do not parse cleanly,
-   clean each file with its table's cleaner (every file on its own, keyed
+3. parse the processed files, report records that do not parse cleanly
+   (and leave them out of the clean rows), clean each file with its table's cleaner (every file on its own, keyed
    by its run id, the content hash) and store the clean rows and a run log
    per file, replacing only that run id;
 4. append the processed hashes to the ledger, after the outputs are written.
@@ -175,7 +175,8 @@ class LandedFileIngest:
         self.errors.write(parse_errors(records), batch_id)
         # At most one entry per table: only the cleaners for tables present in this batch run.
         kinds = sorted(r.kind for r in processed.select("kind").distinct().collect())
-        cleaned = {kind: clean.persist() for kind, clean in clean_by_kind(records, kinds).items()}
+        parsed_ok = records.where(F.col("well_formed") & ~F.col("open_quote"))
+        cleaned = {kind: clean.persist() for kind, clean in clean_by_kind(parsed_ok, kinds).items()}
         rows_out = None
         for kind, clean in cleaned.items():
             (
