@@ -58,8 +58,11 @@ def numbered_lines(df: DataFrame, order: str, columns: Sequence[str], bucket_bit
     return header.unionByName(body)
 
 
-def write_csv_text(lines: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the lines in order: UTF-8 text, LF line ends."""
+def write_csv_text(lines: DataFrame, path: str, replace: bool = False) -> None:
+    """Write the lines in order to the folder ``path``: UTF-8 text, LF line ends.
+
+    An existing folder is an error unless ``replace`` is true.
+    """
     lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.mode(
-        "overwrite"
+        "overwrite" if replace else "errorifexists"
     ).option("lineSep", "\n").text(path)

@@ -157,9 +157,9 @@ def dropout_risk_scores(roster: DataFrame, survey: DataFrame, log: DataFrame) ->
 
 
 def save_dropout_model(roster: DataFrame, survey: DataFrame, log: DataFrame, path: str) -> PipelineModel:
-    """Train the model and store it at ``path`` (overwriting an earlier model there)."""
+    """Train the model and store it at ``path``, which must not exist yet."""
     model = train_dropout_model(fellow_features(roster, survey, log))
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return model
 
 
@@ -173,9 +173,9 @@ def store_and_evaluate(roster: DataFrame, survey: DataFrame, log: DataFrame, pat
 
     features = fellow_features(roster, survey, log).persist()
     model = train_dropout_model(features)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     scored = score_fellows(model, features)
-    scored.write.mode("overwrite").parquet(f"{path.rstrip('/')}-scores")
+    scored.write.parquet(f"{path.rstrip('/')}-scores")
     holdout = scored.where(F.col("in_holdout") & F.col("label").isNotNull()).withColumn(
         "label", F.col("label").cast("double")
     )

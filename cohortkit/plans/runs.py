@@ -1,13 +1,17 @@
 """Versioned storage of cleaning runs: clean rows, quarantine and log under one run id.
 
 A run id is derived from the input's content (its order-independent
-fingerprint), so cleaning the same input again replaces exactly its own
-version and nothing else: every output is partitioned by ``run_id`` and
-written with dynamic partition overwrite.
+fingerprint).  Every run writes a new ``attempt`` folder below its run id
+and never deletes anything; readers take the newest attempt of each run id,
+so cleaning the same input again supersedes exactly its own version and no
+other.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +25,20 @@ def content_run_id(df: DataFrame) -> str:
     return f"{fp.row_count}-{int(fp.digest):x}"
 
 
-def _write_run(df: DataFrame, path: str, run_id: str, fmt: str = "parquet") -> None:
-    (
-        df.withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .format(fmt)
-        .save(path)
-    )
+def new_attempt() -> str:
+    """A folder name for this attempt that sorts after every earlier one."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"a{now}-{uuid.uuid4().hex[:8]}"
+
+
+def _write_run(df: DataFrame, path: str, run_id: str, attempt: str, fmt: str = "parquet") -> None:
+    df.write.format(fmt).save(f"{path}/run_id={run_id}/attempt={attempt}")
+
+
+def newest_attempts(stored: DataFrame) -> DataFrame:
+    """Only the rows of each run id's newest attempt."""
+    newest = stored.groupBy("run_id").agg(F.max("attempt").alias("attempt"))
+    return stored.join(newest, ["run_id", "attempt"], "left_semi")
 
 
 def persist_clean_run(run: CleanRun, input_df: DataFrame, root: str, run_id: str | None = None) -> str:
@@ -39,9 +48,10 @@ def persist_clean_run(run: CleanRun, input_df: DataFrame, root: str, run_id: str
     compared without reading their rows.
     """
     run_id = run_id or content_run_id(input_df)
-    _write_run(run.clean, f"{root}/clean", run_id)
+    attempt = new_attempt()
+    _write_run(run.clean, f"{root}/clean", run_id, attempt)
     if run.quarantine is not None:
-        _write_run(run.quarantine, f"{root}/quarantine", run_id)
+        _write_run(run.quarantine, f"{root}/quarantine", run_id, attempt)
     out_fp = table_fingerprint({"output": run.clean}).select(
         F.col("row_count").alias("output_rows"), F.col("digest").cast("string").alias("output_digest")
     )
@@ -53,13 +63,18 @@ def persist_clean_run(run: CleanRun, input_df: DataFrame, root: str, run_id: str
         in_fp.select("input_digest").scalar().alias("input_digest"),
         out_fp.select("output_digest").scalar().alias("output_digest"),
     )
-    _write_run(log, f"{root}/logs", run_id, fmt="json")
+    _write_run(log, f"{root}/logs", run_id, attempt, fmt="json")
     return run_id
 
 
 def stored_runs(spark, root: str) -> DataFrame:
-    """The logs of every stored run, one row per run id."""
-    return spark.read.json(f"{root}/logs")
+    """The log of every stored run id's newest attempt, one row per run id."""
+    return newest_attempts(spark.read.json(f"{root}/logs"))
+
+
+def stored_clean(spark, root: str) -> DataFrame:
+    """The clean rows of every stored run id's newest attempt."""
+    return newest_attempts(spark.read.parquet(f"{root}/clean"))
 
 
 def clean_and_persist_roster(roster: DataFrame, root: str) -> str:

@@ -52,16 +52,17 @@ def read_csv_table(
     )
 
 
-def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """Overwrite ``path`` with headed CSV: ISO dates, empty fields for nulls, values untrimmed.
+def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), replace: bool = False) -> None:
+    """Write ``df`` to the folder ``path`` as headed CSV: ISO dates, empty fields for nulls, values untrimmed.
 
     ``order_by`` sorts the rows (range-partitioned, so part files follow the
-    order); without it rows are written as they are partitioned.
+    order); without it rows are written as they are partitioned.  An existing
+    folder is an error unless ``replace`` is true.
     """
     if order_by:
         df = df.orderBy(*order_by)
     (
-        df.write.mode("overwrite")
+        df.write.mode("overwrite" if replace else "errorifexists")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")

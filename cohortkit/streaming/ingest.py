@@ -157,6 +157,10 @@ class LandedFileIngest:
         self.files = BatchLog(spark, f"{self.root}/files")
         self.logs = BatchLog(spark, f"{self.root}/run_logs")
         self.errors = BatchLog(spark, f"{self.root}/parse_errors")
+        self.clean = {
+            kind: BatchLog(spark, f"{self.root}/clean/{kind}", partition_by=("run_id",))
+            for kind in _TYPED_COLUMNS
+        }
 
     def known_hashes(self, before: int) -> DataFrame:
         known = self.initial_ledger.select("content_md5")
@@ -179,12 +183,7 @@ class LandedFileIngest:
         cleaned = {kind: clean.persist() for kind, clean in clean_by_kind(parsed_ok, kinds).items()}
         rows_out = None
         for kind, clean in cleaned.items():
-            (
-                clean.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("run_id")
-                .parquet(f"{self.root}/clean/{kind}")
-            )
+            self.clean[kind].write(clean, batch_id)
             counted = clean.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_out"))
             rows_out = counted if rows_out is None else rows_out.unionByName(counted)
         if rows_out is None:

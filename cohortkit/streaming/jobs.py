@@ -117,7 +117,7 @@ def ingest_landed_files(
 ) -> DataFrame:
     """Ingest newly landed files: one status row per file (processed, skipped_duplicate, rejected).
 
-    Clean rows are stored under ``state_dir/clean/<table>/run_id=<content md5>``,
+    Clean rows are stored under ``state_dir/clean/<table>/batch_id=N/run_id=<content md5>``,
     one run log per processed file under ``state_dir/run_logs``, and the
     processed hashes are appended to ``state_dir/ledger`` after the outputs.
     """

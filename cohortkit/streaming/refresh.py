@@ -1,8 +1,9 @@
 """The scheduled weekly run: ingest new files, clean the four tables, refresh the analyses.
 
-Every output is overwritten in place under ``out_root`` except the ingest
-state, which is incremental: a weekly run picks up only files that landed
-since the previous one.
+Each run writes its outputs into a new folder ``out_root/runs/<run>``, so
+earlier weeks stay readable and nothing is deleted.  The ingest state under
+``out_root/ingest`` is shared by all runs and incremental: a weekly run
+picks up only files that landed since the previous one.
 """
 
 from __future__ import annotations
@@ -11,20 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.plans import centres, cleaning, programme
+from cohortkit.plans.runs import new_attempt
 from cohortkit.sources.tables import ENGAGEMENT, ROSTER, SURVEY, WEEKLY_LOG, Tables
 from cohortkit.streaming.jobs import ingest_landed_files
 
 
 def _store(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def weekly_refresh(spark: SparkSession, tables: Tables, landing_dir: str, out_root: str) -> DataFrame:
     """Run the weekly refresh and return one row per output: its step, name, path and row count."""
-    out_root = out_root.rstrip("/")
+    state_root = out_root.rstrip("/")
+    out_root = f"{state_root}/runs/{new_attempt()}"
     outputs: list[tuple[str, str, str]] = []
 
-    files = ingest_landed_files(spark, landing_dir, f"{out_root}/ingest", tables.ledger)
+    files = ingest_landed_files(spark, landing_dir, f"{state_root}/ingest", tables.ledger)
     _store(files, f"{out_root}/ingest_status")
     outputs.append(("ingest", "landed_files", f"{out_root}/ingest_status"))
 
@@ -46,7 +49,7 @@ def weekly_refresh(spark: SparkSession, tables: Tables, landing_dir: str, out_ro
         ENGAGEMENT: cleaning.engagement_run_log(tables.engagement),
     }
     for name, log in run_logs.items():
-        log.write.mode("overwrite").json(f"{out_root}/logs/{name}")
+        log.write.json(f"{out_root}/logs/{name}")
 
     roster, survey, log = tables.roster, tables.survey, tables.weekly_log
     analyses = {

@@ -1,6 +1,7 @@
 """The roster cleaner on a worked example, its failure cases, and its laws."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,18 @@ def test_clean_roster_within_run_ids_cleans_each_run_alone(roster):
     out = cleaning.clean_roster(two_runs, within=["run_id"])
     assert out.count() == 8
     assert out.columns[0] == "run_id"
+
+
+def test_rerun_supersedes_only_its_own_version(spark, roster, scratch):
+    from cohortkit.plans import runs
+
+    root = os.path.join(scratch, "runs")
+    first = runs.clean_and_persist_roster(roster, root)
+    other = runs.clean_and_persist_roster(roster.where("ingest_seq <= 6"), root)
+    again = runs.clean_and_persist_roster(roster, root)
+    assert first == again != other
+    logs = runs.stored_runs(spark, root).collect()
+    assert sorted(r.run_id for r in logs) == sorted([first, other])
+    assert {r.run_id: r.rows_out for r in logs}[first] == 4
+    clean = runs.stored_clean(spark, root)
+    assert clean.where(F.col("run_id") == first).count() == 4

@@ -1,5 +1,7 @@
 """Physical plans stay in the JVM, prune columns and push filters into the scan."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -11,7 +13,10 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
