@@ -24,7 +24,9 @@ class DistinctCounter:
     """Per-key row measures and exact distinct ids, maintained batch by batch.
 
     ``measures`` maps a name to a per-row numeric Column; each is summed per
-    key.  ``id_col`` is counted distinct per key (nulls ignored).
+    key.  ``id_col`` is counted distinct per key (nulls ignored).  The
+    (key, id) pairs already seen are partitioned by key, so a batch reads
+    only the pairs of the keys it contains.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, id_col: str, measures: Mapping[str, Column]):
@@ -32,7 +34,7 @@ class DistinctCounter:
         self.key = key
         self.id_col = id_col
         self.measures = dict(measures)
-        self.seen = BatchLog(spark, f"{root}/seen")
+        self.seen = BatchLog(spark, f"{root}/seen", partition_by=(key,))
         self.increments = BatchLog(spark, f"{root}/increments")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,6 +45,9 @@ class DistinctCounter:
         new_pairs = pairs.where(F.col(self.id_col).isNotNull()).select(self.key, self.id_col)
         earlier = self.seen.read(before=batch_id)
         if earlier is not None:
+            # Keys are weeks or days, so a batch holds few of them; only their folders are read.
+            keys = pairs.select(self.key).distinct()
+            earlier = earlier.join(F.broadcast(keys), self.key, "left_semi")
             new_pairs = new_pairs.join(earlier.select(self.key, self.id_col), [self.key, self.id_col], "left_anti")
         new_pairs = new_pairs.persist()
         fresh = new_pairs.groupBy(self.key).agg(F.count(F.lit(1)).alias("_new_ids"))
