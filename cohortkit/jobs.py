@@ -253,6 +253,11 @@ def facilitator_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return centres.facilitator_load(Tables(spark, tables_dir).weekly_log)
 
 
+def centre_weekly_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return centres.centre_weekly_capacity(t.weekly_log, t.roster)
+
+
 def centre_week_attendance_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return centres.centre_week_attendance_pivot(Tables(spark, tables_dir).weekly_log)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions import ratio_half_up, strip_unicode
+from cohortkit.functions import rate_pct, ratio_half_up, strip_unicode
+from cohortkit.plans.roster import kept_roster
 
 ERROR_WEEK = 99
 
@@ -237,3 +238,40 @@ def zone_conflicts(log: DataFrame, engagement: DataFrame) -> DataFrame:
         .join(zones, "alc_code", "left")
         .select("alc_code", "zones", "log_rows", "engagement_rows", "log_zone")
     )
+
+
+def centre_weekly_capacity(log: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per centre and week: attendance per session in its latest report against its enrolled fellows.
+
+    A resubmitted report replaces the earlier one, so the figures are those
+    of the latest report (largest ingest_seq) for the centre and week, while
+    ``reports`` says how many were filed.  ``attendance_pct`` is the share of
+    the centre's enrolled fellows present at an average session; centres low
+    on it have spare places, centres near or over 100 need more facilitators.
+    The latest report's values are taken with ``max_by`` over the unique
+    ingest_seq inside one aggregation; its buffers are fixed-width, so Spark
+    hash-aggregates map-side and a centre with very many reports costs no
+    more in the shuffle than any other.
+    """
+    per = valid_log(log).groupBy("alc_code", "week_number").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.max_by("fellows_present", "ingest_seq").alias("_present"),
+        F.max_by("sessions_held", "ingest_seq").alias("_sessions"),
+    )
+    enrolled = (
+        kept_roster(roster, keep=["alc_code"])
+        .where(F.col("alc_code").isNotNull())
+        .groupBy("alc_code")
+        .agg(F.count(F.lit(1)).alias("enrolled"))
+    )
+    present, sessions = F.col("_present"), F.col("_sessions")
+    return per.join(enrolled, "alc_code", "left").select(
+        "alc_code",
+        "week_number",
+        "reports",
+        present.alias("fellows_present"),
+        sessions.alias("sessions_held"),
+        ratio_half_up(present, sessions).alias("present_per_session"),
+        F.coalesce("enrolled", F.lit(0)).alias("enrolled"),
+        rate_pct(present, sessions.cast("long") * F.col("enrolled")).alias("attendance_pct"),
+    )
