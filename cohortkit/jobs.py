@@ -197,6 +197,12 @@ def silent_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     return centres.silent_centres(Tables(spark, tables_dir).weekly_log)
 
 
+def centre_employer_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    unengaged = centres.centres_without_engagement(t.weekly_log, t.engagement)
+    return employers.centre_employer_leads(unengaged, t.engagement)
+
+
 def centres_without_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return centres.centres_without_engagement(t.weekly_log, t.engagement)

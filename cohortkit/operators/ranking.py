@@ -38,3 +38,29 @@ def rank_desc_bounded(df: DataFrame, metric: str, rank_as: str) -> DataFrame:
         metric, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(rank_as)
     )
     return df.join(F.broadcast(ranks), df[metric].eqNullSafe(ranks[metric]), "left").drop(ranks[metric])
+
+
+def top_k_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence, k: int, rank_as: str, buckets: int = 64, bucket_by: str | None = None
+) -> DataFrame:
+    """The first ``k`` rows of each ``group`` by ``order``, numbered 1..k in that order.
+
+    A plain ``row_number()`` window over ``group`` sorts each whole group in
+    one task, so a group holding a third of the rows would stall the stage.
+    Here rows are first spread over ``buckets`` sub-groups by a hash of
+    ``bucket_by`` (default: all columns), each sub-group keeps its own top
+    ``k``, and only those ``buckets * k`` candidates per group are ranked
+    again.  The top ``k`` of a union is always among the top ``k`` of its
+    parts, so the result is exact; ``order`` must break every tie for it to
+    be deterministic.
+    """
+    salt = F.pmod(F.xxhash64(*([bucket_by] if bucket_by else df.columns)), F.lit(buckets))
+    first = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    candidates = (
+        df.withColumn("_bucket", salt)
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= k)
+        .drop("_bucket", "_r")
+    )
+    final = Window.partitionBy(*group).orderBy(*order)
+    return candidates.withColumn(rank_as, F.row_number().over(final).cast("int")).where(F.col(rank_as) <= k)

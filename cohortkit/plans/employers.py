@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import employer_key, parse_date
 from cohortkit.operators.dedup import drop_exact_duplicates
+from cohortkit.operators.ranking import top_k_per_group
 
 
 def distinct_engagements(engagement: DataFrame) -> DataFrame:
@@ -93,3 +94,45 @@ def cumulative_referrals(engagement: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return per_day.withColumn("cumulative_referred", F.sum("day_referred").over(w))
+
+
+def zone_employer_leads(engagement: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` employers that referred the most fellows in each zone, ranked 1..k per zone.
+
+    Referrals are summed per zone and employer key over distinct engagement
+    rows; ties go to the employer key in ascending order.
+    """
+    per = (
+        distinct_engagements(engagement)
+        .where(F.col("employer_name").isNotNull() & F.col("geopolitical_zone").isNotNull())
+        .groupBy("geopolitical_zone", employer_key("employer_name").alias("employer"))
+        .agg(_referred().alias("fellows_referred"), F.count(F.lit(1)).alias("engagements"))
+    )
+    return top_k_per_group(
+        per,
+        ["geopolitical_zone"],
+        [F.col("fellows_referred").desc(), F.col("employer").asc()],
+        k,
+        "lead_rank",
+        bucket_by="employer",
+    )
+
+
+def centre_employer_leads(unengaged_centres: DataFrame, engagement: DataFrame, k: int = 3) -> DataFrame:
+    """For each centre no employer has engaged, the ``k`` leading referrers in its zone.
+
+    Outreach starts with employers already placing fellows nearby.  Each
+    centre gets at most ``k`` rows, so the output grows with the centres, not
+    with centre-employer pairs; centres whose zone has no engaged employer
+    are listed once with null lead columns so none drops out of the plan.
+    """
+    leads = zone_employer_leads(engagement, k)
+    return unengaged_centres.join(leads, "geopolitical_zone", "left").select(
+        "alc_code",
+        "geopolitical_zone",
+        F.col("fellows_present").alias("centre_fellows_present"),
+        "lead_rank",
+        "employer",
+        "fellows_referred",
+        "engagements",
+    )

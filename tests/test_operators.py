@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortkit.operators.dedup import drop_exact_duplicates, earliest_per_key, first_per_group
-from cohortkit.operators.ranking import rank_desc, rank_desc_bounded
+from cohortkit.operators.ranking import rank_desc, rank_desc_bounded, top_k_per_group
 
 ROWS = st.lists(
     st.tuples(
@@ -61,3 +61,23 @@ def test_bounded_rank_equals_window_rank(spark, rates):
     a = {r.id: r.rk for r in rank_desc(df, "rate", "rk").collect()}
     b = {r.id: r.rk for r in rank_desc_bounded(df, "rate", "rk").collect()}
     assert a == b
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "cold", None]), st.one_of(st.none(), st.integers(-2, 3))),
+        max_size=40,
+    ),
+    st.integers(min_value=1, max_value=4),
+)
+def test_top_k_per_group_matches_python(spark, rows, k):
+    # Most rows fall in one group, and few buckets force several candidates per bucket.
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id long, g string, v int")
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    got = sorted((r.g or "", r.rank, r.id) for r in top_k_per_group(df, ["g"], order, k, "rank", buckets=3).collect())
+    groups = {}
+    for i, (g, v) in enumerate(rows):
+        groups.setdefault(g, []).append((v is None, -(v or 0), i))
+    want = sorted((g or "", n + 1, key[2]) for g, keys in groups.items() for n, key in enumerate(sorted(keys)[:k]))
+    assert got == want
