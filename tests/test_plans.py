@@ -42,3 +42,16 @@ def test_dedup_combines_before_the_shuffle(spark, data_root):
     df = jobs.first_response_per_week(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "partial_min" in plan
+
+
+def test_latest_report_is_hash_aggregated(spark, data_root):
+    df = jobs.centre_weekly_capacity(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(df)
+    nodes = [block for block in plan.split("\n\n") if "partial_max_by" in block]
+    assert nodes and all("HashAggregate" in block.strip().splitlines()[0] for block in nodes), plan
+
+
+def test_zone_top_k_limits_before_each_shuffle(spark, data_root):
+    df = jobs.centre_employer_leads(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(df)
+    assert plan.count("WindowGroupLimit") >= 2, plan
