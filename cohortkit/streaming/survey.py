@@ -134,22 +134,28 @@ def daily_responses(counter: DistinctCounter) -> DataFrame | None:
 class SurveyDeduplicator:
     """Keeps each distinct response once, in the order responses stream in.
 
-    A resubmission always arrives with its original (same ``received_at``),
-    so the rows remembered for comparison are only those kept earlier on a
-    day when the current batch's rows were received.  Kept rows are
-    partitioned by that day, and the lookup reads only those folders.
+    A resubmission arrives with its original (same ``received_at``), so the
+    rows remembered for comparison are only those kept earlier on a day when
+    the current batch's rows were received.  Kept rows are partitioned by
+    that day, and the lookup reads only those folders.  Where resubmissions
+    can arrive later than their original, ``lookback_days`` widens the
+    remembered window to that many days before each receipt day; the state
+    read per batch stays bounded by receipt time.
     """
 
     DAY = "received_day"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lookback_days: int = 0):
         self.kept = BatchLog(spark, f"{root}/kept", partition_by=(self.DAY,))
+        self.lookback_days = lookback_days
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         firsts = drop_exact_duplicates(batch, compare=SURVEY_COMPARED)
         earlier = self.kept.read(before=batch_id)
         if earlier is not None:
-            days = batch.select(F.to_date("received_at").alias(self.DAY)).distinct()
+            day = F.to_date("received_at")
+            window = F.sequence(F.date_sub(day, self.lookback_days), day)
+            days = batch.select(F.explode(window).alias(self.DAY)).distinct()
             candidates = earlier.join(F.broadcast(days), self.DAY, "left_semi")
             a, b = firsts.alias("a"), candidates.alias("b")
             cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in SURVEY_COMPARED]

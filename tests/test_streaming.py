@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.streaming import jobs as streams
@@ -64,6 +65,17 @@ def test_survey_dedup_keeps_first_loaded_copy(spark, scratch):
     assert kept == [1, 3]
 
 
+@pytest.mark.parametrize("lookback_days,kept", [(0, [1, 2]), (1, [1]), (2, [1])])
+def test_survey_dedup_lookback_covers_late_resubmissions(spark, scratch, lookback_days, kept):
+    dedup = SurveyDeduplicator(spark, os.path.join(scratch, f"dedup-{lookback_days}"), lookback_days)
+    rows = _survey(spark, [(1, "FLW-00000001", 1, 4.0), (2, "FLW-00000001", 1, 4.0)])
+    # The copy arrives one day after its original.
+    late = rows.withColumn("received_at", F.to_timestamp_ntz(F.lit("2024-03-01 08:00:00")) + F.make_dt_interval(days=F.col("ingest_seq") - 1))
+    dedup.process(late.where("ingest_seq = 1"), 0)
+    dedup.process(late.where("ingest_seq = 2"), 1)
+    assert sorted(r.ingest_seq for r in dedup.result(["ingest_seq"]).collect()) == kept
+
+
 def test_upsert_roster_any_batching_gives_same_table(spark, scratch):
     schema = (
         "ingest_seq long, fellow_id string, first_name string, last_name string, state string, alc_code string, "
