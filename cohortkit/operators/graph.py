@@ -1,71 +1,83 @@
-"""Connected components of a bipartite node-key graph, computed with joins and aggregates.
-
-Nodes are linked when they share a key (a phone number, an e-mail address).
-Expanding every key into all pairs of its nodes would be quadratic in the
-busiest key, so labels travel over the node-key edges instead: each key
-takes the smallest label of its nodes, each node the smallest label of its
-keys, and then every node jumps to its label's label.  The jump halves long
-chains, so the number of rounds grows with the logarithm of the longest
-chain, not its length.
-
-Each round's labels are written as Parquet under the session's checkpoint
-folder and read back, which cuts the lineage (a lost executor recomputes at
-most one round).  The loop stops as soon as every key's nodes share one
-label, without a further confirming round.
+"""Connected components of a graph, computed with joins and aggregates.
+
+Each round contracts the graph.  Nodes get a fresh random order, every node
+takes the first node within two steps of itself as its representative, and
+the edges are redrawn between representatives.  Whatever the shape of the
+graph and the order of its ids, a constant share of the nodes disappears in
+each round on average, so the number of rounds grows with the logarithm of
+the largest component and the total work stays proportional to the edges.  A
+hub with all its neighbours contracts in a single round.
+
+The rounds' representatives are then followed from the last round back to the
+first.  Every round is written as Parquet under the session's checkpoint
+folder and read back, which cuts the lineage: a lost executor recomputes at
+most one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.runtime import work_dir
 
 
-def connected_components(
-    edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 64
-) -> DataFrame:
-    """``(node, component)`` for every node with an edge; ``component`` is the smallest node of its component.
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node of a link between two different nodes.
 
-    ``edges`` holds one row per (node, key) link; duplicates are removed first.
-    Raises if the labels have not settled after ``max_rounds`` rounds.
+    ``links`` holds one row per link, in either direction, repeated or not;
+    links with a null end or from a node to itself are ignored.  ``component``
+    is the smallest node that can be reached.
     """
-    spark = edges.sparkSession
+    spark = links.sparkSession
     root = work_dir(spark, "components")
-    links_path = f"{root}/links"
-    edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(
-        F.col("n").isNotNull() & F.col("k").isNotNull()
-    ).distinct().write.parquet(links_path)
-    links = spark.read.parquet(links_path)
-    labels = links.select("n").distinct().select("n", F.col("n").alias("label"))
-    for round_no in range(max_rounds):
-        key_label = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        node_label = links.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("nl"))
-        stepped = labels.join(node_label, "n", "left").select(
-            "n", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("step")
-        )
-        a, b = stepped.alias("a"), stepped.alias("b")
-        jumped = a.join(b, F.col("a.step") == F.col("b.n"), "left").select(
-            F.col("a.n").alias("n"),
-            F.least(F.col("a.step"), F.coalesce(F.col("b.step"), F.col("a.step"))).alias("label"),
-            F.col("a.old").alias("old"),
-        )
-        path = f"{root}/round-{round_no:03d}"
-        jumped.select("n", "label").write.parquet(path)
-        labels = spark.read.parquet(path)
-        if _settled(links, labels):
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
-def _settled(links: DataFrame, labels: DataFrame) -> bool:
-    """True when every key's nodes share one label.
-
-    Then no further round can change a label, and since labels only move to
-    smaller ids of the same component, the shared label is the component's
-    smallest node.
+    ends = F.array(F.struct(F.col(a).alias("v"), F.col(b).alias("w")), F.struct(F.col(b).alias("v"), F.col(a).alias("w")))
+    edges = _stored(links.where(F.col(a) != F.col(b)).select(F.inline(ends)).distinct(), f"{root}/edges-000")
+    rounds: list[DataFrame] = []
+    while not edges.isEmpty():
+        number = len(rounds)
+        first = _stored(_representatives(edges, number), f"{root}/round-{number:03d}")
+        rounds.append(first)
+        left, right = first.toDF("v", "new_v"), first.toDF("w", "new_w")
+        redrawn = edges.join(left, "v").join(right, "w").where(F.col("new_v") != F.col("new_w"))
+        edges = _stored(redrawn.select(F.col("new_v").alias("v"), F.col("new_w").alias("w")).distinct(), f"{root}/edges-{number + 1:03d}")
+    if not rounds:
+        return edges.select(F.col("v").alias("node"), F.col("w").alias("component"))
+    labels = rounds.pop()
+    while rounds:
+        later = labels.toDF("rep", "last")
+        labels = rounds.pop().join(later, "rep", "left").select("v", F.coalesce("last", "rep").alias("rep"))
+    labels = _stored(labels, f"{root}/labels")
+    smallest = labels.groupBy("rep").agg(F.min("v").alias("component"))
+    return labels.join(smallest, "rep").select(F.col("v").alias("node"), "component")
+
+
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """``(node, component)`` for every node with a key; nodes that share a key are linked.
+
+    Each key links its nodes to the smallest of them, so a busy key gives one
+    link per node and never all pairs.  Rows with a null node or key are ignored.
     """
-    per_key = links.join(labels, "n").groupBy("k").agg(
-        (F.min("label") != F.max("label")).alias("_mixed")
-    )
-    return per_key.agg(F.count_if("_mixed")).first()[0] == 0
+    usable = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(F.col("n").isNotNull() & F.col("k").isNotNull())
+    usable = _stored(usable.distinct(), f"{work_dir(edges.sparkSession, 'links')}/links")
+    hubs = usable.groupBy("k").agg(F.min("n").alias("hub"), F.count(F.lit(1)).alias("nodes")).where(F.col("nodes") > 1)
+    found = linked_components(usable.join(hubs, "k"), "n", "hub")
+    nodes = usable.select(F.col("n").alias("node")).distinct()
+    return nodes.join(found, "node", "left").select(F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _representatives(edges: DataFrame, number: int) -> DataFrame:
+    """``(v, rep)``: the node that comes first, in this round's order, among v and all within two steps."""
+
+    def order(column: str) -> Column:
+        return F.xxhash64(F.lit(number), column)
+
+    near = edges.unionByName(edges.select("v", F.col("v").alias("w")).distinct())
+    nearest = near.groupBy("v").agg(F.min_by("w", order("w")).alias("rep"))
+    through = nearest.select(F.col("v").alias("w"), "rep")
+    return near.join(through, "w").groupBy("v").agg(F.min_by("rep", order("rep")).alias("rep"))
