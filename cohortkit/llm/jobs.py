@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.llm import bpe, html_text, language, licences, quality
+from cohortkit.llm import bilinear, bpe, decontaminate, html_text, jaccard, language, licences, lines, quality, substrings
 from cohortkit.sources.tables import read_table
 
 
@@ -33,3 +33,23 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return substrings.kept_digests(read_table(spark, tables_dir, "documents"))
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.line_dedup(read_table(spark, tables_dir, "documents"))
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jaccard.linked_documents(read_table(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bilinear.text_scores(read_table(spark, tables_dir, "documents"))

@@ -67,12 +67,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of every text, with A-Z in lower case if asked."""
+def find_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE) -> Words:
+    """The words of every text, with A-Z in lower case if asked. `breaks` has True for the bytes between words."""
     raw, offsets = text_bytes(texts)
     if lower:
         raw = LOWER[raw]
-    inside = ~SPACE[raw]
+    inside = ~breaks[raw]
     edge = np.ones(len(raw) + 1, bool)  # a word ends where its text ends
     edge[1:-1] = inside[1:] != inside[:-1]
     edge[offsets] = True
