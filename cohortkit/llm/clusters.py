@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cohortkit.operators.graph import linked_components
 from cohortkit.operators.ranking import top_k_per_group
 
+PIVOTS = 16
+
 
 def link_groups(members: DataFrame, links: DataFrame, alike: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
     """`(node, component)` for all items that are linked, over any chain.
@@ -19,7 +21,7 @@ def link_groups(members: DataFrame, links: DataFrame, alike: Callable[[DataFrame
     for the rounds' tables.
 
     In each round a few items of every hub, the best linked first, are compared with those of the hub's
-    items that they are not connected to yet; the number of items doubles from round to round. It ends
+    items that they are not connected to yet; their number grows by the factor `PIVOTS` from round to round. It ends
     when no such pair is left, so no link is lost, and a group is expanded into all its pairs only as
     far as its items stay apart.
     """
@@ -36,13 +38,14 @@ def link_groups(members: DataFrame, links: DataFrame, alike: Callable[[DataFrame
         degrees = links.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("links"))
         waiting = groups.join(apart.select("hub"), "hub", "left_semi").join(degrees, "id", "left").withColumn("links", F.coalesce("links", F.lit(0)))
         waiting = waiting if tried is None else waiting.join(tried, ["hub", "id"], "left_anti")
-        pivots = stored(top_k_per_group(waiting, ["hub"], [F.desc("links"), F.asc("id")], 2**number, "rank", bucket_by="id"), f"pivots-{number}")
+        pivots = stored(top_k_per_group(waiting, ["hub"], [F.desc("links"), F.asc("id")], PIVOTS**number, "rank", bucket_by="id"), f"pivots-{number}")
         if pivots.isEmpty():
             return components
         others = groups.select("hub", F.col("id").alias("b"), F.col("component").alias("other"))
         pairs = pivots.join(others, "hub").where("component != other").select(F.col("id").alias("a"), "b").distinct()
         found = stored(alike(pairs), f"links-{number}")
-        links = links.unionByName(found).unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
         done = pivots.select("hub", "id")
         tried, number = done if tried is None else tried.unionByName(done), number + 1
-        components = linked_components(links)
+        if not found.isEmpty():
+            links = links.unionByName(found).unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            components = linked_components(links)
