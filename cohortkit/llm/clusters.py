@@ -7,30 +7,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.scratch import Scratch
 from cohortkit.operators.graph import linked_components
 from cohortkit.operators.ranking import top_k_per_group
 
 PIVOTS = 16
 
 
-def link_groups(members: DataFrame, links: DataFrame, alike: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
+def link_groups(members: DataFrame, links: DataFrame, alike: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
     """`(node, component)` for all items that are linked, over any chain.
 
     `members` has `(hub, id)`: only items that share a hub can be alike. `links` has the links `(a, b)`
-    known so far. `alike` takes pairs `(a, b)` and returns those that are alike. `root` is a new folder
-    for the rounds' tables.
+    known so far. `alike` takes pairs `(a, b)` and returns those that are alike.
 
     In each round a few items of every hub, the best linked first, are compared with those of the hub's
     items that they are not connected to yet; their number grows by the factor `PIVOTS` from round to round. It ends
     when no such pair is left, so no link is lost, and a group is expanded into all its pairs only as
     far as its items stay apart.
     """
-    spark = members.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
     tried, number, components = None, 0, linked_components(links)
     while True:
         groups = members.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -38,12 +32,12 @@ def link_groups(members: DataFrame, links: DataFrame, alike: Callable[[DataFrame
         degrees = links.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("links"))
         waiting = groups.join(apart.select("hub"), "hub", "left_semi").join(degrees, "id", "left").withColumn("links", F.coalesce("links", F.lit(0)))
         waiting = waiting if tried is None else waiting.join(tried, ["hub", "id"], "left_anti")
-        pivots = stored(top_k_per_group(waiting, ["hub"], [F.desc("links"), F.asc("id")], PIVOTS**number, "rank", bucket_by="id"), f"pivots-{number}")
+        pivots = scratch.store(top_k_per_group(waiting, ["hub"], [F.desc("links"), F.asc("id")], PIVOTS**number, "rank", bucket_by="id"), f"pivots-{number}")
         if pivots.isEmpty():
             return components
         others = groups.select("hub", F.col("id").alias("b"), F.col("component").alias("other"))
         pairs = pivots.join(others, "hub").where("component != other").select(F.col("id").alias("a"), "b").distinct()
-        found = stored(alike(pairs), f"links-{number}")
+        found = scratch.store(alike(pairs), f"links-{number}")
         done = pivots.select("hub", "id")
         tried, number = done if tried is None else tried.unionByName(done), number + 1
         if not found.isEmpty():

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.clusters import link_groups
-from cohortkit.llm.sieve import may_contain, sieve_of
+from cohortkit.llm.scratch import Scratch, few
 from cohortkit.llm.words import find_words, mix, run_hashes, slices, word_hashes
-from cohortkit.runtime import work_dir
 
 WORDS = 4
 #: Sets are linked if 100 times their intersection is at least this many times their union.
 PERCENT = 85
+#: Texts that one task compares with another text.
+COMPARED = 5000
 
 
 def ngram_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -111,7 +112,7 @@ def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def first_of_equal_keys(keyed: DataFrame) -> DataFrame:
+def first_of_equal_keys(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     """`(a, b)` for rows (key, id): each id b with the first id a of the same key in the same partition.
 
     Rows are sorted by key and id over all partitions, so even one key that a third of the rows have
@@ -136,61 +137,66 @@ def first_of_equal_keys(keyed: DataFrame) -> DataFrame:
             ends = {opening, (key, first)}
             yield pa.record_batch({"key": pa.array([k for k, _ in ends], pa.int64()), "a": pa.array([i for _, i in ends], pa.int64()), "b": pa.nulls(len(ends), pa.int64())})
 
-    root = work_dir(keyed.sparkSession, "pairs")
-    ordered.mapInArrow(pair, "key long, a long, b long").write.parquet(root)
-    found = keyed.sparkSession.read.parquet(root)
+    found = scratch.store(ordered.mapInArrow(pair, "key long, a long, b long"), "pairs")
     ends = found.where("key is not null").select("key", F.col("a").alias("b"))
     across = ends.join(ends.groupBy("key").agg(F.min("b").alias("a")), "key").where("a != b").select("a", "b")
     return found.where("key is null").select("a", "b").unionByName(across).distinct()
 
 
-def _candidate_sets(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The sets of the documents whose ids are given, as `(doc_id, grams)`."""
-    sieve = sieve_of(ids.select(F.xxhash64("doc_id").alias("h")), "h")
+def _alike(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are alike.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The text of each a meets the texts it is compared with, so it travels once and not once for each
+    pair. If there are many, they are split over several tasks.
+    """
+    sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED).alias("shares"))
+    pairs = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), "shares").alias("share"))
+    firsts = pairs.select("a", "share").distinct().join(texts.withColumnRenamed("doc_id", "a"), "a").select("a", "share", F.lit(None).cast("long").alias("doc_id"), "text")
+    others = pairs.withColumnRenamed("b", "doc_id").join(texts, "doc_id").select("a", "share", "doc_id", "text")
+    met = firsts.unionByName(others).repartition("a", "share").sortWithinPartitions("a", "share", F.asc_nulls_first("doc_id"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.empty(0, np.uint64)
         for batch in batches:
-            wanted = batch.filter(pa.array(may_contain(sieve.value, batch.column("h").to_numpy().view(np.uint64))))
-            for part in slices(wanted, "text"):
-                for doc_id, grams in ngram_sets(part, words):
-                    yield pa.record_batch({"doc_id": [doc_id], "grams": pa.array([grams.view(np.int64)], pa.list_(pa.int64()))})
-
-    rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.col("doc_id").cast("long")).alias("h"))
-    return rows.mapInArrow(sets, "doc_id long, grams array<long>").join(ids, "doc_id", "left_semi")
-
+            for part in slices(batch, "text"):
+                found = []
+                sets = dict(ngram_sets(part.set_column(2, "doc_id", pa.array(range(part.num_rows))), words))
+                for row, (a, b) in enumerate(zip(part.column("a").to_pylist(), part.column("doc_id").to_pylist())):
+                    grams = sets[row]
+                    if b is None:
+                        own = grams
+                        continue
+                    both = len(np.intersect1d(own, grams, assume_unique=True))
+                    if 100 * both >= percent * (len(own) + len(grams) - both):
+                        found.append((a, b))
+                yield pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are alike."""
-    both = pairs.join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")
-    common = both.select("a", "b", F.size("a_grams").alias("m"), F.size("b_grams").alias("n"), F.size(F.array_intersect("a_grams", "b_grams")).alias("both"))
-    return common.where(100 * F.col("both") >= percent * (F.col("m") + F.col("n") - F.col("both"))).select("a", "b")
+    return met.mapInArrow(compare, "a long, b long")
 
 
 def linked_documents(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Per document: `n_shingles`, the size of its set, and `component_id`, the smallest id it is linked to over any chain.
 
     Null and empty texts have no n-grams and no links. Documents with equal sets are linked through the
-    first of them, and documents that share signatures are compared as `link_groups` says.
+    first of them, and documents that share signatures are compared as `link_groups` says. Document ids
+    are unique and not null.
     """
-    spark = documents.sparkSession
-    root = work_dir(spark, "jaccard")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
-    signed = stored(_signed(documents, words, percent), "signed")
-    equal = signed.groupBy("n_shingles", "one", "two").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    links = stored(signed.select("n_shingles", "one", "two", F.col("doc_id").alias("b")).join(equal, ["n_shingles", "one", "two"]).where("a != b").select("a", "b"), "equal")
-    near = stored(first_of_equal_keys(signed.select(F.explode("signatures").alias("key"), F.col("doc_id").alias("id"))), "near")
-    copies = links.select(F.col("b").alias("doc_id"))
+    scratch = Scratch(documents.sparkSession, "jaccard")
+    signed = scratch.store(_signed(documents, words, percent), "signed")
+    sizes = scratch.store(signed.drop("signatures"), "sizes")
+    near = first_of_equal_keys(signed.select(F.explode("signatures").alias("key"), F.col("doc_id").alias("id")), scratch)
+    scratch.drop("signed")
+
+    key = ["n_shingles", "one", "two"]
+    equal = sizes.groupBy(key).agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = scratch.store(sizes.join(equal, key).where("a != doc_id").select("a", F.col("doc_id").alias("b")), "equal")
     members = near.select(F.col("a").alias("hub"), F.col("b").alias("id")).unionByName(near.select(F.col("a").alias("hub"), F.col("a").alias("id")))
-    copies = links.select(F.col("b").alias("id"))
-    members = stored(members.distinct().join(copies, "id", "left_anti"), "members")
-    sets = stored(_candidate_sets(documents, members.select(F.col("id").alias("doc_id")).distinct(), words), "sets")
-    components = link_groups(members, links, lambda pairs: _alike(pairs, sets, percent), root)
+    members = scratch.store(members.distinct().join(links.select(F.col("b").alias("id")), "id", "left_anti"), "members")
+    ids = scratch.store(members.select(F.col("id").alias("doc_id")).distinct(), "ids")
+    texts = scratch.store(documents.select(F.col("doc_id").cast("long"), "text").join(few(ids), "doc_id", "left_semi"), "texts")
+    components = link_groups(members, links, lambda pairs: _alike(pairs, texts, words, percent), scratch)
 
-    result = documents.select(F.col("doc_id").cast("long").alias("doc_id")).join(signed.select("doc_id", "n_shingles"), "doc_id", "left")
+    result = documents.select(F.col("doc_id").cast("long").alias("doc_id")).join(sizes.select("doc_id", "n_shingles"), "doc_id", "left")
     return result.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("n_shingles", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").cast("long").alias("component_id")
     )

@@ -1,6 +1,6 @@
 """Fuzzy line dedup: of all lines that are alike, keep the first.
 
-Lines are compared without case, digits and punctuation. Equal ones are found by a hash. Others are
+Lines are compared in lower case and without white space around them. Equal ones are found by a hash. Others are
 found by SimHash, a 64-bit sketch whose bits are majority votes of the line's words: sketches that
 differ in at most three of five blocks' bits agree on two whole blocks at least, so lines are joined on
 every pair of blocks. An edit distance then decides. Everything is a DataFrame expression.
@@ -16,25 +16,25 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.clusters import link_groups
 from cohortkit.llm.quality import let
-from cohortkit.runtime import work_dir
+from cohortkit.llm.scratch import FEW_ROWS, Scratch, few
 
 #: Shorter lines are left alone: headings and single words repeat in good texts.
 LEAST_WORDS = 5
 #: Least share of the longer line's characters that stay when one line is edited into the other.
 ALIKE = 0.8
+#: Most characters edited between alike lines. Sketches of long lines agree only if far less than a fifth differs,
+#: and without this bound the time to compare two lines would grow with the square of their length.
+MOST_EDITS = 500
 #: Most bits in which the sketches of alike lines differ, and the blocks of bits, of which two must agree.
 BITS_APART = 3
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: Votes are counted in 16-bit lanes, four to a long. Lines of over 65,535 words are found only if equal.
 LANES = 16
 ONES = 0x0001000100010001
-#: Up to so many 8-byte keys are sent to every task instead of shuffling all lines.
-FEW_KEYS = 2_000_000
-
 
 def plain_line(line: Column) -> Column:
-    """A line as it is compared: lower-case words of letters, with one space between them."""
-    return F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
+    """A line as it is compared."""
+    return F.btrim(F.lower(line))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def _sketches(lines: DataFrame) -> DataFrame:
     return counted.select("doc_id", "place", "key", reduce(Column.bitwiseOR, (bit(k, lane) for k in range(LANES) for lane in range(4))).alias("sketch"))
 
 
-def _hubs(firsts: DataFrame) -> DataFrame:
+def _hubs(firsts: DataFrame, scratch: Scratch) -> DataFrame:
     """`(hub, id)`: lines that share two blocks, each with the first of them."""
 
     def block(start: int, size: int) -> Column:
@@ -67,41 +67,35 @@ def _hubs(firsts: DataFrame) -> DataFrame:
     pairs = [F.xxhash64(F.lit(n), block(*a), block(*b)) for n, (a, b) in enumerate(combinations(BLOCKS, 2))]
     blocks = firsts.select(F.col("key").alias("id"), F.explode(F.array(*pairs)).alias("block"))
     shared = blocks.groupBy("block").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").select("block", "hub")
-    return blocks.join(shared, "block").select("hub", "id").distinct()
+    return blocks.join(few(scratch.store(shared, "shared")), "block").select("hub", "id").distinct()
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """`(doc_id, places)`: the numbers, from 0, of the lines that an earlier line is alike to, over any chain.
+def repeated_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """`(doc_id, place)`: the numbers, from 0, of the lines that an earlier line is alike to, over any chain.
 
     Lines are ordered by document id and place.
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
-    spark, root = documents.sparkSession, work_dir(documents.sparkSession, "lines")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
-    lines = stored(_sketches(_lines(documents)), "lines")
-    firsts = lines.groupBy("key").agg(F.min("sketch").alias("sketch"))
-    members = stored(_hubs(firsts), "members")
-    keys = members.select(F.col("id").alias("key")).distinct()
-    keys = F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
-    wanted = _lines(documents).join(keys, "key", "left_semi").groupBy("key").agg(F.first("plain").alias("plain"))
-    texts = stored(wanted.join(firsts, "key"), "texts")
+    lines = scratch.store(_sketches(_lines(documents)), "lines")
+    firsts = scratch.store(lines.groupBy("key").agg(F.min("sketch").alias("sketch"), F.min(F.struct("doc_id", "place")).alias("first")), "firsts")
+    members = scratch.store(_hubs(firsts, scratch), "members")
+    wanted = firsts.join(members.select(F.col("id").alias("key")).distinct(), "key", "left_semi").select("first.doc_id", "first.place", "key", "sketch")
+    own = F.get(F.split("text", "\n"), F.col("place"))
+    texts = scratch.store(documents.join(few(scratch.store(wanted, "wanted")), "doc_id").select("key", plain_line(own).alias("plain"), "sketch"), "texts")
 
     def alike(pairs: DataFrame) -> DataFrame:
         a, b = texts.toDF("a", "a_plain", "a_sketch"), texts.toDF("b", "b_plain", "b_sketch")
-        near = pairs.join(a, "a").join(b, "b").where(F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch"))) <= BITS_APART)
-        most = F.floor((1 - ALIKE) * F.greatest(F.length("a_plain"), F.length("b_plain")))
-        return near.where(F.levenshtein("a_plain", "b_plain") <= most).select("a", "b")
+        sketches = texts.select("key", "sketch")
+        near = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b").where(F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= BITS_APART)
+        near = near.select("a", "b").join(a, "a").join(b, "b")
+        most = f"cast(least({MOST_EDITS}, floor({1 - ALIKE:.6f} * greatest(length(a_plain), length(b_plain)))) as int)"
+        return near.where(F.expr(f"levenshtein(a_plain, b_plain, {most}) >= 0")).select("a", "b")
 
     none = members.select(F.col("hub").alias("a"), F.col("id").alias("b")).limit(0)
-    groups = link_groups(members, none, alike, root).toDF("key", "component")
+    groups = link_groups(members, none, alike, scratch).toDF("key", "component")
     grouped = lines.select("doc_id", "place", "key").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     earliest = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = grouped.join(earliest, "component").where(F.struct("doc_id", "place") != F.col("first"))
-    return again.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    return grouped.join(earliest, "component").where(F.struct("doc_id", "place") != F.col("first")).select("doc_id", "place")
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -110,7 +104,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     All columns and rows stay. `n_removed` is added, or replaced, with the number of lines removed from each text. A
     null text stays null, and documents without an id are left as they are. Lines under five words stay.
     """
-    places = repeated_lines(documents).withColumnRenamed("places", "_places")
+    scratch = Scratch(documents.sparkSession, "lines")
+    repeated = scratch.store(repeated_lines(documents, scratch), "repeated")
+    places = repeated.groupBy("doc_id").agg(F.collect_list("place").alias("_places"))
+    places = F.broadcast(places) if repeated.count() <= FEW_ROWS else places
     joined = documents.drop("n_removed").join(places, "doc_id", "left")
     kept = let(F.split("text", "\n"), lambda own: F.transform(F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "_places"), lambda i: F.get(own, i)))
     text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

@@ -3,7 +3,7 @@
 A window is a fixed number of consecutive words. To find equal windows, each must meet its equals in
 one place. The place is given by the window's minimiser, the least hash among its short word runs:
 neighbouring windows mostly have the same one, so they travel as one packed string of words instead
-of one string each. In a bucket, sorting the windows by hash brings equal ones together, and their
+of one string each, compressed with others for the same bucket. In a bucket, sorting the windows by hash brings equal ones together, and their
 words are compared before they count as equal.
 
 Two things keep buckets even. Word runs that are frequent as minimisers are taken only where a window
@@ -15,6 +15,7 @@ their windows are repeats. Only first occurrences are sent back, which a hot pas
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.scratch import Scratch
 from cohortkit.llm.words import Words, find_words, gather, mix, run_hashes, slices, word_hashes
-from cohortkit.runtime import work_dir
 
 WINDOW = 20
 #: Words in the runs whose least hash is the minimiser.
 RUN = 3
 #: A minimiser is frequent if it has more than one in so many of all packed strings. There are at most as many.
 SHARES = 10_000
-#: Packed bytes sorted at a time in a bucket: whole minimisers, at least one.
-CHUNK_BYTES = 16 << 20
+#: Packed strings that one bucket gets on average.
+BUCKET = 50_000
 
 
 def windows(words: Words, hashes: np.ndarray, frequent: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,8 +83,19 @@ def first_equal(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes:
     return np.array([seen.setdefault(raw[i:j], n) for n, (i, j) in enumerate(zip(starts.tolist(), ends.tolist()))])
 
 
-def _packed(documents: DataFrame, frequent: np.ndarray, size: int) -> DataFrame:
-    """One row per run of windows with one minimiser: the minimiser, the document, the first window and the words."""
+def squeeze(rows: pa.RecordBatch) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return out.getvalue().to_pybytes()
+
+
+def unsqueeze(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
+
+
+def _packed(documents: DataFrame, frequent: np.ndarray, buckets: int, size: int) -> DataFrame:
+    """`(bucket, packed)`: runs of windows with one minimiser, compressed: the document, the first window and the words of each."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,20 +113,20 @@ def _packed(documents: DataFrame, frequent: np.ndarray, size: int) -> DataFrame:
                 kept = found == np.arange(len(found))
                 keys, first, begin, end = keys[kept], first[kept], begin[kept], end[kept]
                 text = np.searchsorted(words.bounds, first, "right") - 1
-                yield pa.record_batch(
-                    {
-                        "minimiser": keys.view(np.int64),
-                        "doc_id": part.column("doc_id").take(pa.array(text)),
-                        "start": first - words.bounds[text],
-                        "packed": gather(words.data, begin, end).cast(pa.binary()),
-                    }
-                )
+                place = (mix(keys) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(place, kind="stable")
+                cuts = np.flatnonzero(np.diff(place[order], prepend=-1, append=buckets))
+                ids = part.column("doc_id").take(pa.array(text))
+                runs = pa.record_batch({"doc_id": ids, "start": first - words.bounds[text]}).take(pa.array(order))
+                strings = gather(words.data, begin[order], end[order])
+                runs = runs.append_column("words", strings)
+                yield pa.record_batch({"bucket": place[order][cuts[:-1]], "packed": pa.array([squeeze(runs.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
-    return documents.mapInArrow(pack, "minimiser long, doc_id long, start long, packed binary")
+    return documents.mapInArrow(pack, "bucket long, packed binary")
 
 
-def _frequent(documents: DataFrame, size: int) -> np.ndarray:
-    """The hashes of word runs that more than one in `SHARES` packed strings would have as their minimiser."""
+def _frequent(documents: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """The word runs that more than one in `SHARES` packed strings would have as their minimiser, and the number of strings."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,18 +139,18 @@ def _frequent(documents: DataFrame, size: int) -> np.ndarray:
                 yield pa.record_batch({"key": np.append(found[often].view(np.int64), -1), "n": np.append(times[often], len(keys))})
 
     counts = documents.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    total = counts.where("key = -1").select("n")
-    found = counts.where((F.col("key") != -1) & (F.col("n") * SHARES > F.coalesce(total.scalar(), F.lit(0)))).toArrow()
-    return np.sort(found.column("key").to_numpy().view(np.uint64))
+    total = counts.where("key = -1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    found = counts.where((F.col("key") != -1) & (F.col("n") * SHARES > total)).toArrow()
+    return np.sort(found.column("key").to_numpy().view(np.uint64)), total
 
 
 def _first_windows(packed: DataFrame, size: int) -> DataFrame:
     """Runs of windows that do not start earlier: `(doc_id, start, number)`."""
-    buckets = packed.repartition("minimiser").sortWithinPartitions("minimiser")
+    buckets = packed.repartition("bucket").sortWithinPartitions("bucket")
 
     def fresh(table: pa.Table) -> pa.RecordBatch:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        words = find_words(table.column("packed").combine_chunks())
+        words = find_words(table.column("words").combine_chunks())
         counts = np.diff(words.bounds) - size + 1
         inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         at = np.repeat(words.bounds[:-1], counts) + inside
@@ -153,19 +165,9 @@ def _first_windows(packed: DataFrame, size: int) -> DataFrame:
         return pa.record_batch({"doc_id": ids[row[begin]], "start": starts[row[begin]] + inside[begin], "number": number})
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            for part in slices(batch, "packed", CHUNK_BYTES):
-                keys = part.column("minimiser").to_numpy()
-                cut = int(np.searchsorted(keys, keys[-1]))  # the last minimiser may go on in the next part
-                whole = [*held, part.slice(0, cut)] if cut or held and held[-1].column("minimiser")[-1].as_py() != keys[-1] else []
-                if whole and sum(x.nbytes for x in whole) >= CHUNK_BYTES:
-                    yield fresh(pa.Table.from_batches(whole))
-                    held = [part.slice(cut)]
-                else:
-                    held.append(part)
-        if held:
-            yield fresh(pa.Table.from_batches(held))
+        rows = ((bucket, packed.as_py()) for batch in batches for bucket, packed in zip(batch.column("bucket").to_pylist(), batch.column("packed")))
+        for _, bucket in groupby(rows, key=lambda row: row[0]):
+            yield fresh(pa.concat_tables(unsqueeze(packed) for _, packed in bucket))
 
     return buckets.mapInArrow(sort, "doc_id long, start long, number long")
 
@@ -208,10 +210,11 @@ def drop_repeated_words(documents: DataFrame, size: int = WINDOW) -> DataFrame:
     Document ids are unique and not null.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    spark, root = documents.sparkSession, work_dir(documents.sparkSession, "windows")
-    packed = _packed(documents, _frequent(documents, size), size)
-    _first_windows(packed, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "number")).alias("runs")).write.parquet(root)
-    found = documents.join(spark.read.parquet(root), "doc_id", "left").withColumn("found", kept_words("text", "runs", size))
+    scratch = Scratch(documents.sparkSession, "windows")
+    frequent, strings = _frequent(documents, size)
+    packed = _packed(documents, frequent, 1 + strings // BUCKET, size)
+    first = scratch.store(_first_windows(packed, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "number")).alias("runs")), "first")
+    found = documents.join(first, "doc_id", "left").withColumn("found", kept_words("text", "runs", size))
     return found.select("doc_id", "found.n_words", "found.n_removed", "found.kept")
 
 
