@@ -11,33 +11,35 @@ from cohortkit.llm.scratch import Scratch
 from cohortkit.operators.graph import linked_components
 from cohortkit.operators.ranking import top_k_per_group
 
-PIVOTS = 16
+#: Pivots of each hub: one in the first round, then so many times as many in each round, up to a limit.
+PIVOTS, MOST_PIVOTS = 64, 4096
 
 
-def link_groups(members: DataFrame, links: DataFrame, alike: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
+def link_groups(members: DataFrame, links: DataFrame, alike: Callable[[DataFrame, DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
     """`(node, component)` for all items that are linked, over any chain.
 
-    `members` has `(hub, id)`: only items that share a hub can be alike. `links` has the links `(a, b)`
-    known so far. `alike` takes pairs `(a, b)` and returns those that are alike.
+    `members` has `(hub, id)` and any columns that `alike` needs: only items that share a hub can be
+    alike. `links` has the links `(a, b)` known so far.
 
-    In each round a few items of every hub, the best linked first, are compared with those of the hub's
-    items that they are not connected to yet; their number grows by the factor `PIVOTS` from round to round. It ends
-    when no such pair is left, so no link is lost, and a group is expanded into all its pairs only as
-    far as its items stay apart.
+    In each round some items of every hub are its pivots, the best linked first. `alike(pivots, others)`
+    compares them with the hub's items that are in another component, and returns new links `(a, b)`;
+    both tables have the columns of `members` and `component`. It ends when all items of hubs that are
+    still apart have been pivots, so no link is lost, and groups that are alike are never expanded into
+    all their pairs.
     """
     tried, number, components = None, 0, linked_components(links)
     while True:
-        groups = members.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        groups = members.join(components.withColumnRenamed("node", "id"), "id", "left").select(*members.columns, F.coalesce("component", "id").alias("component"))
         apart = groups.groupBy("hub").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+        groups = scratch.store(groups.join(apart.select("hub"), "hub", "left_semi").select(groups.columns), f"apart-{number}")
         degrees = links.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("links"))
-        waiting = groups.join(apart.select("hub"), "hub", "left_semi").join(degrees, "id", "left").withColumn("links", F.coalesce("links", F.lit(0)))
+        waiting = groups.join(degrees, "id", "left").withColumn("links", F.coalesce("links", F.lit(0)))
         waiting = waiting if tried is None else waiting.join(tried, ["hub", "id"], "left_anti")
-        pivots = scratch.store(top_k_per_group(waiting, ["hub"], [F.desc("links"), F.asc("id")], PIVOTS**number, "rank", bucket_by="id"), f"pivots-{number}")
+        most = min(PIVOTS**number, MOST_PIVOTS)
+        pivots = scratch.store(top_k_per_group(waiting, ["hub"], [F.desc("links"), F.asc("id")], most, "rank", bucket_by="id").select(groups.columns), f"pivots-{number}")
         if pivots.isEmpty():
             return components
-        others = groups.select("hub", F.col("id").alias("b"), F.col("component").alias("other"))
-        pairs = pivots.join(others, "hub").where("component != other").select(F.col("id").alias("a"), "b").distinct()
-        found = scratch.store(alike(pairs), f"links-{number}")
+        found = scratch.store(alike(pivots, groups.join(pivots.select("hub").distinct(), "hub", "left_semi").select(groups.columns)), f"links-{number}")
         done = pivots.select("hub", "id")
         tried, number = done if tried is None else tried.unionByName(done), number + 1
         if not found.isEmpty():

@@ -27,7 +27,7 @@ from cohortkit.llm.words import find_words, mix, run_hashes, slices, word_hashes
 WORDS = 4
 #: Sets are linked if 100 times their intersection is at least this many times their union.
 PERCENT = 85
-#: Texts that one task compares with another text.
+#: Texts of one hub that one task compares with its pivots.
 COMPARED = 5000
 
 
@@ -143,32 +143,44 @@ def first_of_equal_keys(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     return found.where("key is null").select("a", "b").unionByName(across).distinct()
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are alike.
+def _alike(pivots: DataFrame, others: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of a pivot and another document of its hub whose sets are alike.
 
-    The text of each a meets the texts it is compared with, so it travels once and not once for each
-    pair. If there are many, they are split over several tasks.
+    The texts of a hub's pivots meet those of its other documents, so that each text travels once and not
+    once for each pair. Large hubs are split over several tasks, each of which gets the pivots.
     """
-    sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED).alias("shares"))
-    pairs = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), "shares").alias("share"))
-    firsts = pairs.select("a", "share").distinct().join(texts.withColumnRenamed("doc_id", "a"), "a").select("a", "share", F.lit(None).cast("long").alias("doc_id"), "text")
-    others = pairs.withColumnRenamed("b", "doc_id").join(texts, "doc_id").select("a", "share", "doc_id", "text")
-    met = firsts.unionByName(others).repartition("a", "share").sortWithinPartitions("a", "share", F.asc_nulls_first("doc_id"))
+    shares = others.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / COMPARED).cast("int").alias("shares"))
+    split = others.join(shares, "hub").withColumn("share", F.pmod(F.xxhash64("id"), "shares").cast("int")).withColumn("pivot", F.lit(False))
+    everywhere = pivots.join(shares, "hub").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).withColumn("pivot", F.lit(True))
+    rows = split.unionByName(everywhere).join(texts.withColumnRenamed("doc_id", "id"), "id")
+    met = rows.select("hub", "share", "pivot", "id", "component", "text").repartition("hub", "share").sortWithinPartitions("hub", "share", F.desc("pivot"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.empty(0, np.uint64)
+        group, own, table = None, [], None
         for batch in batches:
             for part in slices(batch, "text"):
                 found = []
-                sets = dict(ngram_sets(part.set_column(2, "doc_id", pa.array(range(part.num_rows))), words))
-                for row, (a, b) in enumerate(zip(part.column("a").to_pylist(), part.column("doc_id").to_pylist())):
+                sets = dict(ngram_sets(part.append_column("doc_id", pa.array(range(part.num_rows))), words))
+                for row, (hub, share, pivot, b, component) in enumerate(zip(*(part.column(i).to_pylist() for i in range(5)))):
+                    if group != (hub, share):
+                        group, own = (hub, share), []
                     grams = sets[row]
-                    if b is None:
-                        own = grams
+                    if pivot:
+                        own.append((b, component, grams))
+                        table = None
                         continue
-                    both = len(np.intersect1d(own, grams, assume_unique=True))
-                    if 100 * both >= percent * (len(own) + len(grams) - both):
-                        found.append((a, b))
+                    if table is None:  # the n-grams of all pivots, each with its pivot
+                        all_grams = np.concatenate([g for _, _, g in own])
+                        order = np.argsort(all_grams)
+                        sizes = np.array([len(g) for _, _, g in own])
+                        table = all_grams[order], np.repeat(np.arange(len(own)), sizes)[order], sizes, np.array([c for _, c, _ in own])
+                    keys, owner, sizes, components = table
+                    start, end = np.searchsorted(keys, grams), np.searchsorted(keys, grams, "right")
+                    count = end - start
+                    met = owner[np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)]
+                    both = np.bincount(met, minlength=len(own))
+                    near = (100 * both >= percent * (sizes + len(grams) - both)) & (components != component)
+                    found += [(own[k][0], b) for k in np.flatnonzero(near)]
                 yield pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return met.mapInArrow(compare, "a long, b long")
@@ -194,7 +206,7 @@ def linked_documents(documents: DataFrame, words: int = WORDS, percent: int = PE
     members = scratch.store(members.distinct().join(links.select(F.col("b").alias("id")), "id", "left_anti"), "members")
     ids = scratch.store(members.select(F.col("id").alias("doc_id")).distinct(), "ids")
     texts = scratch.store(documents.select(F.col("doc_id").cast("long"), "text").join(few(ids), "doc_id", "left_semi"), "texts")
-    components = link_groups(members, links, lambda pairs: _alike(pairs, texts, words, percent), scratch)
+    components = link_groups(members, links, lambda pivots, others: _alike(pivots, others, texts, words, percent), scratch)
 
     result = documents.select(F.col("doc_id").cast("long").alias("doc_id")).join(sizes.select("doc_id", "n_shingles"), "doc_id", "left")
     return result.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

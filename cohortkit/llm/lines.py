@@ -59,15 +59,15 @@ def _sketches(lines: DataFrame) -> DataFrame:
 
 
 def _hubs(firsts: DataFrame, scratch: Scratch) -> DataFrame:
-    """`(hub, id)`: lines that share two blocks, each with the first of them."""
+    """`(hub, id, sketch)`: lines that share two blocks, each with the first of them."""
 
     def block(start: int, size: int) -> Column:
         return F.shiftrightunsigned("sketch", start).bitwiseAND(F.lit((1 << size) - 1))
 
     pairs = [F.xxhash64(F.lit(n), block(*a), block(*b)) for n, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    blocks = firsts.select(F.col("key").alias("id"), F.explode(F.array(*pairs)).alias("block"))
+    blocks = firsts.select(F.col("key").alias("id"), "sketch", F.explode(F.array(*pairs)).alias("block"))
     shared = blocks.groupBy("block").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").select("block", "hub")
-    return blocks.join(few(scratch.store(shared, "shared")), "block").select("hub", "id").distinct()
+    return blocks.join(few(scratch.store(shared, "shared")), "block").select("hub", "id", "sketch").distinct()
 
 
 def repeated_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
@@ -79,15 +79,15 @@ def repeated_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
     lines = scratch.store(_sketches(_lines(documents)), "lines")
     firsts = scratch.store(lines.groupBy("key").agg(F.min("sketch").alias("sketch"), F.min(F.struct("doc_id", "place")).alias("first")), "firsts")
     members = scratch.store(_hubs(firsts, scratch), "members")
-    wanted = firsts.join(members.select(F.col("id").alias("key")).distinct(), "key", "left_semi").select("first.doc_id", "first.place", "key", "sketch")
+    wanted = firsts.join(members.select(F.col("id").alias("key")).distinct(), "key", "left_semi").select("first.doc_id", "first.place", "key")
     own = F.get(F.split("text", "\n"), F.col("place"))
-    texts = scratch.store(documents.join(few(scratch.store(wanted, "wanted")), "doc_id").select("key", plain_line(own).alias("plain"), "sketch"), "texts")
+    texts = scratch.store(documents.join(few(scratch.store(wanted, "wanted")), "doc_id").select("key", plain_line(own).alias("plain")), "texts")
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        a, b = texts.toDF("a", "a_plain", "a_sketch"), texts.toDF("b", "b_plain", "b_sketch")
-        sketches = texts.select("key", "sketch")
-        near = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b").where(F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= BITS_APART)
-        near = near.select("a", "b").join(a, "a").join(b, "b")
+    def alike(pivots: DataFrame, others: DataFrame) -> DataFrame:
+        a, b = pivots.toDF("hub", "a", "a_sketch", "a_component"), others.toDF("hub", "b", "b_sketch", "b_component")
+        apart = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch")))
+        near = a.join(b, "hub").where((F.col("a_component") != F.col("b_component")) & (apart <= BITS_APART)).select("a", "b").distinct()
+        near = near.join(texts.toDF("a", "a_plain"), "a").join(texts.toDF("b", "b_plain"), "b")
         most = f"cast(least({MOST_EDITS}, floor({1 - ALIKE:.6f} * greatest(length(a_plain), length(b_plain)))) as int)"
         return near.where(F.expr(f"levenshtein(a_plain, b_plain, {most}) >= 0")).select("a", "b")
 
