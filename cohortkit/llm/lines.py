@@ -20,6 +20,8 @@ from cohortkit.llm.scratch import FEW_ROWS, Scratch, few
 
 #: Shorter lines are left alone: headings and single words repeat in good texts.
 LEAST_WORDS = 5
+#: Shorter words have no vote in sketches: being frequent, they would make all lines of a language alike.
+LONG_WORD = 5
 #: Least share of the longer line's characters that stay when one line is edited into the other.
 ALIKE = 0.8
 #: Most characters edited between alike lines. Sketches of long lines agree only if far less than a fifth differs,
@@ -46,16 +48,18 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _sketches(lines: DataFrame) -> DataFrame:
-    """`(doc_id, place, key, sketch)`: each bit is set if most words' hashes have it."""
-    words = lines.select("doc_id", "place", "key", F.explode(F.split("plain", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
+    """`(doc_id, place, key, sketch)`: each bit is set if most long words' hashes have it; null with few long words."""
+    words = lines.select("doc_id", "place", "key", F.explode(F.split("plain", " ")).alias("word"))
+    words = words.withColumn("long", F.length("word") >= LONG_WORD).withColumn("h", F.when(F.col("long"), F.xxhash64("word")).otherwise(F.lit(0)))
     votes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(ONES))).alias(f"v{k}") for k in range(LANES)]
-    counted = words.groupBy("doc_id", "place", "key").agg(F.count(F.lit(1)).alias("n"), *votes)
+    counted = words.groupBy("doc_id", "place", "key").agg(F.count_if("long").alias("n"), *votes)
 
     def bit(k: int, lane: int) -> Column:
         ayes = F.shiftrightunsigned(f"v{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF))
         return F.when(2 * ayes > F.col("n"), F.shiftleft(F.lit(1).cast("long"), 16 * lane + k)).otherwise(F.lit(0).cast("long"))
 
-    return counted.select("doc_id", "place", "key", reduce(Column.bitwiseOR, (bit(k, lane) for k in range(LANES) for lane in range(4))).alias("sketch"))
+    sketch = reduce(Column.bitwiseOR, (bit(k, lane) for k in range(LANES) for lane in range(4)))
+    return counted.select("doc_id", "place", "key", F.when(F.col("n") >= LEAST_WORDS, sketch).alias("sketch"))
 
 
 def _hubs(firsts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -65,7 +69,7 @@ def _hubs(firsts: DataFrame, scratch: Scratch) -> DataFrame:
         return F.shiftrightunsigned("sketch", start).bitwiseAND(F.lit((1 << size) - 1))
 
     pairs = [F.xxhash64(F.lit(n), block(*a), block(*b)) for n, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    blocks = firsts.select(F.col("key").alias("id"), "sketch", F.explode(F.array(*pairs)).alias("block"))
+    blocks = firsts.where("sketch is not null").select(F.col("key").alias("id"), "sketch", F.explode(F.array(*pairs)).alias("block"))
     shared = blocks.groupBy("block").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").select("block", "hub")
     return blocks.join(few(scratch.store(shared, "shared")), "block").select("hub", "id", "sketch").distinct()
 
