@@ -132,8 +132,11 @@ def clean_roster_earliest(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN
     return normalise_roster_columns(earliest)
 
 
-def roster_quarantine(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN) -> DataFrame:
-    """Every row the roster cleaner removes, with its reason and the row kept in its place."""
+def roster_quarantine(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, keep: str = "first") -> DataFrame:
+    """Every row the roster cleaner removes, with its reason and the row kept in its place.
+
+    ``keep`` is ``first`` or ``earliest``, as for the cleaner whose rows these are.
+    """
     roster = _with_optional(require_columns(roster, ROSTER_REQUIRED)).select(*ROSTER_OUTPUT)
     valid_flag = valid_fellow_id("fellow_id", id_pattern)
     malformed = roster.where(~valid_flag).select(
@@ -145,7 +148,12 @@ def roster_quarantine(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN) ->
     valid = roster.where(valid_flag)
     compared = [c for c in ROSTER_OUTPUT if c != "ingest_seq"]
     groups = valid.groupBy(*compared).agg(F.min("ingest_seq").alias("_group_first"))
-    fellows = valid.groupBy("fellow_id").agg(F.min("ingest_seq").alias("_fellow_first"))
+    if keep == "first":
+        fellows = valid.groupBy("fellow_id").agg(F.min("ingest_seq").alias("_fellow_first"))
+    else:
+        dated = valid.withColumn("_d", parse_date("enrollment_date"))
+        earliest = earliest_per_key(dated, "fellow_id", F.col("_d"), keep=list(ROSTER_OUTPUT))
+        fellows = earliest.select("fellow_id", F.col("ingest_seq").alias("_fellow_first"))
     v, g = valid.alias("v"), groups.alias("g")
     joined = v.join(g, [F.col(f"v.{c}").eqNullSafe(F.col(f"g.{c}")) for c in compared], "inner").select(
         F.col("v.ingest_seq").alias("ingest_seq"),
@@ -322,4 +330,4 @@ def run_roster_cleaner(roster: DataFrame, keep: str = "first") -> CleanRun:
     if keep not in ("first", "earliest"):
         raise ValueError("keep must be 'first' or 'earliest'")
     clean = clean_roster(roster) if keep == "first" else clean_roster_earliest(roster)
-    return CleanRun(clean, roster_quarantine(roster), roster_run_log(roster))
+    return CleanRun(clean, roster_quarantine(roster, keep=keep), roster_run_log(roster))

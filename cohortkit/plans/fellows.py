@@ -290,11 +290,6 @@ def attendance_survey_reconciliation(log: DataFrame, roster: DataFrame, survey:
     )
 
 
-def kiosk_share(fellow_id_col: str = "fellow_id"):
-    """Aggregate: rows submitted from the shared kiosk account."""
-    return F.count_if(F.col(fellow_id_col) == KIOSK_FELLOW_ID)
-
-
 QUARTILES = (0.25, 0.5, 0.75, 0.9)
 
 
@@ -346,7 +341,8 @@ def centre_respondent_trend(roster: DataFrame, survey: DataFrame) -> DataFrame:
     """Per centre and week: its fellows who answered, their share, and the change from the week before.
 
     A falling count flags a centre whose fellows are disengaging before it
-    shows in completion figures.
+    shows in completion figures.  Every centre has a row for each week up to
+    the latest one answered, so a centre that falls silent shows zero.
     """
     members = kept_roster(roster, keep=["alc_code"]).where(F.col("alc_code").isNotNull())
     enrolled = members.groupBy("alc_code").agg(F.count(F.lit(1)).alias("enrolled"))
@@ -358,11 +354,13 @@ def centre_respondent_trend(roster: DataFrame, survey: DataFrame) -> DataFrame:
         .groupBy("alc_code", "week")
         .agg(F.count(F.lit(1)).alias("respondents"))
     )
+    latest = survey.agg(F.max("week")).scalar()
+    weeks = enrolled.withColumn("week", F.explode(F.when(latest >= 1, F.sequence(F.lit(1), latest))))
     w = Window.partitionBy("alc_code").orderBy("week")
-    prev = F.when(F.lag("week").over(w) == F.col("week") - 1, F.lag("respondents").over(w))
     return (
-        answered.join(enrolled, "alc_code")
-        .withColumn("prev_respondents", prev)
+        weeks.join(answered, ["alc_code", "week"], "left")
+        .withColumn("respondents", F.coalesce("respondents", F.lit(0)))
+        .withColumn("prev_respondents", F.lag("respondents").over(w))
         .select(
             "alc_code",
             "week",
@@ -381,9 +379,7 @@ def track_completion_trend(roster: DataFrame) -> DataFrame:
         "track", "cohort_number", "enrolled", "completed", "completion_rate_pct"
     )
     w = Window.partitionBy("track").orderBy("cohort_number")
-    prev = F.when(
-        F.lag("cohort_number").over(w) == F.col("cohort_number") - 1, F.lag("completion_rate_pct").over(w)
-    )
+    prev = F.lag("completion_rate_pct").over(w)
     return (
         rates.where(F.col("cohort_number").isNotNull())
         .withColumn("prev_completion_rate_pct", prev)

@@ -11,9 +11,12 @@ WITH r AS (
 mem AS (SELECT fellow_id, alc_code FROM kept WHERE alc_code IS NOT NULL),
 en AS (SELECT alc_code, COUNT(*) AS enrolled FROM mem GROUP BY alc_code),
 ans AS (SELECT DISTINCT fellow_id, week FROM reflection_survey WHERE fellow_id IS NOT NULL AND week IS NOT NULL),
+weeks AS (SELECT alc_code, unnest(generate_series(1, (SELECT MAX(week) FROM reflection_survey))) AS week FROM en),
 rs AS (
-  SELECT mem.alc_code, ans.week, COUNT(*) AS respondents
-  FROM ans JOIN mem ON mem.fellow_id = ans.fellow_id GROUP BY mem.alc_code, ans.week
+  SELECT w.alc_code, w.week, COUNT(x.fellow_id) AS respondents
+  FROM weeks w LEFT JOIN (SELECT mem.alc_code, ans.week, ans.fellow_id FROM ans JOIN mem ON mem.fellow_id = ans.fellow_id) x
+    ON x.alc_code = w.alc_code AND x.week = w.week
+  GROUP BY w.alc_code, w.week
 )
 SELECT a.alc_code, a.week, en.enrolled, a.respondents, CASE WHEN (en.enrolled) <> 0 THEN CAST((20000 * (a.respondents) + (en.enrolled)) // (2 * (en.enrolled)) AS DOUBLE) / 100 END AS response_rate_pct,
        b.respondents AS prev_respondents, a.respondents - b.respondents AS change

@@ -14,7 +14,6 @@ g AS (
   FROM kept WHERE cohort_number IS NOT NULL GROUP BY track, cohort_number
 ), p AS (SELECT *, CASE WHEN (enrolled) <> 0 THEN CAST((20000 * (completed) + (enrolled)) // (2 * (enrolled)) AS DOUBLE) / 100 END AS completion_rate_pct FROM g)
 SELECT a.track, a.cohort_number, a.enrolled, a.completed, a.completion_rate_pct,
-       b.completion_rate_pct AS prev_completion_rate_pct,
-       CAST(round(CAST(a.completion_rate_pct - b.completion_rate_pct AS DECIMAL(38, 10)), 2) AS DOUBLE) AS change_pct_points
-FROM p a LEFT JOIN p b
-  ON a.track IS NOT DISTINCT FROM b.track AND b.cohort_number = a.cohort_number - 1
+       prev_completion_rate_pct,
+       CAST(round(CAST(a.completion_rate_pct - prev_completion_rate_pct AS DECIMAL(38, 10)), 2) AS DOUBLE) AS change_pct_points
+FROM (SELECT *, LAG(completion_rate_pct) OVER (PARTITION BY track ORDER BY cohort_number) AS prev_completion_rate_pct FROM p) a

@@ -75,10 +75,10 @@ NULL_TOKENS = (
     "nan",
     "null",
 )
-# One CSV field after its separating comma: a quoted field (with "" as an escaped quote) that
-# ends at a comma or the end, or else unquoted text up to the next comma.  Records are matched
-# with a comma prepended, so every field, even an empty first one, is a non-empty match.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One CSV field after its separating comma: any mix of plain text and quoted parts, up to the next
+# comma outside quotes.  Possessive repeats keep long fields off the stack.  Records are matched with
+# a comma prepended, so every field, even an empty first one, is a non-empty match.
+_CSV_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 _HUGE = 1 << 30
 
 

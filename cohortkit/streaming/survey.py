@@ -131,21 +131,22 @@ def daily_responses(counter: DistinctCounter) -> DataFrame | None:
     )
 
 
+# Responses arrive up to five weeks late, and so can their copies.
+LOOKBACK_DAYS = 42
+
+
 class SurveyDeduplicator:
     """Keeps each distinct response once, in the order responses stream in.
 
-    A resubmission arrives with its original (same ``received_at``), so the
-    rows remembered for comparison are only those kept earlier on a day when
-    the current batch's rows were received.  Kept rows are partitioned by
-    that day, and the lookup reads only those folders.  Where resubmissions
-    can arrive later than their original, ``lookback_days`` widens the
-    remembered window to that many days before each receipt day; the state
-    read per batch stays bounded by receipt time.
+    A resubmission may arrive on a later day than its original, so rows are
+    compared with those kept up to ``lookback_days`` before their own receipt
+    day.  Kept rows are partitioned by that day, and the lookup reads only
+    those folders: the state read per batch is bounded by receipt time.
     """
 
     DAY = "received_day"
 
-    def __init__(self, spark: SparkSession, root: str, lookback_days: int = 0):
+    def __init__(self, spark: SparkSession, root: str, lookback_days: int = LOOKBACK_DAYS):
         self.kept = BatchLog(spark, f"{root}/kept", partition_by=(self.DAY,))
         self.lookback_days = lookback_days
 

@@ -114,3 +114,16 @@ def test_rerun_supersedes_only_its_own_version(spark, roster, scratch):
     assert {r.run_id: r.rows_out for r in logs}[first] == 4
     clean = runs.stored_clean(spark, root)
     assert clean.where(F.col("run_id") == first).count() == 4
+
+
+def test_each_cleaner_quarantines_exactly_the_rows_it_removes(spark, data_root):
+    from cohortkit.plans.cleaning import run_roster_cleaner
+    from cohortkit.sources.tables import read_table
+
+    roster = read_table(spark, f"{data_root}/odd", "fellows_cohort")
+    rows = sorted(r.ingest_seq for r in roster.select("ingest_seq").collect())
+    for keep in ("first", "earliest"):
+        run = run_roster_cleaner(roster, keep)
+        kept = [r.ingest_seq for r in run.clean.select("ingest_seq").collect()]
+        removed = [r.ingest_seq for r in run.quarantine.select("ingest_seq").collect()]
+        assert sorted(kept + removed) == rows

@@ -142,3 +142,13 @@ def test_ratio_half_up_negative(spark):
 def test_round_trip_of_expressions_keeps_row_count(spark):
     df = spark.createDataFrame([(p,) for p, _ in PHONES], "v string")
     assert df.select(standardise_phone("v"), F.lit(1)).count() == len(PHONES)
+
+
+def test_csv_fields_split_only_at_commas_outside_quotes(spark):
+    from cohortkit.sources.landed import csv_fields
+
+    long = "y" * 100_000
+    records = {'"a,b"x,c': 2, f'"{long},{long}",2': 2, ",": 2, "": 1, 'a,"b ""c"", d",e': 3, '1,"open, to the end': 2}
+    rows = spark.createDataFrame([(r,) for r in records], "record string")
+    found = {r.record: len(r.fields) for r in rows.select("record", csv_fields(rows.record).alias("fields")).collect()}
+    assert found == records
