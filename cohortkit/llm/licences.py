@@ -68,7 +68,7 @@ def template_bigrams(text: str) -> list[str]:
 def bigrams(text: Column) -> Column:
     """The distinct pairs of neighbouring words, in lower case and without punctuation."""
     plain = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    pairs = lambda words: F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
+    pairs = lambda words: F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
     return let(F.split(plain, " "), pairs)
 
 

@@ -74,7 +74,7 @@ def repeated_words(words: Column) -> Column:
         again = let(ordered, lambda s: F.filter(s, lambda x, n: (x.h == F.get(s, n + 1).h) | ((n > 0) & (x.h == F.get(s, F.greatest(n - 1, F.lit(0))).h))))
         places = F.sort_array(F.transform(again, lambda x: x.i))
         start = F.struct(F.lit(-k).alias("last"), F.lit(0).alias("n"))
-        step = lambda done, i: F.struct(i.alias("last"), (done.n + F.least(F.lit(k), i - done.last)).alias("n"))
+        step = lambda done, i: F.struct(i.alias("last"), (done.n + F.least(F.lit(k), i - done.last)).alias("n"))
         return F.aggregate(places, start, step, lambda done: done.n)
 
     count = let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: let(runs(h), lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), 0).otherwise(covered(r))))
@@ -100,7 +100,7 @@ def with_measures(documents: DataFrame, text: str = "text") -> DataFrame:
             "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"),
         }
     )
-    ratio = lambda part, of: F.coalesce(F.try_divide(F.col(part), F.col(of)), F.lit(0.0))
+    ratio = lambda part, of: F.coalesce(F.try_divide(F.col(part), F.col(of)), F.lit(0.0))
     ratios = {
         "mean_word_chars": ratio("word_chars", "n_words"),
         "symbol_ratio": ratio("n_symbols", "word_chars"),

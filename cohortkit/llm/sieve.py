@@ -11,8 +11,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.words import mix
-
 BITS = 1 << 27
 #: Bits in each bitmap that Spark's bitmap functions build.
 BUCKET_BITS = 32768
