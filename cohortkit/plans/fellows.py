@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import (
-    KIOSK_FELLOW_ID,
     email_key,
     rate_pct,
     round2,
