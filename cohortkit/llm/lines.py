@@ -1,9 +1,9 @@
 """Fuzzy line dedup: of all lines that are alike, keep the first.
 
-Lines are compared in lower case and without white space around them. Equal ones are found by a hash. Others are
-found by SimHash, a 64-bit sketch whose bits are majority votes of the line's words: sketches that
-differ in at most three of five blocks' bits agree on two whole blocks at least, so lines are joined on
-every pair of blocks. An edit distance then decides. Everything is a DataFrame expression.
+Lines are compared without case, digits and punctuation. Equal ones are found by a hash, others by
+SimHash. Each word of a line votes on the bits of one of the five blocks of the line's sketch, which one
+its hash decides. An edited word so changes two blocks at most, and the other three still agree. Lines
+are joined on every three blocks, and an edit distance of words decides. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -20,23 +20,34 @@ from cohortkit.llm.scratch import FEW_ROWS, Scratch, few
 
 #: Shorter lines are left alone: headings and single words repeat in good texts.
 LEAST_WORDS = 5
-#: Shorter words have no vote in sketches: being frequent, they would make all lines of a language alike.
-LONG_WORD = 5
-#: Least share of the longer line's characters that stay when one line is edited into the other.
+#: Least share of the longer line's words that stay when one line is edited into the other.
 ALIKE = 0.8
-#: Most characters edited between alike lines. Sketches of long lines agree only if far less than a fifth differs,
-#: and without this bound the time to compare two lines would grow with the square of their length.
-MOST_EDITS = 500
-#: Most bits in which the sketches of alike lines differ, and the blocks of bits, of which two must agree.
-BITS_APART = 3
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-#: Votes are counted in 16-bit lanes, four to a long. Lines of over 65,535 words are found only if equal.
-LANES = 16
-ONES = 0x0001000100010001
+#: A sketch has so many blocks of so many bits, of which so many must agree.
+BLOCKS, BLOCK_BITS, AGREE = 5, 12, 3
+#: Most bits in which the sketches of alike lines differ.
+BITS_APART = 12
+#: A word has as many votes as letters, up to this number, since an edit of a short word changes little.
+MOST_VOTES = 8
+#: Blocks that agree say something only if they hold this share of a line's votes.
+LEAST_HELD = 0.4
+#: Votes are counted in lanes of so many bits, three to a long: enough for lines of half a million words.
+LANE = BLOCKS * BLOCK_BITS // 3
+ONES = 1 | 1 << LANE | 1 << 2 * LANE
+CHOICES = list(combinations(range(BLOCKS), AGREE))
+
 
 def plain_line(line: Column) -> Column:
-    """A line as it is compared."""
-    return F.btrim(F.lower(line))
+    """A line as it is compared: lower-case words of letters, with one space between them."""
+    return F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}]+", " "))
+
+
+def word_marks(plain: Column) -> Column:
+    """A string with one character for each word, so that Spark's edit distance counts words.
+
+    Different words have the same character once in 50,000 times. All characters are of the basic plane, below the surrogates.
+    """
+    codes = F.transform(F.split(plain, " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(50_000)) + 256), 4, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -47,29 +58,43 @@ def _lines(documents: DataFrame) -> DataFrame:
     return long.withColumn("key", F.xxhash64("plain"))
 
 
+def _lane(votes: str, number: int) -> Column:
+    return F.shiftrightunsigned(votes, LANE * number).bitwiseAND(F.lit((1 << LANE) - 1))
+
+
 def _sketches(lines: DataFrame) -> DataFrame:
-    """`(doc_id, place, key, sketch)`: each bit is set if most long words' hashes have it; null with few long words."""
+    """`(doc_id, place, key, sketch, telling)`.
+
+    A bit of the sketch is set if most votes of its block's words are for it. `telling` has a bit for each choice of
+    blocks that holds enough of the line.
+    """
     words = lines.select("doc_id", "place", "key", F.explode(F.split("plain", " ")).alias("word"))
-    words = words.withColumn("long", F.length("word") >= LONG_WORD).withColumn("h", F.when(F.col("long"), F.xxhash64("word")).otherwise(F.lit(0)))
-    votes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(ONES))).alias(f"v{k}") for k in range(LANES)]
-    counted = words.groupBy("doc_id", "place", "key").agg(F.count_if("long").alias("n"), *votes)
+    words = words.select("doc_id", "place", "key", F.xxhash64("word").alias("h"), F.least(F.length("word"), F.lit(MOST_VOTES)).cast("long").alias("n"))
+    words = words.withColumn("block", F.pmod("h", F.lit(BLOCKS)).cast("int"))
+    words = words.withColumn("h", F.col("h").bitwiseAND(F.expr(f"shiftleft({(1 << BLOCK_BITS) - 1}L, {BLOCK_BITS} * block)")))
+    votes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(ONES)) * F.col("n")).alias(f"v{k}") for k in range(LANE)]
+    sizes = [F.sum(F.when(F.col("block") == k, F.col("n")).otherwise(F.lit(0).cast("long"))).alias(f"n{k}") for k in range(BLOCKS)]
+    counted = words.groupBy("doc_id", "place", "key").agg(*votes, *sizes)
 
-    def bit(k: int, lane: int) -> Column:
-        ayes = F.shiftrightunsigned(f"v{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF))
-        return F.when(2 * ayes > F.col("n"), F.shiftleft(F.lit(1).cast("long"), 16 * lane + k)).otherwise(F.lit(0).cast("long"))
+    def flag(is_set: Column, place: int) -> Column:
+        return F.when(is_set, F.lit(1 << place).cast("long")).otherwise(F.lit(0).cast("long"))
 
-    sketch = reduce(Column.bitwiseOR, (bit(k, lane) for k in range(LANES) for lane in range(4)))
-    return counted.select("doc_id", "place", "key", F.when(F.col("n") >= LEAST_WORDS, sketch).alias("sketch"))
+    bits = [flag(2 * _lane(f"v{k % LANE}", k // LANE) > F.col(f"n{k // BLOCK_BITS}"), k) for k in range(BLOCKS * BLOCK_BITS)]
+    everything = reduce(Column.__add__, (F.col(f"n{k}") for k in range(BLOCKS)))
+    telling = [flag(reduce(Column.__add__, (F.col(f"n{k}") for k in some)) >= LEAST_HELD * everything, n) for n, some in enumerate(CHOICES)]
+    return counted.select("doc_id", "place", "key", reduce(Column.bitwiseOR, bits).alias("sketch"), reduce(Column.bitwiseOR, telling).alias("telling"))
 
 
 def _hubs(firsts: DataFrame, scratch: Scratch) -> DataFrame:
-    """`(hub, id, sketch)`: lines that share two blocks, each with the first of them."""
+    """`(hub, id, sketch)`: lines that share enough blocks, each with the first of them."""
 
-    def block(start: int, size: int) -> Column:
-        return F.shiftrightunsigned("sketch", start).bitwiseAND(F.lit((1 << size) - 1))
+    def agreed(number: int, some: tuple[int, ...]) -> Column:
+        mask = sum(((1 << BLOCK_BITS) - 1) << BLOCK_BITS * k for k in some)
+        is_telling = F.shiftrightunsigned("telling", number).bitwiseAND(F.lit(1)) == 1
+        return F.when(is_telling, F.xxhash64(F.lit(number), F.col("sketch").bitwiseAND(F.lit(mask))))
 
-    pairs = [F.xxhash64(F.lit(n), block(*a), block(*b)) for n, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    blocks = firsts.where("sketch is not null").select(F.col("key").alias("id"), "sketch", F.explode(F.array(*pairs)).alias("block"))
+    keys = F.array_compact(F.array(*(agreed(number, some) for number, some in enumerate(CHOICES))))
+    blocks = firsts.select(F.col("key").alias("id"), "sketch", F.explode(keys).alias("block"))
     shared = blocks.groupBy("block").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").select("block", "hub")
     return blocks.join(few(scratch.store(shared, "shared")), "block").select("hub", "id", "sketch").distinct()
 
@@ -81,19 +106,19 @@ def repeated_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     lines = scratch.store(_sketches(_lines(documents)), "lines")
-    firsts = scratch.store(lines.groupBy("key").agg(F.min("sketch").alias("sketch"), F.min(F.struct("doc_id", "place")).alias("first")), "firsts")
+    firsts = scratch.store(lines.groupBy("key").agg(F.min("sketch").alias("sketch"), F.min("telling").alias("telling"), F.min(F.struct("doc_id", "place")).alias("first")), "firsts")
     members = scratch.store(_hubs(firsts, scratch), "members")
     wanted = firsts.join(members.select(F.col("id").alias("key")).distinct(), "key", "left_semi").select("first.doc_id", "first.place", "key")
     own = F.get(F.split("text", "\n"), F.col("place"))
-    texts = scratch.store(documents.join(few(scratch.store(wanted, "wanted")), "doc_id").select("key", plain_line(own).alias("plain")), "texts")
+    texts = scratch.store(documents.join(few(scratch.store(wanted, "wanted")), "doc_id").select("key", word_marks(plain_line(own)).alias("marks")), "texts")
 
     def alike(pivots: DataFrame, others: DataFrame) -> DataFrame:
         a, b = pivots.toDF("hub", "a", "a_sketch", "a_component"), others.toDF("hub", "b", "b_sketch", "b_component")
         apart = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch")))
         near = a.join(b, "hub").where((F.col("a_component") != F.col("b_component")) & (apart <= BITS_APART)).select("a", "b").distinct()
-        near = near.join(texts.toDF("a", "a_plain"), "a").join(texts.toDF("b", "b_plain"), "b")
-        most = f"cast(least({MOST_EDITS}, floor({1 - ALIKE:.6f} * greatest(length(a_plain), length(b_plain)))) as int)"
-        return near.where(F.expr(f"levenshtein(a_plain, b_plain, {most}) >= 0")).select("a", "b")
+        near = near.join(texts.toDF("a", "a_marks"), "a").join(texts.toDF("b", "b_marks"), "b")
+        most = f"cast(floor({1 - ALIKE:.6f} * greatest(length(a_marks), length(b_marks))) as int)"
+        return near.where(F.expr(f"levenshtein(a_marks, b_marks, {most}) >= 0")).select("a", "b")
 
     none = members.select(F.col("hub").alias("a"), F.col("id").alias("b")).limit(0)
     groups = link_groups(members, none, alike, scratch).toDF("key", "component")

@@ -12,6 +12,12 @@ def prose(seed: int, n: int) -> list[str]:
     return ["".join(draw.choice("aeiou") + draw.choice("bdklmnrst") for _ in range(draw.randint(1, 4))) for _ in range(n)]
 
 
+@pytest.fixture(scope="session")
+def make_prose():
+    """A function that returns so many made-up words for a seed."""
+    return prose
+
+
 @pytest.fixture(scope="session")
 def texts() -> dict[int, str | None]:
     base, other = prose(1, 120), prose(2, 90)

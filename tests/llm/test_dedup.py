@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from cohortkit.llm import decontaminate, jaccard, lines, substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -70,6 +72,28 @@ def test_line_dedup_keeps_the_first_of_alike_lines(documents, texts):
     assert rows[3].component == "c"
 
 
+def test_lines_with_an_edited_word_are_found_and_others_stay(spark, make_prose):
+    """Made-up lines of 8 to 60 words, each with a copy that has one other word."""
+    own = [make_prose(seed, 8 + seed % 53) for seed in range(200)]
+    edited = [[*line[: k % len(line)], "changed", *line[k % len(line) + 1 :]] for k, line in enumerate(own)]
+    rows = [(1, "\n".join(map(" ".join, own))), (2, "\n".join(map(" ".join, edited)))]
+    found = {r.doc_id: r.n_removed for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == 0 and found[2] >= 180
+
+
+def test_lines_are_compared_without_case_digits_and_punctuation(spark):
+    rows = [(1, "Page 12 of the yearly report, in full"), (2, "page 7 of the Yearly report in full!\nanother line with words of its own")]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "another line with words of its own"}
+
+
+def test_word_marks_are_one_character_for_each_word(spark):
+    texts = ["one two three", "one 東京 three", "x"]
+    marks = [r.m for r in spark.createDataFrame([(t,) for t in texts], "t string").select(lines.word_marks(F.col("t")).alias("m")).collect()]
+    assert [len(m) for m in marks] == [3, 3, 1]
+    assert marks[0][0] == marks[1][0] and marks[0][1] != marks[1][1] and marks[0][2] == marks[1][2]
+
+
 def test_edited_test_items_are_found_and_clean_documents_are_not(spark, documents, texts):
     item = texts[3].split(" ")[10:50]
     every_eighth = [w if k % 8 else "other" for k, w in enumerate(item)]
