@@ -175,11 +175,12 @@ def roster_quarantine(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, ke
     return malformed.unionByName(duplicates)
 
 
-def roster_run_log(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, sample: int = 5) -> DataFrame:
+def roster_run_log(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, sample: int = 5, keep: str = "first") -> DataFrame:
     """One row with the cleaner's counts: rows in and out and the rows behind each issue.
 
     Valid rows are grouped once into distinct rows and once by fellow; each
-    fellow's first loaded row is the smallest first-row of its distinct rows,
+    fellow's kept row is the smallest of its distinct rows, by load position
+    or, with ``keep="earliest"``, by enrolment date first (null before all),
     so every count of the clean output comes from that per-fellow table.
     """
     roster = _with_optional(require_columns(roster, ROSTER_REQUIRED)).select(*ROSTER_OUTPUT)
@@ -189,10 +190,11 @@ def roster_run_log(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, sampl
         F.min("ingest_seq").alias("_first"), F.count(F.lit(1)).alias("_copies")
     )
     kept_fields = ["state", "alc_code", "enrollment_date", "phone_number"]
+    order = [parse_date("enrollment_date").alias("_d"), F.col("_first")] if keep == "earliest" else [F.col("_first")]
     per_fellow = distinct_rows.groupBy("fellow_id").agg(
         F.sum("_copies").alias("_valid_rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),
-        F.min(F.struct("_first", *kept_fields)).alias("_kept"),
+        F.min(F.struct(*order, *kept_fields)).alias("_kept"),
     )
     kept = {c: F.col(f"_kept.{c}") for c in kept_fields}
     stats = per_fellow.agg(
@@ -330,4 +332,4 @@ def run_roster_cleaner(roster: DataFrame, keep: str = "first") -> CleanRun:
     if keep not in ("first", "earliest"):
         raise ValueError("keep must be 'first' or 'earliest'")
     clean = clean_roster(roster) if keep == "first" else clean_roster_earliest(roster)
-    return CleanRun(clean, roster_quarantine(roster, keep=keep), roster_run_log(roster))
+    return CleanRun(clean, roster_quarantine(roster, keep=keep), roster_run_log(roster, keep=keep))

@@ -152,15 +152,10 @@ def score_fellows(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def dropout_risk_scores(roster: DataFrame, survey: DataFrame, log: DataFrame) -> DataFrame:
     """Train on the known outcomes outside the holdout and score every kept fellow."""
-    features = fellow_features(roster, survey, log)
-    return score_fellows(train_dropout_model(features), features)
-
-
-def save_dropout_model(roster: DataFrame, survey: DataFrame, log: DataFrame, path: str) -> PipelineModel:
-    """Train the model and store it at ``path``, which must not exist yet."""
-    model = train_dropout_model(fellow_features(roster, survey, log))
-    model.write().save(path)
-    return model
+    features = fellow_features(roster, survey, log).persist()
+    model = train_dropout_model(features)
+    features.unpersist()
+    return score_fellows(model, features)
 
 
 def store_and_evaluate(roster: DataFrame, survey: DataFrame, log: DataFrame, path: str) -> DataFrame:

@@ -127,3 +127,6 @@ def test_each_cleaner_quarantines_exactly_the_rows_it_removes(spark, data_root):
         kept = [r.ingest_seq for r in run.clean.select("ingest_seq").collect()]
         removed = [r.ingest_seq for r in run.quarantine.select("ingest_seq").collect()]
         assert sorted(kept + removed) == rows
+        log, clean = run.log.first(), run.clean.collect()
+        assert log.rows_out == len(clean) and log.missing_alc_code == sum(r.alc_code is None for r in clean)
+        assert log.states_after == len({r.state for r in clean} - {None})
