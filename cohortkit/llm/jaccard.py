@@ -113,10 +113,11 @@ def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def first_of_equal_keys(keyed: DataFrame, scratch: Scratch) -> DataFrame:
-    """`(a, b)` for rows (key, id): each id b with the first id a of the same key in the same partition.
+    """`(a, b)` for rows (key, id): each id b with the smallest id a of the same key.
 
     Rows are sorted by key and id over all partitions, so even one key that a third of the rows have
-    is spread over many tasks. The first ids of a key in different partitions are paired as well.
+    is spread over many tasks. Such a key is the first one of every partition in which it goes on, and
+    its smallest id stands in the partition in which it begins.
     """
     ordered = keyed.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
 
@@ -127,19 +128,26 @@ def first_of_equal_keys(keyed: DataFrame, scratch: Scratch) -> DataFrame:
             if not len(keys):
                 continue
             new = np.concatenate([[key is None or keys[0] != key], keys[1:] != keys[:-1]])
-            if opening is None:
-                opening = (keys[0], ids[0])
+            opening = keys[0] if opening is None else opening
             leader = np.where(new, ids, 0 if first is None else first)[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
             key, first = keys[-1], leader[-1]
-            pairs = np.unique(np.stack([leader, ids])[:, leader != ids], axis=1)
-            yield pa.record_batch({"key": pa.nulls(pairs.shape[1], pa.int64()), "a": pairs[0], "b": pairs[1]})
-        if opening is not None:  # the keys at both ends may go on in other partitions
-            ends = {opening, (key, first)}
-            yield pa.record_batch({"key": pa.array([k for k, _ in ends], pa.int64()), "a": pa.array([i for _, i in ends], pa.int64()), "b": pa.nulls(len(ends), pa.int64())})
+            begun = keys == opening  # may have begun in an earlier partition, with a smaller id
+            pairs = np.unique(np.stack([leader, ids])[:, ~begun & (leader != ids)], axis=1)
+            own = np.unique(ids[begun])
+            yield pa.record_batch(
+                {
+                    "key": pa.concat_arrays([pa.nulls(pairs.shape[1], pa.int64()), pa.array(np.full(len(own), opening), pa.int64())]),
+                    "a": np.concatenate([pairs[0], np.full(len(own), leader[0])]),
+                    "b": np.concatenate([pairs[1], own]),
+                }
+            )
+        if opening is not None:  # the last key may go on in the next partition
+            yield pa.record_batch({"key": pa.array([key], pa.int64()), "a": pa.array([first], pa.int64()), "b": pa.array([first], pa.int64())})
 
     found = scratch.store(ordered.mapInArrow(pair, "key long, a long, b long"), "pairs")
-    ends = found.where("key is not null").select("key", F.col("a").alias("b"))
-    across = ends.join(ends.groupBy("key").agg(F.min("b").alias("a")), "key").where("a != b").select("a", "b")
+    cut = found.where("key is not null")
+    firsts = cut.groupBy("key").agg(F.min("a").alias("first"))  # at most two for each partition
+    across = cut.join(F.broadcast(firsts), "key").select(F.col("first").alias("a"), "b").where("a != b")
     return found.where("key is null").select("a", "b").unionByName(across).distinct()
 
 
@@ -190,20 +198,21 @@ def linked_documents(documents: DataFrame, words: int = WORDS, percent: int = PE
     """Per document: `n_shingles`, the size of its set, and `component_id`, the smallest id it is linked to over any chain.
 
     Null and empty texts have no n-grams and no links. Documents with equal sets are linked through the
-    first of them, and documents that share signatures are compared as `link_groups` says. Document ids
+    first of them, which alone is compared with others, and documents that share signatures are compared as `link_groups` says. Document ids
     are unique and not null.
     """
     scratch = Scratch(documents.sparkSession, "jaccard")
     signed = scratch.store(_signed(documents, words, percent), "signed")
     sizes = scratch.store(signed.drop("signatures"), "sizes")
-    near = first_of_equal_keys(signed.select(F.explode("signatures").alias("key"), F.col("doc_id").alias("id")), scratch)
-    scratch.drop("signed")
-
     key = ["n_shingles", "one", "two"]
     equal = sizes.groupBy(key).agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     links = scratch.store(sizes.join(equal, key).where("a != doc_id").select("a", F.col("doc_id").alias("b")), "equal")
+    distinct = signed.join(few(links.select(F.col("b").alias("doc_id"))), "doc_id", "left_anti")
+    near = scratch.store(first_of_equal_keys(distinct.select(F.explode("signatures").alias("key"), F.col("doc_id").alias("id")), scratch), "near")
+    scratch.drop("signed")
+
     members = near.select(F.col("a").alias("hub"), F.col("b").alias("id")).unionByName(near.select(F.col("a").alias("hub"), F.col("a").alias("id")))
-    members = scratch.store(members.distinct().join(links.select(F.col("b").alias("id")), "id", "left_anti"), "members")
+    members = scratch.store(members.distinct(), "members")
     ids = scratch.store(members.select(F.col("id").alias("doc_id")).distinct(), "ids")
     texts = scratch.store(documents.select(F.col("doc_id").cast("long"), "text").join(few(ids), "doc_id", "left_semi"), "texts")
     components = link_groups(members, links, lambda pivots, others: _alike(pivots, others, texts, words, percent), scratch)

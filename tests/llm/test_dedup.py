@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from cohortkit.llm import decontaminate, jaccard, lines, substrings
+from cohortkit.llm.scratch import Scratch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,6 +58,18 @@ def test_chains_of_near_copies_are_one_component(spark):
     assert {c for _, c in found.values()} == {0}
 
 
+def test_all_ids_of_a_key_meet_in_its_smallest_when_it_spans_partitions(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        keyed = spark.range(1000).select((F.col("id") % 2).alias("key"), "id")
+        pairs = {tuple(r) for r in jaccard.first_of_equal_keys(keyed, Scratch(spark, "keys")).collect()}
+    finally:
+        spark.conf.set(name, before)
+    assert pairs == {(i % 2, i) for i in range(2, 1000)}
+
+
 def test_repeated_windows_match_brute_force(documents, texts):
     found = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in substrings.drop_repeated_words(documents).collect()}
     assert found == without_repeats(texts)
