@@ -1,8 +1,8 @@
 """Benchmark decontamination: find test items in training documents, also when they were edited.
 
-Runs of a few words that a test item and a document share are seeds. Seeds that are rare among those
-of an item mark the passages worth a closer look, and a Smith-Waterman alignment then scores how much
-of the item the passage holds.
+Runs of a few words that a test item and a document share are seeds. Every passage with a seed of an
+item is looked at, however common the seed is, since many copies of a leak make their seeds common. If
+it has enough of the item's words, a Smith-Waterman alignment scores how much of the item it holds.
 
 A bitmap of all seeds picks the passages while the documents are scanned once, so only those are
 shuffled. The benchmark itself may be of any size.
@@ -22,8 +22,6 @@ from cohortkit.llm.words import SPACE, find_words, run_hashes, slices, word_hash
 from cohortkit.runtime import work_dir
 
 SEED_WORDS = 5
-#: A seed found more often than this many times the item's median seed tells nothing about the item.
-COMMON = 10
 #: Points for a word that matches, differs, or is missing on one side.
 MATCH, DIFFER, GAP = 2, -1, -1
 #: Least share of an item's points. An item with every fifth word replaced has 0.7.
@@ -86,10 +84,15 @@ def _passages(documents: DataFrame, seeds: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(find, "doc_id long, start long, passage string, seeds array<long>")
 
 
-def align(passage: list[str], item: list[str]) -> tuple[float, int]:
-    """The best local alignment of an item's words in a passage: its share of the item's points, and where it ends."""
+def align(passage: list[str], item: list[str], alike: float = 0.0) -> tuple[float, int]:
+    """The best local alignment of an item's words in a passage: its share of the item's points, and where it ends.
+
+    A passage that has too few of the words to reach `alike` gets no points.
+    """
     codes: dict[str, int] = {}
     a, b = (np.array([codes.setdefault(w, len(codes)) for w in words], np.int64) for words in (passage, item))
+    if np.isin(b, a).sum() < alike * len(b):
+        return 0.0, 0
     row, best, ends = np.zeros(len(a) + 1, np.int64), 0, 0
     slope = -GAP * np.arange(len(a) + 1)
     for word in b:
@@ -102,7 +105,7 @@ def align(passage: list[str], item: list[str]) -> tuple[float, int]:
     return best / (MATCH * max(1, len(b))), ends
 
 
-def alignment(passage: str | Column, item: str | Column) -> Column:
+def alignment(passage: str | Column, item: str | Column, alike: float = 0.0) -> Column:
     """A struct of `score` and `end` for each pair of texts, as `align` gives them."""
 
     @F.arrow_udf("struct<score double, end long>")
@@ -112,7 +115,7 @@ def alignment(passage: str | Column, item: str | Column) -> Column:
                 found = find_words(pa.array([text.as_py()], pa.string()), lower=True, breaks=BREAKS)
                 yield found.data[:-1].tobytes().decode().split(" ")
 
-        found = [align(p, i) for p, i in zip(words(passages), words(items))]
+        found = [align(p, i, alike) for p, i in zip(words(passages), words(items))]
         return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()), pa.array([n for _, n in found], pa.int64())], ["score", "end"])
 
     return scores(passage, item)
@@ -134,12 +137,9 @@ def find_leaks(documents: DataFrame, items: DataFrame, alike: float = ALIKE) ->
     passages = spark.read.parquet(f"{root}/passages")
 
     found = passages.select("doc_id", "start", F.explode("seeds").alias("seed"))
-    counts = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).join(seeds, "seed")
-    usual = counts.groupBy("item_id").agg(F.percentile_approx("n", 0.5).alias("usual"))
-    rare = counts.join(usual, "item_id").where(F.col("n") <= COMMON * F.col("usual")).select("item_id", "seed")
-    pairs = found.join(rare, "seed").select("doc_id", "start", "item_id").distinct()
+    pairs = found.join(seeds, "seed").select("doc_id", "start", "item_id").distinct()
     texts = items.withColumnRenamed("text", "item").distinct()
-    scored = pairs.join(passages.drop("seeds"), ["doc_id", "start"]).join(texts, "item_id").withColumn("found", alignment("passage", "item"))
+    scored = pairs.join(passages.drop("seeds"), ["doc_id", "start"]).join(texts, "item_id").withColumn("found", alignment("passage", "item", alike))
     best = F.max(F.struct("found.score", (F.col("start") + F.col("found.end")).alias("end_word"))).alias("best")
     held = scored.where(F.col("found.score") >= alike).groupBy("doc_id", "item_id").agg(best)
     return held.select("doc_id", "item_id", "best.score", "best.end_word")

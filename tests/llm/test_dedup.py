@@ -118,6 +118,15 @@ def test_edited_test_items_are_found_and_clean_documents_are_not(spark, document
     assert {r.doc_id: r.score == 1 for r in decontaminate.find_leaks(documents, items).collect()} == {3: True, 4: True, 5: True, 6: True, 12: False}
 
 
+def test_many_copies_of_one_edit_do_not_hide_each_other(spark, make_prose):
+    """A made-up item that one document holds as it is, and many with every sixth word replaced."""
+    item = [f"{word}{k}" for k, word in enumerate(make_prose(5, 50))]
+    edited = " ".join(w if k % 6 != 5 else "other" for k, w in enumerate(item))
+    docs = spark.createDataFrame([(0, " ".join(item)), *((i, edited) for i in range(1, 41))], "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(item))], "item_id string, text string")
+    assert {r.doc_id for r in decontaminate.find_leaks(docs, items).collect()} == set(range(41))
+
+
 def test_empty_tables(spark, no_documents):
     items = spark.createDataFrame([], "item_id string, text string")
     assert jaccard.linked_documents(no_documents).count() == 0
