@@ -21,7 +21,8 @@ from cohortkit.llm.sieve import may_contain, sieve_of
 from cohortkit.llm.words import SPACE, find_words, run_hashes, slices, word_hashes
 from cohortkit.runtime import work_dir
 
-SEED_WORDS = 5
+#: An item of 15 words or more with every fifth word replaced still has runs of three.
+SEED_WORDS = 3
 #: Points for a word that matches, differs, or is missing on one side.
 MATCH, DIFFER, GAP = 2, -1, -1
 #: Least share of an item's points. An item with every fifth word replaced has 0.7.
@@ -125,7 +126,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, alike: float = ALIKE) ->
     """One row per document and test item it holds: `doc_id`, `item_id`, `score` (up to 1), and `end_word`, the document's word after it.
 
     `documents` has doc_id and text, `items` has item_id and text; other columns are ignored. Rows with
-    a null id or text hold nothing, and items under five words are not looked for. An item that occurs
+    a null id or text hold nothing, and items under three words are not looked for. An item that occurs
     several times in a document, or in the items, gives one row with the best score.
     """
     items = items.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")

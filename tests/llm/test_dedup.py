@@ -127,6 +127,15 @@ def test_many_copies_of_one_edit_do_not_hide_each_other(spark, make_prose):
     assert {r.doc_id for r in decontaminate.find_leaks(docs, items).collect()} == set(range(41))
 
 
+def test_items_with_every_fifth_word_replaced_are_found(spark, make_prose):
+    """Made-up items; the short one has no four words in a row left."""
+    items = {"long": [f"{w}{k}" for k, w in enumerate(make_prose(6, 50))], "short": [f"{w}{k}" for k, w in enumerate(make_prose(7, 15))]}
+    edited = {1: [w if k % 5 != 4 else "other" for k, w in enumerate(items["long"])], 2: [w if k % 4 != 3 else "other" for k, w in enumerate(items["short"])]}
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in edited.items()], "doc_id long, text string")
+    known = spark.createDataFrame([(i, " ".join(own)) for i, own in items.items()], "item_id string, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, known).collect()} == {(1, "long"), (2, "short")}
+
+
 def test_empty_tables(spark, no_documents):
     items = spark.createDataFrame([], "item_id string, text string")
     assert jaccard.linked_documents(no_documents).count() == 0
