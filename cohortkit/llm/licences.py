@@ -17,11 +17,29 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.quality import let
 
-#: Licence notices as projects write them, by SPDX identifier.
+
+
+def gnu_notice(name: str, version: str) -> list[str]:
+    """The notice of a GNU licence: its first paragraph, which names the version, and both paragraphs."""
+    grant = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by"
+        f" the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+    rest = (
+        " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of"
+        f" MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."
+    )
+    return [grant, grant + rest]
+
+
+#: Licence notices as projects write them, by SPDX identifier. Of terms in several paragraphs, the one that grants
+#: the rights is a form of its own, because empty lines may part it from the others.
 TEMPLATES: Mapping[str, Sequence[str]] = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+        " You may obtain a copy of the License at",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
         " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in"
         ' writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,'
         " either express or implied. See the License for the specific language governing permissions and limitations under the License.",
@@ -32,6 +50,10 @@ TEMPLATES: Mapping[str, Sequence[str]] = {
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the'
         ' "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,'
         " distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to"
+        " the following conditions:",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the'
+        ' "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,'
+        " distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to"
         " the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions"
         ' of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE'
         " WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS"
@@ -40,11 +62,12 @@ TEMPLATES: Mapping[str, Sequence[str]] = {
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
-        " the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This program is distributed in the"
-        " hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR"
-        " PURPOSE. See the GNU General Public License for more details.",
+        *gnu_notice("GNU General Public License", "3"),
     ],
+    "GPL-2.0": gnu_notice("GNU General Public License", "2"),
+    "LGPL-3.0": gnu_notice("GNU Lesser General Public License", "3"),
+    "LGPL-2.1": gnu_notice("GNU Lesser General Public License", "2.1"),
+    "AGPL-3.0": gnu_notice("GNU Affero General Public License", "3"),
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this"

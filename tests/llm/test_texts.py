@@ -50,6 +50,19 @@ def test_licences_are_found_in_lines_and_wrapped_terms(spark, documents):
     assert licences.find_licences(documents).count() == 0
 
 
+def test_licences_are_found_in_terms_with_empty_lines(spark):
+    def parted(text, *starts):
+        for start in starts:
+            text = text.replace(f" {start}", f"\n\n{start}")
+        return text
+
+    forms = {name: known[-1] for name, known in licences.TEMPLATES.items()}
+    rows = [("MIT", parted(forms["MIT"], "The above copyright", "THE SOFTWARE IS")), ("Apache-2.0", parted(forms["Apache-2.0"], "http://", "Unless required"))]
+    rows += [(name, parted(forms[name], "This program is distributed")) for name in ("GPL-3.0", "GPL-2.0", "LGPL-3.0", "LGPL-2.1", "AGPL-3.0")]
+    found = licences.find_licences(spark.createDataFrame(rows, "name string, text string")).select("name", "licence").collect()
+    assert sorted(map(tuple, found)) == sorted((name, name) for name, _ in rows)
+
+
 def test_main_text_leaves_out_what_surrounds_an_article():
     page = """<html><head><title>t</title><script>if (a < b) x("<p>no</p>")</script></head><body class="has-sidebar">
     <header><h1>Site</h1></header><ul id="menu"><li><a href=a>One</a><li><a href=b>Two</a></ul>
