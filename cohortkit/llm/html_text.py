@@ -46,6 +46,9 @@ SURROUNDINGS = frozenset(
     " notices notification pager pagination popup promo promotion recommended related replies search share sharing sidebar signup"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that mark what readers wrote, which is never the article.
+COMMENTS = frozenset(["comment", "comments", "disqus", "replies"])
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header"])
 #: Words that say what a layout has, not what an element is, as in "has-sidebar".
 LAYOUT = frozenset(["has", "with", "no", "without"])
 MARK = re.compile(r"[a-z]+")
@@ -123,16 +126,22 @@ def main_text(html: str | None) -> str:
             out[parents[i]] += out[i]
         return out
 
-    # What surrounds the article goes first, unless it holds an article or nearly all of the page's text.
+    # What surrounds the article goes first. Where no article text is left outside, a marked block stays
+    # if it holds an article or nearly all of the page's text, unless it is comments.
     marked = [bool(marks & SURROUNDINGS) and not marks & LAYOUT for marks in page.marks]
     articles = totals([int(tag in ("article", "main") and not mark) for tag, mark in zip(tags, marked)])
     dropped = [tag in NOISE for tag in tags]
     for i in range(1, size):
         dropped[i] |= dropped[parents[i]]
+    beside = [gone or tag in HEADINGS or mark and tag != "body" for gone, tag, mark in zip(dropped, tags, marked)]
+    for i in range(1, size):
+        beside[i] |= beside[parents[i]]
+    left = any(n and inside and not out for n, inside, out in zip(own, in_article, beside))
     text_size = totals([0 if gone else n for n, gone in zip(own, dropped)])
     for i in range(1, size):
         marked[i] |= (tags[i] == "header" or "header" in page.marks[i]) and not in_article[i]
-        around = marked[i] and tags[i] != "body" and not articles[i] and text_size[i] < 0.9 * text_size[0]
+        kept = not left and not page.marks[i] & COMMENTS and (articles[i] or text_size[i] >= 0.9 * text_size[0])
+        around = marked[i] and tags[i] != "body" and not kept
         dropped[i] |= dropped[parents[i]] or around or "hidden" in page.marks[i]
 
     chars = totals([0 if gone else n for n, gone in zip(own, dropped)])

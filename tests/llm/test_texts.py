@@ -74,6 +74,16 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert [html_text.main_text(x) for x in (None, "", "<script>x", "plain &lt; text")] == ["", "", "", "plain < text"]
 
 
+def test_comments_are_left_out_however_they_are_marked_up():
+    """Made-up pages with more text in the readers' comments than in the article."""
+    said = "<p>A reader's comment that goes on for a while, and then some more.</p>"
+    plain = f"<body><div><p>A short article.</p></div><div id=comments>{said * 40}</div></body>"
+    articles = f"<body><article><p>A short article.</p></article><section id=comments>{f'<article>{said}</article>' * 5}</section></body>"
+    teasers = f"<body><article><p>A short article.</p></article><div class=sidebar>{f'<article>{said}</article>' * 5}</div></body>"
+    assert [html_text.main_text(page) for page in (plain, articles, teasers)] == ["A short article."] * 3
+    assert html_text.main_text("<body><div class=widget><article><p>A short article.</p></article></div></body>") == "A short article."
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language.language_predictions(documents).join(documents, "doc_id").where("held_out")
