@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.llm import bilinear, bpe, decontaminate, html_text, jaccard, language, licences, lines, quality, substrings
+from cohortkit.llm import align, bilinear, bpe, decontaminate, html_text, jaccard, language, licences, lines, merkle, nbsvm, quality, substrings
 from cohortkit.sources.tables import read_table
 
 
@@ -53,3 +53,16 @@ def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bilinear.text_scores(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nbsvm.quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def proof_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merkle.proof_digests(read_table(spark, tables_dir, "documents"))
+
+
+def alignment_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align.alignment_digests(read_table(spark, tables_dir, "documents"), *files)
