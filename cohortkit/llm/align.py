@@ -13,19 +13,22 @@ of the second. `pair_counts` counts that over the whole collection.
 from __future__ import annotations
 
 import json
-import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
+from cohortkit.llm.bpe import SPLIT_PATTERN, encode_text
 from cohortkit.llm.scratch import Scratch
 from cohortkit.llm.words import slices
 
@@ -41,15 +44,16 @@ COUNTED = 1 << 22
 FREQUENT = 1 << 20
 
 
-class Vocabulary:
-    """The bytes of every token, in one array: token i is `data[starts[i]:starts[i] + sizes[i]]`."""
+class Strings:
+    """Byte strings by number, which are joined without a Python object for each."""
 
-    def __init__(self, tokens: list[bytes]):
-        self.tokens = np.array(tokens, object)
-        self.sizes = np.array([len(t) for t in tokens], np.int64)
+    def __init__(self, strings: Iterable[bytes]):
+        self.strings = pa.array(strings, pa.large_binary())
+        self.sizes = pc.binary_length(self.strings).to_numpy()
 
-    def joined(self, ids: np.ndarray) -> bytes:
-        return b"".join(self.tokens[ids].tolist())
+    def joined(self, numbers: np.ndarray) -> memoryview:
+        data = self.strings.take(pa.array(numbers)).buffers()[2] if len(numbers) else b""
+        return memoryview(data)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -59,41 +63,46 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _pieces(text: str) -> list[str]:
-    cuts = [0]
-    while len(text) - cuts[-1] > PIECE_CHARS and (cut := SAFE_CUT.search(text, cuts[-1] + PIECE_CHARS)):
-        cuts.append(cut.start())
-    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-
-
 class ByteLevelTokenizer:
-    """A byte-level BPE tokenizer from its JSON file. Names of special tokens in a text are ordinary text."""
+    """A byte-level BPE tokenizer from its JSON file. Names of special tokens in a text are ordinary text.
 
-    def __init__(self, content: bytes):
-        from tokenizers import Tokenizer
+    The vocabulary is used as ranks, which encode several times as fast and give the same ids. That needs
+    merges in the order of their tokens' ids.
+    """
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
-        self.tokenizer = Tokenizer.from_str(content.decode())
-        self.tokenizer.encode_special_tokens = True
-        byte, tokens = byte_alphabet(), {i: t for t, i in json.loads(content)["model"]["vocab"].items()}
-        self.vocabulary = Vocabulary([bytes(byte[c] for c in tokens[i]) if set(tokens.get(i, " ")) <= byte.keys() else b"" for i in range(self.tokenizer.get_vocab_size())])
+    def __init__(self, content: bytes):
+        model, byte = json.loads(content)["model"], byte_alphabet()
+        ids = model["vocab"]
+        merged = [ids["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the merges of this tokenizer are not in the order of its ids")
+        ranks = {bytes(byte[c] for c in token): i for token, i in ids.items() if set(token) <= byte.keys() and not (token.startswith("<|") and token.endswith("|>"))}
+        self.encoder = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        tokens = {i: token for token, i in ranks.items()}
+        self.tokens = Strings(tokens.get(i, b"") for i in range(max(ids.values()) + 1))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.concatenate(encode_text(self.encoder, text)) for text in texts]
 
 
 class PieceTokenizer:
     """A SentencePiece model. It puts a space before each text itself, so texts come without their first one."""
 
     def __init__(self, content: bytes):
-        from sentencepiece import SentencePieceProcessor
-
         self.model = SentencePieceProcessor(model_proto=content)
         names = [(i, self.model.id_to_piece(i)) for i in range(self.model.get_piece_size())]
-        self.vocabulary = Vocabulary([bytes([int(p[1:-1], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in names])
+        self.tokens = Strings(bytes([int(name[1:-1], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode() for i, name in names)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode([text[1:] for text in texts], num_threads=1)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        pieces, sizes = [], []
+        for text in texts:
+            cuts = [0]
+            while len(text) - cuts[-1] > PIECE_CHARS and (cut := SAFE_CUT.search(text, cuts[-1] + PIECE_CHARS)):
+                cuts.append(cut.start())
+            pieces += [text[a + 1 : b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+            sizes.append(len(cuts))
+        found = iter(self.model.encode(pieces, num_threads=1))
+        return [np.concatenate([np.array(next(found), np.int64) for _ in range(n)]) for n in sizes]
 
 
 class TokenizerPair:
@@ -115,50 +124,87 @@ def _loaded(byte_level: bytes, piece: bytes) -> tuple[ByteLevelTokenizer, PieceT
     return ByteLevelTokenizer(byte_level), PieceTokenizer(piece)
 
 
-def encode_both(pair: tuple[ByteLevelTokenizer, PieceTokenizer], texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For each text with a space before it, its ids by both tokenizers.
+def encode_both(pair: tuple[ByteLevelTokenizer, PieceTokenizer], texts: pa.Array) -> list[list[np.ndarray]]:
+    """For each tokenizer, the ids of each text with a space before it.
 
     A text has no ids if it is null or empty, or if the tokens of either do not join to its bytes.
     """
-    pieces, owner = [], []
-    for row, text in enumerate(texts.to_pylist()):
-        if text:
-            own = _pieces(f" {text}")
-            pieces += own
-            owner += [row] * len(own)
-    out = []
-    whole = np.ones(len(texts), bool)
+    spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
+    rows = [i for i, text in enumerate(spaced) if text]
+    sides, whole = [], set(rows)
     for tokenizer in pair:
-        rows = [[np.empty(0, np.int32)] for _ in range(len(texts))]
-        for row, piece, ids in zip(owner, pieces, tokenizer.encode(pieces)):
-            ids = np.array(ids, np.int32)
-            whole[row] &= tokenizer.vocabulary.joined(ids) == piece.encode()
-            rows[row].append(ids)
-        out.append([np.concatenate(row) for row in rows])
-    return tuple([ids if ok else ids[:0] for ids, ok in zip(side, whole)] for side in out)
-
-
-def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of both kinds, the number of the last token of its group, which is one of the first kind.
-
-    `a_ends` and `b_ends` are the bytes at which the tokens end, ascending, the last ones equal.
+        side = [np.empty(0, np.int64)] * len(spaced)
+        for i, ids in zip(rows, tokenizer.encode([spaced[i] for i in rows])):
+            side[i] = ids.astype(np.int64)
+        ids = np.concatenate([*side, np.empty(0, np.int64)])
+        joined, sizes = tokenizer.tokens.joined(ids), np.concatenate([[0], np.cumsum(tokenizer.tokens.sizes[ids])])
+        ends = sizes[np.cumsum([0, *map(len, side)])].tolist()
+        whole &= {i for i in rows if bytes(joined[ends[i] : ends[i + 1]]) == spaced[i].encode()}
+        sides.append(side)
+    return [[ids if i in whole else ids[:0] for i, ids in enumerate(side)] for side in sides]
+
+
+class Overlaps(NamedTuple):
+    """Two ways to cut the same bytes: for each byte the number of the token it is in, and each token's last byte."""
+
+    a_at: np.ndarray
+    b_at: np.ndarray
+    a_ends: np.ndarray
+    b_ends: np.ndarray
+
+    @classmethod
+    def of(cls, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Overlaps:
+        return cls(*(np.repeat(np.arange(len(s)), s) for s in (a_sizes, b_sizes)), *(np.cumsum(s) - 1 for s in (a_sizes, b_sizes)))
+
+    def last_of_group(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each token of both kinds, the number of the last token of its group, which is one of the first kind."""
+        n = len(self.a_ends)
+        a_last = self.b_at[self.a_ends]
+        reach = np.concatenate([np.where(self.b_ends[a_last] > self.a_ends, n + a_last, np.arange(n)), self.a_at[self.b_ends]])
+        while True:
+            farther = reach[reach]
+            if np.array_equal(farther, reach):
+                return reach[:n], reach[n:]
+            reach = farther
+
+    def links(self) -> np.ndarray:
+        """One byte of each pair of tokens that overlap: two ranges share exactly one stretch between cuts."""
+        cut = np.zeros(len(self.a_at), bool)
+        cut[self.a_ends] = cut[self.b_ends] = True
+        return np.flatnonzero(cut)
+
+
+class Aligned(NamedTuple):
+    """Several texts: all their ids by both tokenizers, how many of each every group has, and the same for every text.
+
+    Texts follow one another. Each ends where both kinds of tokens end, so no group holds parts of two texts.
     """
-    a_last = np.searchsorted(b_ends, a_ends)  # the token that covers the last byte of each token
-    b_last = np.searchsorted(a_ends, b_ends)
-    beyond = b_ends[a_last] > a_ends
-    n = len(a_ends)
-    reach = np.concatenate([np.where(beyond, n + a_last, np.arange(n)), b_last])
-    while True:
-        farther = reach[reach]
-        if np.array_equal(farther, reach):
-            return reach[:n], reach[n:]
-        reach = farther
 
-
-def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of tokens that share bytes, as token numbers: two ranges share exactly one stretch between cuts."""
-    cuts = np.union1d(a_ends, b_ends)
-    return np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
+    doc_ids: pa.Array
+    a: np.ndarray
+    b: np.ndarray
+    group_a: np.ndarray
+    group_b: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    overlaps: Overlaps
+
+
+def _align(pair: tuple[ByteLevelTokenizer, PieceTokenizer], batches: Iterator[pa.RecordBatch]) -> Iterator[Aligned]:
+    for batch in batches:
+        for part in slices(batch, "text", ALIGNED_BYTES):
+            sides = encode_both(pair, part.column("text"))
+            a, b = (np.concatenate([*side, np.empty(0, np.int64)]) for side in sides)
+            n_a, n_b = (np.array([len(ids) for ids in side], np.int64) for side in sides)
+            overlaps = Overlaps.of(pair[0].tokens.sizes[a], pair[1].tokens.sizes[b])
+            a_last, b_last = overlaps.last_of_group()
+            last = a_last == np.arange(len(a))
+            group = np.concatenate([[0], np.cumsum(last)])  # of each token of the first kind
+            group_a = np.diff(np.flatnonzero(last), prepend=-1)
+            group_b = np.bincount(group[b_last], minlength=len(group_a))
+            n_groups = np.diff(group[np.cumsum(n_a)], prepend=0)
+            yield Aligned(part.column("doc_id"), a, b, group_a, group_b, n_a, n_b, n_groups, overlaps)
 
 
 def _lists(values: np.ndarray, sizes: list[int] | np.ndarray) -> pa.ListArray:
@@ -173,75 +219,53 @@ def aligned_tokens(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = pair.load()
-        for batch in batches:
-            for part in slices(batch, "text", ALIGNED_BYTES):
-                sides = encode_both(both, part.column("text"))
-                a, b = (np.concatenate(side) if side else np.empty(0, np.int32) for side in sides)
-                if len(a):
-                    # Texts follow one another: each ends where both kinds end, so no group holds two texts.
-                    a_last, b_last = last_of_group(*(np.cumsum(t.vocabulary.sizes[ids]) for t, ids in zip(both, (a, b))))
-                    lasts, group_a = np.unique(a_last, return_counts=True)
-                    group_b = np.bincount(np.searchsorted(lasts, b_last), minlength=len(lasts))
-                    ends = np.cumsum([len(ids) for ids in sides[0]])
-                    groups = np.diff(np.searchsorted(lasts, ends, "left"), prepend=0)
-                else:
-                    group_a = group_b = np.empty(0, np.int64)
-                    groups = np.zeros(part.num_rows, np.int64)
-                columns = [_lists(ids, [len(x) for x in side]) for ids, side in zip((a, b), sides)]
-                columns += [_lists(sizes.astype(np.int32), groups) for sizes in (group_a, group_b)]
-                yield pa.record_batch([part.column("doc_id"), *columns], ["doc_id", "a", "b", "group_a", "group_b"])
+        for x in _align(pair.load(), batches):
+            lists = ((x.a, x.n_a), (x.b, x.n_b), (x.group_a, x.n_groups), (x.group_b, x.n_groups))
+            yield pa.record_batch([x.doc_ids, *(_lists(v.astype(np.int32), n) for v, n in lists)], ["doc_id", "a", "b", "group_a", "group_b"])
 
     schema = "doc_id long, a array<int>, b array<int>, group_a array<int>, group_b array<int>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, schema)
 
 
-def group_texts(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, numbers: np.ndarray) -> bytes:
-    """The groups of one text as `a1,a2|b1;a3|b2`. `numbers` has each id followed by a comma, then by `|`, then by `;`."""
-    n = len(numbers) // 3
-    a, b = a.astype(np.int64), b.astype(np.int64)
-    a_ends, b_ends = np.cumsum(group_a), np.cumsum(group_b)
+def _group_digests(x: Aligned, numbers: Strings) -> list[str]:
+    """Digests of each text's groups, written as `a1,a2|b1;a3|b2`.
+
+    `numbers` has every id followed by a comma, then all of them by `|`, then by `;`.
+    """
+    n, a, b = len(numbers.sizes) // 3, x.a.copy(), x.b.copy()
+    a_ends, b_ends = np.cumsum(x.group_a), np.cumsum(x.group_b)
     a[a_ends - 1] += n
     b[b_ends - 1] += 2 * n
-    out = np.empty(len(a) + len(b), np.int64)
-    out[np.arange(len(a)) + np.repeat(b_ends - group_b, group_a)] = a
-    out[np.arange(len(b)) + np.repeat(a_ends, group_b)] = b
-    return b"".join(numbers[out].tolist())[:-1]
+    written = np.empty(len(a) + len(b), np.int64)
+    written[np.arange(len(a)) + np.repeat(b_ends - x.group_b, x.group_a)] = a
+    written[np.arange(len(b)) + np.repeat(a_ends, x.group_b)] = b
+    data, sizes = numbers.joined(written), np.concatenate([[0], np.cumsum(numbers.sizes[written])])
+    ends = sizes[np.cumsum(np.concatenate([[0], x.n_a + x.n_b]))].tolist()
+    return [sha256(data[start : end - 1]).hexdigest() if end > start else "" for start, end in zip(ends, ends[1:])]
 
 
-def _linked(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
+def _linked(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
     """Per document: sizes, the digest of its groups, and its distinct pairs with how often each is linked.
 
     A pair is one number: the id of the first kind times the size of the second vocabulary, plus the id of the second.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = (t.vocabulary for t in pair.load())
-        numbers = np.array([b"%d%c" % (i, mark) for mark in b",|;" for i in range(max(len(first.sizes), len(second.sizes)))], object)
-        for batch in batches:
-            digests, n_links, pairs, counts = [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for row in range(batch.num_rows):
-                a, b, group_a, group_b = (batch.column(c)[row].values.to_numpy() for c in ("a", "b", "group_a", "group_b"))
-                x, y = overlaps(np.cumsum(first.sizes[a]), np.cumsum(second.sizes[b]))
-                found, count = np.unique(a[x].astype(np.int64) * len(second.sizes) + b[y], return_counts=True)
-                digests.append(sha256(group_texts(a, b, group_a, group_b, numbers)).hexdigest() if len(a) else "")
-                n_links.append(len(x))
-                pairs.append(found)
-                counts.append(count)
-            columns = {
-                "doc_id": batch.column("doc_id"),
-                "n_a": pc.list_value_length(batch.column("a")).cast(pa.int64()),
-                "n_b": pc.list_value_length(batch.column("b")).cast(pa.int64()),
-                "n_groups": pc.list_value_length(batch.column("group_a")).cast(pa.int64()),
-                "n_links": pa.array(n_links, pa.int64()),
-                "groups_sha256": pa.array(digests, pa.string()),
-                "pairs": _lists(np.concatenate(pairs), [len(p) for p in pairs[1:]]),
-                "counts": _lists(np.concatenate(counts), [len(p) for p in pairs[1:]]),
-            }
-            yield pa.record_batch(columns)
+        first, second = (t.tokens.sizes for t in pair.load())
+        numbers = Strings(b"%d%c" % (i, mark) for mark in b",|;" for i in range(max(len(first), len(second))))
+        for x in _align(pair.load(), batches):
+            at = x.overlaps.links()
+            linked = x.a[x.overlaps.a_at[at]] * len(second) + x.b[x.overlaps.b_at[at]]
+            sizes = np.concatenate([[0], np.cumsum(first[x.a])])[np.cumsum(np.concatenate([[0], x.n_a]))]
+            ends = np.searchsorted(at, sizes)
+            found = [np.unique(linked[start:end], return_counts=True) for start, end in zip(ends, ends[1:])]
+            pairs, counts = (np.concatenate([np.empty(0, np.int64), *side]) for side in zip(*found))
+            n = [len(own) for own, _ in found]
+            columns = {"doc_id": x.doc_ids, "n_a": x.n_a, "n_b": x.n_b, "n_groups": x.n_groups, "n_links": np.diff(ends)}
+            yield pa.record_batch(columns | {"groups_sha256": _group_digests(x, numbers), "pairs": _lists(pairs, n), "counts": _lists(counts, n)})
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, counts array<long>"
-    return aligned.mapInArrow(link, schema)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(link, schema)
 
 
 def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -329,6 +353,6 @@ def alignment_digests(documents: DataFrame, byte_level_file: str, piece_file: st
     zeros and an empty digest. Document ids are unique.
     """
     pair, scratch = TokenizerPair(documents.sparkSession, byte_level_file, piece_file), Scratch(documents.sparkSession, "align")
-    linked = scratch.store(_linked(aligned_tokens(documents, pair), pair), "linked")
-    counts = scratch.store(pair_counts(linked, len(pair.load()[1].vocabulary.sizes)), "counts")
+    linked = scratch.store(_linked(documents, pair), "linked")
+    counts = scratch.store(pair_counts(linked, len(pair.load()[1].tokens.sizes)), "counts")
     return link_sums(linked, counts, frequent).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

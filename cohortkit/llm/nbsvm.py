@@ -73,7 +73,8 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             inside &= chosen
         cells = mix(codes[inside] ^ np.uint64(kind << 60)) >> np.uint64(64 - CELL_BITS)
         keys.append(first[inside] << CELL_BITS | cells.astype(np.int64))
-    found = np.unique(np.concatenate(keys))
+    found = np.sort(np.concatenate(keys))
+    found = found[np.diff(found, prepend=-1) != 0]
     return found & (CELLS - 1), np.searchsorted(found, np.arange(len(texts) + 1) << CELL_BITS)
 
 

@@ -85,10 +85,26 @@ def test_long_texts_are_aligned_whole(spark, texts, ranges, monkeypatch):
 
 
 def test_pointers_reach_the_last_token_over_long_chains():
-    a, b = np.arange(2, 40_002, 2), np.append(np.arange(1, 40_000, 2), 40_000)  # no common end before the last
-    a_last, b_last = align.last_of_group(a, b)
+    a, b = np.full(20_000, 2), np.array([1, *[2] * 19_999, 1])  # no common end before the last
+    a_last, b_last = align.Overlaps.of(a, b).last_of_group()
     assert (a_last == len(a) - 1).all() and (b_last == len(a) - 1).all()
 
 
+def test_aligned_tokens_hold_the_ids_of_both(spark, texts, ranges):
+    pair = align.TokenizerPair(spark, *FILES)
+    documents = spark.createDataFrame([(i, texts[i]) for i in (3, 7, 14)], "doc_id long, text string")
+    for r in align.aligned_tokens(documents, pair).collect():
+        assert (r.a, r.b) == tuple([i for i, _, _ in side] for side in ranges(texts[r.doc_id] or ""))
+        assert (sum(r.group_a), sum(r.group_b)) == (len(r.a), len(r.b)) and len(r.group_a) == len(r.group_b)
+
+
+def test_both_libraries_split_all_characters_alike(spark):
+    """The encoder used here sorts every character into the same class as the tokenizer that the file is made for."""
+    encoder, known = align.TokenizerPair(spark, *FILES).load()[0], Tokenizer.from_file(FILES[0])
+    texts = [f" a{c}b 1{c}2 .{c}; {c} x{c}{c}y" for c in map(chr, range(0x30000)) if not "\ud800" <= c <= "\udfff"]
+    found = known.encode_batch(texts, add_special_tokens=False)
+    assert all(ids.tolist() == other.ids for ids, other in zip(encoder.encode(texts), found))
+
+
 def test_no_documents_give_no_rows(spark):
     assert align.alignment_digests(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
