@@ -41,3 +41,16 @@ def ratio_half_up(numerator, denominator) -> Column:
 def round2(col) -> Column:
     """Round a double half-up to two places (Spark rounds the decimal form half-up)."""
     return F.round(as_col(col), 2)
+
+
+def whole_number(col, data_type: str = "int") -> Column:
+    """The whole number that a text states ("4" and "4.0" are 4), null for anything else or a number too large."""
+    text = F.btrim(as_col(col))
+    return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?\z"), F.substring_index(text, ".", 1).try_cast(data_type))
+
+
+def decimal_number(col) -> Column:
+    """The number that a text states in plain decimal digits, null for anything else or a number too large."""
+    text = F.btrim(as_col(col))
+    number = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)

@@ -32,6 +32,12 @@ def parse_date(col, formats: Sequence[str] = (ISO_DATE,)) -> Column:
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 
+def parse_timestamp(col) -> Column:
+    """The time that a text spells as yyyy-MM-dd HH:mm:ss, null if it has another shape or does not exist."""
+    c = as_col(col)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), c.try_cast("timestamp_ntz"))
+
+
 def week_end(week, programme_start: str = "2024-02-05") -> Column:
     """Timestamp at which programme week ``week`` ends (week 1 ends seven days after the start)."""
     start = F.to_timestamp_ntz(F.lit(programme_start + " 00:00:00"))

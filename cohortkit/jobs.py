@@ -7,7 +7,11 @@ caller decides whether to show, count or write it.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.plans import (
     audit,
@@ -17,14 +21,19 @@ from cohortkit.plans import (
     employers,
     export,
     fellows,
+    file_runs,
+    history,
+    landing,
+    matching,
     programme,
+    release,
     risk,
     runs,
     scorecard,
 )
 from cohortkit.runtime import work_dir
 from cohortkit.sources import landed
-from cohortkit.sources.tables import ALL_TABLES, ENGAGEMENT, ROSTER, WEEKLY_LOG, Tables
+from cohortkit.sources.tables import ALL_TABLES, ENGAGEMENT, INGEST_LEDGER, ROSTER, WEEKLY_LOG, Tables, table_path
 
 
 def lowest_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,7 +306,12 @@ def detect_file_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed.parse_landed_csv(Tables(spark, tables_dir).landed_files)
+    """The records of all landed files; files with records that do not parse are listed beside the stored result."""
+    root = work_dir(spark, "parsed-files")
+    landed.parse_landed_records(Tables(spark, tables_dir).landed_files).write.parquet(f"{root}/records")
+    records = spark.read.parquet(f"{root}/records")
+    landed.parse_errors(records).write.parquet(f"{root}/errors")
+    return records.drop("values", "open_quote")
 
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,10 +336,14 @@ def export_clean_roster_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def persist_clean_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the roster, store the run under its content-derived run id, and return the stored logs."""
-    root = work_dir(spark, "clean-runs")
-    runs.clean_and_persist_roster(Tables(spark, tables_dir).roster, root)
-    return runs.stored_runs(spark, root)
+    """Clean the roster and every landed file, store each run under an id derived from its input, and list the runs."""
+    t, root = Tables(spark, tables_dir), work_dir(spark, "clean-runs")
+    runs.clean_and_persist_roster(t.roster, root)
+    store = file_runs.FileRuns(spark, f"{root}/files")
+    store.write(landed.file_statuses(t.landed_files, t.ledger))
+    columns = ["run_id", "input", "rows_in", "rows_out", "status"]
+    files = store.logs().withColumn("input", F.col("file_name")).select(columns)
+    return runs.stored_runs(spark, root).withColumn("input", F.lit(ROSTER)).select(columns).unionByName(files)
 
 
 def dropout_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,3 +364,96 @@ def track_completion_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def survey_contact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fellows.survey_contact_changes(Tables(spark, tables_dir).survey)
+
+
+def load_landed_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge new roster files into the roster, store it as a table for the analyses, and return it with its origins."""
+    folder = work_dir(spark, "loaded-roster")
+    landing.publish(spark, Tables(spark, tables_dir), (ROSTER,), folder)
+    return landing.loaded_roster(spark, folder)
+
+
+def load_landed_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge new survey, weekly log and engagement files into their tables, store these, and return where each row came from."""
+    folder = work_dir(spark, "loaded-activity")
+    landing.publish(spark, Tables(spark, tables_dir), landing.ACTIVITY, folder)
+    return landing.loaded_activity(spark, folder)
+
+
+def clean_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the four tables, store each one's rows and log, and return the counts of the logs."""
+    root = work_dir(spark, "table-runs")
+    runs.clean_all_tables(spark, lambda name: spark.read.parquet(table_path(tables_dir, name)), root)
+    return runs.table_logs(spark, root).select(
+        "table_name",
+        "rows_in",
+        "rows_out",
+        "rows_dropped",
+        "rejected_rows",
+        "exact_duplicate_rows",
+        "duplicate_fellow_id",
+        "missing_alc_code",
+        "unparseable_date",
+        "unrecognisable_phone",
+        "status",
+    )
+
+
+def landed_file_run_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean every landed file on its own, store rows, quarantine and logs, and return what the logs say."""
+    t, store = Tables(spark, tables_dir), file_runs.FileRuns(spark, work_dir(spark, "file-runs"))
+    store.write(landed.file_statuses(t.landed_files, t.ledger))
+    return store.logs().select("file_id", "kind", "status", "error", "rows_in", *file_runs.REASONS, "rows_out")
+
+
+def rerun_processed_files(spark: SparkSession, tables_dir: str, deleted: str = "file_name like 'fellows\\_cohort\\_%'") -> DataFrame:
+    """Run files again whose ledger entries meet the SQL condition ``deleted``; by default all roster files.
+
+    Stores their rows and logs, and then the ledger without those entries and with the new ones.
+    """
+    t, root = Tables(spark, tables_dir), work_dir(spark, "rerun")
+    remaining, found = file_runs.files_to_rerun(t.landed_files, t.ledger, F.expr(deleted))
+    found = found.persist()
+    processed = found.where(F.col("status") == landed.PROCESSED)
+    file_runs.FileRuns(spark, root).write(processed.drop("deleted_entries"))
+    landing.extended_ledger(remaining, processed).write.parquet(table_path(root, INGEST_LEDGER))
+    return found.select("file_id", "content_md5", "deleted_entries", "status", "rows_in")
+
+
+def weekly_absence_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who became absent, came back or stays absent once the newly landed files are in the tables."""
+    before = Tables(spark, tables_dir)
+    after = landing.publish(spark, before, landing.ALL_KINDS, work_dir(spark, "absence-changes"))
+    return programme.absence_changes(
+        programme.absent_members(before.roster, before.survey), programme.absent_members(after.roster, after.survey), after.roster
+    )
+
+
+def fellow_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.fellow_record_history(Tables(spark, tables_dir).landed_files)
+
+
+def compare_roster_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changes when a fellow's earliest enrolment is kept instead of the first loaded row."""
+    roster = Tables(spark, tables_dir).roster
+    return history.compare_versions(cleaning.clean_roster(roster), cleaning.clean_roster_earliest(roster))
+
+
+def match_survey_to_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return matching.match_survey_to_roster(t.roster, t.survey)
+
+
+def anonymised_fellow_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes for research. Pseudonyms are made with the secret in RELEASE_SECRET, or with a new one that nobody learns."""
+    secret = os.environ.get("RELEASE_SECRET") or secrets.token_hex()
+    return release.anonymised_release(Tables(spark, tables_dir).roster, secret.encode())
+
+
+def attendance_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centres.attendance_forecast(Tables(spark, tables_dir).weekly_log)
+
+
+def survey_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fellows.survey_retention(t.roster, t.survey)

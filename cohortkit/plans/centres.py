@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import rate_pct, ratio_half_up, strip_unicode
@@ -275,3 +275,36 @@ def centre_weekly_capacity(log: DataFrame, roster: DataFrame) -> DataFrame:
         F.coalesce("enrolled", F.lit(0)).alias("enrolled"),
         rate_pct(present, sessions.cast("long") * F.col("enrolled")).alias("attendance_pct"),
     )
+
+
+#: How much an earlier week counts for a forecast, compared with the week after it.
+FORECAST_DECAY = 0.9
+
+
+def attendance_forecast(log: DataFrame, decay: float = FORECAST_DECAY) -> DataFrame:
+    """Per centre, a forecast of the coming week's attendance, and one of the latest week from the weeks before it.
+
+    A forecast is the mean of the logarithms of a centre's attendance, in which older weeks count less. It errs
+    less than the last report alone, because single weeks vary a lot around a centre's level. ``backtest`` and
+    ``actual`` show by how much. Centres without a report before the latest week have no row.
+    """
+    valid = F.col("alc_code").isNotNull() & F.col("week_number").between(1, 12) & (F.col("fellows_present") >= 0)
+    weeks = log.where(valid).groupBy("alc_code", "week_number").agg(F.max_by("fellows_present", "ingest_seq").alias("present"))
+    latest = log.where(valid).agg(F.max("week_number")).scalar()
+    weeks = weeks.withColumn("_latest", latest)
+    weight = F.pow(F.lit(decay), F.col("_latest") - F.col("week_number"))
+
+    def forecast(include: Column) -> Column:
+        share = F.when(include, weight)
+        return F.greatest(F.expm1(F.sum(F.log1p("present") * share) / F.sum(share)), F.lit(0.0))
+
+    before = F.col("week_number") < F.col("_latest")
+    return (
+        weeks.groupBy("alc_code")
+        .agg(
+            F.max(F.when(~before, F.col("present"))).alias("actual"),
+            forecast(before).alias("backtest"),
+            forecast(F.lit(True)).alias("forecast"),
+        )
+        .where(F.col("backtest").isNotNull())
+    )

@@ -125,11 +125,16 @@ def clean_roster_rows(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN) ->
     return normalise_roster_columns(_valid_rows(roster, id_pattern))
 
 
-def clean_roster_earliest(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN) -> DataFrame:
-    """The cleaned roster, keeping each fellow's earliest enrolment (null first), then first loaded."""
-    valid = _valid_rows(roster, id_pattern).withColumn("_d", parse_date("enrollment_date"))
-    earliest = earliest_per_key(valid, "fellow_id", F.col("_d"), keep=list(ROSTER_OUTPUT))
-    return normalise_roster_columns(earliest)
+def clean_roster_earliest(
+    roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The cleaned roster, keeping each fellow's earliest enrolment (null first), then first loaded.
+
+    ``carried`` names more columns of the kept rows to return first.
+    """
+    valid = _valid_rows(roster, id_pattern, carried).withColumn("_d", parse_date("enrollment_date"))
+    earliest = earliest_per_key(valid, "fellow_id", F.col("_d"), keep=[*carried, *ROSTER_OUTPUT])
+    return normalise_roster_columns(earliest, within=carried)
 
 
 def roster_quarantine(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, keep: str = "first") -> DataFrame:
@@ -236,11 +241,23 @@ def roster_run_log(roster: DataFrame, id_pattern: str = FELLOW_ID_PATTERN, sampl
     )
 
 
-def clean_weekly_log(log: DataFrame, first_week: int = 1, last_week: int = 12) -> DataFrame:
-    """Weekly log without out-of-range weeks or exact repeats, with state normalised."""
+def _compared(df: DataFrame, carried: Sequence[str]) -> list[str]:
+    return [c for c in df.columns if c != "ingest_seq" and c not in carried]
+
+
+def normalise_rows(rows: DataFrame) -> DataFrame:
+    """Any table's rows with states, dates and phone numbers rewritten as its cleaner does."""
+    rewrite = {"state": normalise_state, "enrollment_date": parse_date, "engagement_date": parse_date, "phone_number": standardise_phone}
+    return rows.withColumns({c: f(c) for c, f in rewrite.items() if c in rows.columns})
+
+
+def clean_weekly_log(log: DataFrame, first_week: int = 1, last_week: int = 12, carried: Sequence[str] = ()) -> DataFrame:
+    """Weekly log without out-of-range weeks or exact repeats, with state normalised.
+
+    ``carried`` names columns that take no part in the comparison.
+    """
     in_range = log.where(F.col("week_number").between(first_week, last_week))
-    kept = drop_exact_duplicates(in_range)
-    return kept.withColumn("state", normalise_state("state")).select(*log.columns)
+    return normalise_rows(drop_exact_duplicates(in_range, compare=_compared(log, carried)))
 
 
 def weekly_log_run_log(log: DataFrame, first_week: int = 1, last_week: int = 12) -> DataFrame:
@@ -268,7 +285,7 @@ def weekly_log_run_log(log: DataFrame, first_week: int = 1, last_week: int = 12)
 def clean_survey(survey: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Survey responses without exact resubmissions, with phone numbers standardised."""
     kept = drop_exact_duplicates(survey, compare=[*within, *SURVEY_COMPARED])
-    return kept.withColumn("phone_number", standardise_phone("phone_number")).select(*survey.columns)
+    return normalise_rows(kept)
 
 
 def survey_run_log(survey: DataFrame) -> DataFrame:
@@ -287,12 +304,12 @@ def survey_run_log(survey: DataFrame) -> DataFrame:
     )
 
 
-def clean_engagement(engagement: DataFrame) -> DataFrame:
-    """Engagements without exact repeats, with state normalised and dates parsed."""
-    kept = drop_exact_duplicates(engagement)
-    return kept.withColumn("state", normalise_state("state")).withColumn(
-        "engagement_date", parse_date("engagement_date")
-    ).select(*engagement.columns)
+def clean_engagement(engagement: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Engagements without exact repeats, with state normalised and dates parsed.
+
+    ``carried`` names columns that take no part in the comparison.
+    """
+    return normalise_rows(drop_exact_duplicates(engagement, compare=_compared(engagement, carried)))
 
 
 def engagement_run_log(engagement: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from cohortkit.functions import (
     round2,
     standardise_phone,
     week_end,
+    valid_fellow_id,
 )
 from cohortkit.plans.centres import centre_zones, latest_week, valid_log
 from cohortkit.plans.programme import first_response_per_week
@@ -405,3 +406,31 @@ def survey_contact_changes(survey: DataFrame) -> DataFrame:
     return per.where((F.col("phones") > 1) | (F.col("emails") > 1)).select(
         "fellow_id", "responses", "phones", "emails"
     )
+
+
+def survey_retention(roster: DataFrame, survey: DataFrame, last_week: int = 12) -> DataFrame:
+    """Of the fellows who first answered in a week, how many answered in each later week and how many then or later.
+
+    A fellow's weeks are the bits of one number, so each fellow is a single row before ids are compared with the
+    roster, and the triangle is counted over at most two to the power of ``last_week`` different numbers. Weeks
+    in which nobody answered have a row too.
+    """
+    in_range = F.col("week").between(1, last_week)
+    bits = survey.where(in_range & valid_fellow_id("fellow_id")).groupBy("fellow_id").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("week") - 1)).alias("weeks")
+    )
+    patterns = bits.join(roster.select("fellow_id").distinct(), "fellow_id", "left_semi").groupBy("weeks").agg(F.count(F.lit(1)).alias("n"))
+    latest = survey.where(in_range).agg(F.max("week")).scalar()
+    from_week = F.call_function("shiftright", F.col("weeks"), F.col("week") - 1)  # bit 0 is the week itself
+    first_week = F.log2(F.col("weeks").bitwiseAND(-F.col("weeks"))).cast("int") + 1
+    triangle = (
+        patterns.withColumn("first_week", first_week)
+        .withColumn("week", F.explode(F.sequence("first_week", latest)))
+        .groupBy("first_week", "week")
+        .agg(
+            F.sum("n").alias("fellows"),
+            F.sum(F.when(from_week.bitwiseAND(F.lit(1)) == 1, F.col("n")).otherwise(0)).alias("answered"),
+            F.sum(F.when(from_week > 0, F.col("n")).otherwise(0)).alias("still_active"),
+        )
+    )
+    return triangle.withColumn("retention_pct", rate_pct("still_active", "fellows"))

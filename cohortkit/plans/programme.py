@@ -102,6 +102,18 @@ def absent_members(
     )
 
 
+def absence_changes(before: DataFrame, after: DataFrame, roster: DataFrame) -> DataFrame:
+    """Who became absent, came back or stays absent between two results of ``absent_members``.
+
+    Only fellows of ``roster``, which has one row for each, count. ``weeks_before`` and ``weeks_after`` are null
+    on the side on which a fellow is not absent.
+    """
+    sides = [df.select("fellow_id", F.col("weeks_absent").alias(name)) for df, name in ((before, "weeks_before"), (after, "weeks_after"))]
+    absent = sides[0].join(sides[1], "fellow_id", "full")
+    change = F.when(F.col("weeks_before").isNull(), "new").when(F.col("weeks_after").isNull(), "returned").otherwise("still")
+    return absent.join(roster, "fellow_id").select("fellow_id", "alc_code", "track", "weeks_before", "weeks_after", change.alias("change"))
+
+
 def certification_ranking(roster: DataFrame, min_fellows: int = 2) -> DataFrame:
     """Certification rate per (state, track), ranked within the state and overall.
 

@@ -13,7 +13,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.common import decimal_number, whole_number
+from cohortkit.functions.dates import parse_timestamp
 from cohortkit.operators.dedup import first_per_group
+from cohortkit.sources.schemas import TABLE_SCHEMAS
+
+#: What becomes of a landed file.
+PROCESSED = "processed"
+SKIPPED = "skipped_duplicate"
+REJECTED = "rejected"
 
 # Required header columns of each table, in the order files are matched against them.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -178,6 +186,62 @@ def skip_processed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return first.select("file_id", "content_md5", "arrived_at")
 
 
+def record_count(lines: Column) -> Column:
+    """The number of records in a file's lines after the header, counted as ``csv_records`` splits them."""
+
+    def step(state: Column, line: Column) -> Column:
+        quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+        begins = ~state["open"] & (line != "")
+        return F.struct((state["open"] != (quotes % 2 == 1)).alias("open"), (state["n"] + begins.cast("int")).alias("n"))
+
+    return F.aggregate(lines, F.struct(F.lit(False).alias("open"), F.lit(0).alias("n")), step, lambda state: state["n"])
+
+
+def file_statuses(files: DataFrame, known_hashes: DataFrame) -> DataFrame:
+    """``files`` with their ``content_md5``, ``kind``, ``status``, ``error`` and ``rows_in``.
+
+    A file is ``skipped_duplicate`` if ``known_hashes`` has its content or an
+    earlier file with the same content is processed, ``rejected`` if its name
+    does not end in .csv, its columns fit no table or no record follows its
+    header, which ``error`` tells, and else ``processed``.
+    """
+    headed = with_header(files).withColumn("kind", kind_of(F.col("header_fields")))
+    lines = F.split("content", "\n", -1)
+    after_header = F.slice(lines, F.coalesce(F.col("header_line"), F.lit(0)) + 1, F.size(lines))
+    facts = headed.select(
+        *files.columns,
+        "kind",
+        F.md5("content").alias("content_md5"),
+        F.when(F.col("header_line").isNotNull(), record_count(after_header)).otherwise(F.lit(0)).alias("_records"),
+    ).withColumn(
+        "error",
+        F.when(~F.lower("file_name").endswith(".csv"), F.lit("unsupported_extension"))
+        .when(F.col("kind").isNull(), F.lit("unrecognised_columns"))
+        .when(F.col("_records") == 0, F.lit("no_records")),
+    )
+    known = known_hashes.select("content_md5").distinct().withColumn("_known", F.lit(True))
+    order = F.struct("arrived_at", "file_id")
+    first_valid = facts.where(F.col("error").isNull()).groupBy("content_md5").agg(F.min(order).alias("_first"))
+    decided = facts.join(known, "content_md5", "left").join(first_valid, "content_md5", "left")
+    seen = F.coalesce("_known", F.lit(False)) | F.coalesce(order > F.col("_first"), F.lit(False))
+    status = F.when(seen, SKIPPED).when(F.col("error").isNotNull(), REJECTED).otherwise(PROCESSED)
+    return decided.withColumn("status", status).select(
+        *files.columns,
+        "content_md5",
+        "kind",
+        "status",
+        F.when(F.col("status") == REJECTED, F.col("error")).alias("error"),
+        F.when(F.col("status") == PROCESSED, F.col("_records")).cast("int").alias("rows_in"),
+    )
+
+
+def typed_fields(kind: str) -> list[Column]:
+    """The columns of the table ``kind`` that a file can state, read from a record's ``fields``; absent ones are null."""
+    read = {"int": whole_number, "double": decimal_number, "timestamp_ntz": parse_timestamp, "string": lambda field: field}
+    columns = (column.split() for column in TABLE_SCHEMAS[kind].split(", "))
+    return [read[t](F.col("fields")[name]).alias(name) for name, t in columns if name not in ("ingest_seq", "received_at")]
+
+
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -228,7 +292,7 @@ def parse_landed_records(files: DataFrame) -> DataFrame:
 
     ``well_formed`` is false when a record's field count differs from the
     header's; ``fields`` maps header name i to field i up to the smaller count
-    (a repeated header name keeps its first field).
+    (a repeated header name keeps its first field).  ``values`` has all fields.
     """
     headed = with_header(files).withColumn("kind", kind_of(F.col("header_fields")))
     csv = headed.where(F.col("kind").isNotNull() & F.lower("file_name").endswith(".csv"))
@@ -248,13 +312,14 @@ def parse_landed_records(files: DataFrame) -> DataFrame:
         F.size("_fields").cast("int").alias("field_count"),
         (F.size("_fields") == F.size("header_fields")).alias("well_formed"),
         F.map_from_entries(first_keys).alias("fields"),
+        F.col("_fields").alias("values"),
         "open_quote",
     )
 
 
 def parse_landed_csv(files: DataFrame) -> DataFrame:
-    """``parse_landed_records`` without the quote diagnostics."""
-    return parse_landed_records(files).drop("open_quote")
+    """``parse_landed_records`` without the plain values and the quote diagnostics."""
+    return parse_landed_records(files).drop("values", "open_quote")
 
 
 def parse_errors(parsed: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ its filters are pushed into the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.sources.schemas import TABLE_SCHEMAS
@@ -48,6 +50,12 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.tables_dir, name)
         return self._frames[name]
 
+    def replaced(self, frames: Mapping[str, DataFrame]) -> Tables:
+        """These tables, but with the given ones in place of the folder's."""
+        other = Tables(self.spark, self.tables_dir)
+        other._frames = self._frames | dict(frames)
+        return other
+
     @property
     def roster(self) -> DataFrame:
         return self.get(ROSTER)

@@ -8,10 +8,9 @@ Each micro-batch of landed files is handled in four steps:
    earlier file with the same content is processed in this batch;
    ``rejected`` when its kind is unknown, its name is not ``.csv`` or no
    record follows the header; otherwise ``processed``;
-3. parse the processed files, report records that do not parse cleanly
-   (and leave them out of the clean rows), clean each file with its table's cleaner (every file on its own, keyed
-   by its run id, the content hash) and store the clean rows and a run log
-   per file, replacing only that run id;
+3. parse the processed files, report records that do not parse cleanly, and
+   clean each file as a run of its own: kept rows, quarantine and a log, as
+   ``plans.file_runs`` says;
 4. append the processed hashes to the ledger, after the outputs are written.
 
 A replayed batch repeats the same decisions, because it reads only ledger
@@ -20,131 +19,13 @@ entries of earlier batches, and rewrites the same outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.plans import cleaning
-from cohortkit.sources.landed import kind_of, parse_errors, parse_landed_records, with_header
-from cohortkit.sources.tables import ENGAGEMENT, ROSTER, SURVEY, WEEKLY_LOG
+from cohortkit.plans.file_runs import FileRuns
+from cohortkit.sources.landed import PROCESSED, file_statuses
 from cohortkit.streaming.store import BatchLog
 
-PROCESSED = "processed"
-SKIPPED = "skipped_duplicate"
-REJECTED = "rejected"
-
-_TYPED_COLUMNS = {
-    ROSTER: {
-        "fellow_id": "string",
-        "first_name": "string",
-        "last_name": "string",
-        "state": "string",
-        "alc_code": "string",
-        "cohort_number": "int",
-        "track": "string",
-        "enrollment_date": "string",
-        "completion_status": "string",
-        "certification_status": "string",
-        "phone_number": "string",
-    },
-    SURVEY: {
-        "fellow_id": "string",
-        "week": "int",
-        "response_timestamp": "timestamp_ntz",
-        "survey_score": "double",
-        "phone_number": "string",
-        "email": "string",
-    },
-    WEEKLY_LOG: {
-        "alc_code": "string",
-        "week_number": "int",
-        "state": "string",
-        "geopolitical_zone": "string",
-        "fellows_present": "int",
-        "sessions_held": "int",
-        "facilitator_name": "string",
-        "data_quality_flag": "string",
-    },
-    ENGAGEMENT: {
-        "employer_name": "string",
-        "sector": "string",
-        "state": "string",
-        "geopolitical_zone": "string",
-        "engagement_type": "string",
-        "engagement_date": "string",
-        "alc_code": "string",
-        "fellows_referred": "int",
-    },
-}
-
-
-def _typed(field: Column, data_type: str) -> Column:
-    return field if data_type == "string" else field.try_cast(data_type)
-
-
-def file_statuses(files: DataFrame, known_hashes: DataFrame) -> DataFrame:
-    """One row per file: file_id, file_name, content_md5, kind, status, rows_in, plus parse inputs.
-
-    ``files`` must hold file_id, file_name, arrived_at and content.
-    """
-    headed = with_header(files).withColumn("kind", kind_of(F.col("header_fields")))
-    lines = F.split("content", "\n", -1)
-    after_header = F.slice(lines, F.coalesce(F.col("header_line"), F.lit(0)) + 1, F.size(lines))
-    records = F.size(F.filter(after_header, lambda x: x != ""))
-    facts = headed.select(
-        "file_id",
-        "file_name",
-        "arrived_at",
-        "content",
-        "header_line",
-        "kind",
-        F.md5("content").alias("content_md5"),
-        F.when(F.col("header_line").isNotNull(), records).otherwise(F.lit(0)).alias("_records"),
-    ).withColumn(
-        "_valid",
-        F.col("kind").isNotNull() & F.lower("file_name").endswith(".csv") & (F.col("_records") > 0),
-    )
-    known = known_hashes.select("content_md5").distinct().withColumn("_known", F.lit(True))
-    first_valid = (
-        facts.where("_valid")
-        .groupBy("content_md5")
-        .agg(F.min(F.struct("arrived_at", "file_id")).alias("_first"))
-    )
-    decided = facts.join(known, "content_md5", "left").join(first_valid, "content_md5", "left")
-    order = F.struct("arrived_at", "file_id")
-    status = (
-        F.when(F.coalesce("_known", F.lit(False)), F.lit(SKIPPED))
-        .when(F.col("_first").isNotNull() & (order > F.col("_first")), F.lit(SKIPPED))
-        .when(~F.col("_valid"), F.lit(REJECTED))
-        .otherwise(F.lit(PROCESSED))
-    )
-    return decided.withColumn("status", status).withColumn(
-        "rows_in", F.when(F.col("status") == PROCESSED, F.col("_records")).cast("int")
-    )
-
-
-def typed_table(records: DataFrame, kind: str) -> DataFrame:
-    """Parsed records of one kind as that table's typed columns, keyed by ``run_id``.
-
-    Each file is cleaned on its own, so a record's load position within its
-    run is its line number in the file.
-    """
-    cols = [_typed(F.col("fields")[name], t).alias(name) for name, t in _TYPED_COLUMNS[kind].items()]
-    seq = F.col("line_no").cast("long").alias("ingest_seq")
-    extra = [F.col("arrived_at").cast("timestamp_ntz").alias("received_at")] if kind == SURVEY else []
-    return records.where(F.col("kind") == kind).select("run_id", seq, *cols, *extra)
-
-
-def clean_by_kind(records: DataFrame, kinds=(ROSTER, SURVEY, WEEKLY_LOG, ENGAGEMENT)) -> dict[str, DataFrame]:
-    """Each table's cleaner applied to its files' records, every file (run id) on its own."""
-    within = ["run_id"]
-    cleaners = {
-        ROSTER: lambda: cleaning.clean_roster(typed_table(records, ROSTER), within=within),
-        SURVEY: lambda: cleaning.clean_survey(typed_table(records, SURVEY), within=within),
-        WEEKLY_LOG: lambda: cleaning.clean_weekly_log(typed_table(records, WEEKLY_LOG)),
-        ENGAGEMENT: lambda: cleaning.clean_engagement(typed_table(records, ENGAGEMENT)),
-    }
-    return {kind: cleaners[kind]() for kind in kinds}
-
 
 class LandedFileIngest:
     """The state and outputs of the landed-file ingest, under one root folder."""
@@ -155,12 +36,7 @@ class LandedFileIngest:
         self.initial_ledger = initial_ledger
         self.ledger = BatchLog(spark, f"{self.root}/ledger")
         self.files = BatchLog(spark, f"{self.root}/files")
-        self.logs = BatchLog(spark, f"{self.root}/run_logs")
-        self.errors = BatchLog(spark, f"{self.root}/parse_errors")
-        self.clean = {
-            kind: BatchLog(spark, f"{self.root}/clean/{kind}", partition_by=("run_id",))
-            for kind in _TYPED_COLUMNS
-        }
+        self.runs = FileRuns(spark, self.root)
 
     def known_hashes(self, before: int) -> DataFrame:
         known = self.initial_ledger.select("content_md5")
@@ -170,41 +46,8 @@ class LandedFileIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         decided = file_statuses(batch, self.known_hashes(batch_id)).persist()
         processed = decided.where(F.col("status") == PROCESSED)
-        records = (
-            parse_landed_records(processed.select("file_id", "file_name", "arrived_at", "content"))
-            .join(processed.select("file_id", F.col("content_md5").alias("run_id"), "arrived_at"), "file_id")
-            .persist()
-        )
-        # Records with the wrong number of fields or an unclosed quote are reported per file.
-        self.errors.write(parse_errors(records), batch_id)
-        # At most one entry per table: only the cleaners for tables present in this batch run.
-        kinds = sorted(r.kind for r in processed.select("kind").distinct().collect())
-        parsed_ok = records.where(F.col("well_formed") & ~F.col("open_quote"))
-        cleaned = {kind: clean.persist() for kind, clean in clean_by_kind(parsed_ok, kinds).items()}
-        rows_out = None
-        for kind, clean in cleaned.items():
-            self.clean[kind].write(clean, batch_id)
-            counted = clean.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_out"))
-            rows_out = counted if rows_out is None else rows_out.unionByName(counted)
-        if rows_out is None:
-            rows_out = self.spark.createDataFrame([], "run_id string, rows_out bigint")
-        run_logs = (
-            processed.select(F.col("content_md5").alias("run_id"), "file_id", "file_name", "kind", "rows_in")
-            .join(rows_out, "run_id", "left")
-            .select(
-                "run_id",
-                "file_id",
-                "file_name",
-                "kind",
-                "rows_in",
-                F.coalesce("rows_out", F.lit(0)).alias("rows_out"),
-                F.lit("SUCCESS").alias("status"),
-            )
-        )
-        self.logs.write(run_logs, batch_id)
-        self.files.write(
-            decided.select("file_id", "file_name", "content_md5", "kind", "status", "rows_in"), batch_id
-        )
+        self.runs.write(decided)
+        self.files.write(decided.select("file_id", "file_name", "content_md5", "kind", "status", "rows_in"), batch_id)
         self.ledger.write(
             processed.select(
                 "content_md5",
@@ -214,8 +57,7 @@ class LandedFileIngest:
             ),
             batch_id,
         )
-        for frame in [*cleaned.values(), records, decided]:
-            frame.unpersist()
+        decided.unpersist()
 
     def results(self) -> DataFrame | None:
         files = self.files.read()

@@ -1,4 +1,4 @@
-"""The scheduled weekly run: ingest new files, clean the four tables, refresh the analyses.
+"""The scheduled weekly run: ingest new files, merge them into the four tables, refresh the analyses.
 
 Each run writes its outputs into a new folder ``out_root/runs/<run>``, so
 earlier weeks stay readable and nothing is deleted.  The ingest state under
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.plans import centres, cleaning, programme
+from cohortkit.plans import centres, cleaning, landing, programme
 from cohortkit.plans.runs import new_attempt
-from cohortkit.sources.tables import ENGAGEMENT, ROSTER, SURVEY, WEEKLY_LOG, Tables
+from cohortkit.sources.schemas import TABLE_SCHEMAS
+from cohortkit.sources.tables import ENGAGEMENT, LANDED_FILES, ROSTER, SURVEY, WEEKLY_LOG, Tables, table_path
 from cohortkit.streaming.jobs import ingest_landed_files
 
 
@@ -31,15 +32,11 @@ def weekly_refresh(spark: SparkSession, tables: Tables, landing_dir: str, out_ro
     _store(files, f"{out_root}/ingest_status")
     outputs.append(("ingest", "landed_files", f"{out_root}/ingest_status"))
 
-    cleaners = {
-        ROSTER: cleaning.clean_roster(tables.roster),
-        SURVEY: cleaning.clean_survey(tables.survey),
-        WEEKLY_LOG: cleaning.clean_weekly_log(tables.weekly_log),
-        ENGAGEMENT: cleaning.clean_engagement(tables.engagement),
-    }
-    for name, clean in cleaners.items():
-        _store(clean, f"{out_root}/clean/{name}")
-        outputs.append(("clean", name, f"{out_root}/clean/{name}"))
+    # The merged tables have the landed rows too, and the analyses below read them.
+    landed = tables.replaced({LANDED_FILES: spark.read.schema(TABLE_SCHEMAS[LANDED_FILES]).parquet(landing_dir)})
+    merged = landing.publish(spark, landed, landing.ALL_KINDS, f"{out_root}/tables")
+    for name in landing.ALL_KINDS:
+        outputs.append(("clean", name, table_path(f"{out_root}/tables", name)))
     _store(cleaning.roster_quarantine(tables.roster), f"{out_root}/quarantine/{ROSTER}")
     outputs.append(("quarantine", ROSTER, f"{out_root}/quarantine/{ROSTER}"))
     run_logs = {
@@ -51,7 +48,7 @@ def weekly_refresh(spark: SparkSession, tables: Tables, landing_dir: str, out_ro
     for name, log in run_logs.items():
         log.write.json(f"{out_root}/logs/{name}")
 
-    roster, survey, log = tables.roster, tables.survey, tables.weekly_log
+    roster, survey, log = merged.roster, merged.survey, merged.weekly_log
     analyses = {
         "lowest_completion": programme.lowest_completion(roster, log),
         "absent_members": programme.absent_members(roster, survey),
