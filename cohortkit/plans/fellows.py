@@ -220,11 +220,7 @@ def late_survey_responses(survey: DataFrame, late_after_days: int = 7) -> DataFr
 
 
 def contact_candidates(survey: DataFrame) -> DataFrame:
-    """Per fellow: the latest usable phone and e-mail as (timestamp, ingest_seq, value) structs.
-
-    Combining two such tables with ``merge_contacts`` keeps the newer value
-    of each, so contacts can be refreshed batch by batch.
-    """
+    """Per fellow: the latest usable phone and e-mail as (timestamp, ingest_seq, value) structs."""
     phone = standardise_phone("phone_number")
     email = email_key("email")
     ts, seq = F.col("response_timestamp"), F.col("ingest_seq")
@@ -238,13 +234,6 @@ def contact_candidates(survey: DataFrame) -> DataFrame:
     )
 
 
-def merge_contacts(candidates: DataFrame) -> DataFrame:
-    """One row per fellow from any union of ``contact_candidates`` tables: the newest of each."""
-    return candidates.groupBy("fellow_id").agg(
-        F.max("_phone").alias("_phone"), F.max("_email").alias("_email"), F.max("last_response_at").alias("last_response_at")
-    )
-
-
 def contacts_view(candidates: DataFrame) -> DataFrame:
     return candidates.select(
         "fellow_id",

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.plans.fellows import contact_candidates, contacts_view
 from cohortkit.sources.files import landed_file_stream
 from cohortkit.sources.tables import LANDED_FILES, ROSTER, SURVEY, WEEKLY_LOG
 from cohortkit.streaming import survey as survey_streams
 from cohortkit.streaming.ingest import LandedFileIngest
 from cohortkit.streaming.runner import landing_stream, run_until_caught_up
-from cohortkit.streaming.tables import CentreAttendanceTable, ContactsTable, RosterTable
+from cohortkit.streaming.tables import ATTENDANCE_KEYS, attendance_view, centre_attendance, current_roster, current_table
 
 SURVEY_COLUMNS = (
     "ingest_seq",
@@ -81,12 +82,11 @@ def stream_centre_attendance(
     spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """The latest attendance report per centre and week, upserted as reports arrive."""
-    table = CentreAttendanceTable(spark, state_dir)
     stream = landing_stream(spark, landing_dir, WEEKLY_LOG, max_files_per_trigger)
-    run_until_caught_up(stream, table.process, f"{state_dir}/checkpoint")
+    current = current_table(centre_attendance(stream), ATTENDANCE_KEYS, state_dir)
     return _or_empty(
         spark,
-        table.result(),
+        None if current is None else attendance_view(current),
         "alc_code string, week_number int, reports bigint, latest_ingest_seq bigint, "
         "fellows_present int, sessions_held int, geopolitical_zone string",
     )
@@ -96,12 +96,10 @@ def upsert_roster(
     spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """The current roster, merged batch by batch by fellow id keeping the earliest enrolment."""
-    table = RosterTable(spark, state_dir)
     stream = landing_stream(spark, landing_dir, ROSTER, max_files_per_trigger)
-    run_until_caught_up(stream, table.process, f"{state_dir}/checkpoint")
     return _or_empty(
         spark,
-        table.result(),
+        current_table(current_roster(stream), ["fellow_id"], state_dir),
         "ingest_seq bigint, fellow_id string, first_name string, last_name string, state string, "
         "alc_code string, cohort_number int, track string, enrollment_date date, "
         "completion_status string, certification_status string, phone_number string",
@@ -117,8 +115,8 @@ def ingest_landed_files(
 ) -> DataFrame:
     """Ingest newly landed files: one status row per file (processed, skipped_duplicate, rejected).
 
-    Clean rows are stored under ``state_dir/clean/<table>/batch_id=N/run_id=<content md5>``,
-    one run log per processed file under ``state_dir/run_logs``, and the
+    Clean rows are stored under ``state_dir/clean/<table>`` by content hash,
+    a run log for every file under ``state_dir/run_logs``, and the
     processed hashes are appended to ``state_dir/ledger`` after the outputs.
     """
     ingest = LandedFileIngest(spark, state_dir, initial_ledger)
@@ -153,9 +151,8 @@ def stream_latest_contacts(
     spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Each fellow's latest phone and e-mail, merged into a contacts table as survey files arrive."""
-    table = ContactsTable(spark, state_dir)
     stream = landing_stream(spark, landing_dir, SURVEY, max_files_per_trigger)
-    run_until_caught_up(stream, table.process, f"{state_dir}/checkpoint")
+    current = current_table(contact_candidates(stream), ["fellow_id"], state_dir)
     return _or_empty(
-        spark, table.result(), "fellow_id string, phone string, email string, last_response_at timestamp_ntz"
+        spark, None if current is None else contacts_view(current), "fellow_id string, phone string, email string, last_response_at timestamp_ntz"
     )

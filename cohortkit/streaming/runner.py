@@ -30,6 +30,7 @@ def run_until_caught_up(
     process_batch: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> None:
     """Process every file available now in micro-batches, then stop.
 
@@ -37,7 +38,7 @@ def run_until_caught_up(
     ``checkpoint_dir`` each time; the same function works with a
     processing-time trigger for an always-on stream.
     """
-    writer = stream.writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process_batch).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()

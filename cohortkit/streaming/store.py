@@ -2,15 +2,10 @@
 
 Structured Streaming records which input files make up each micro-batch
 before running it, and replays a batch with the same id and the same input
-after a failure.  Two layouts turn that into exactly-once output:
-
-* ``BatchLog``: each batch writes its rows into its own ``batch_id=N``
-  partition, replacing only that partition.  A replay rewrites identical
-  rows; readers see the union of all batches.
-* ``VersionedTable``: a keyed table whose version N is built from version
-  N-1 and batch N and written to its own ``version=N`` partition.  A replay
-  rebuilds the same version N from the unchanged version N-1, so merging is
-  idempotent, and older versions stay readable.
+after a failure.  ``BatchLog`` turns that into exactly-once output: each batch
+writes its rows into its own ``batch_id=N`` partition, replacing only that
+partition.  A replay rewrites identical rows; readers see the union of all
+batches.
 """
 
 from __future__ import annotations
@@ -20,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
-VERSION_COLUMN = "version"
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -67,70 +61,3 @@ class BatchLog:
         if df is not None and before is not None:
             df = df.where(F.col(BATCH_COLUMN) < before)
         return df
-
-
-class VersionedTable:
-    """A keyed table rewritten as a new version after every micro-batch."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest version (older than ``before`` when given), or None."""
-        df = _read_if_present(self.spark, self.path)
-        if df is None:
-            return None
-        if before is not None:
-            df = df.where(F.col(VERSION_COLUMN) < before)
-        newest = df.select(F.max(VERSION_COLUMN)).first()[0]
-        if newest is None:
-            return None
-        return df.where(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN)
-
-    def write(self, df: DataFrame, version: int) -> None:
-        _write_subfolder(df, f"{self.path.rstrip('/')}/{VERSION_COLUMN}={version}")
-
-
-class MergeLog:
-    """A keyed table kept as a snapshot plus per-batch deltas, compacted every few batches.
-
-    ``reduce`` turns any union of rows into one row per key and must be
-    associative (reducing parts, then the whole, gives the same table).  A
-    batch writes only its own reduced delta, so merging costs as much as the
-    batch, not the table; every ``compact_every`` batches a snapshot folds
-    the deltas in.  Reading reduces the newest snapshot with the deltas
-    written after it.  Replaying a batch rewrites the same delta, and a
-    snapshot at batch N is rebuilt from the same older snapshot and deltas.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, reduce, compact_every: int = 8):
-        self.reduce = reduce
-        self.compact_every = compact_every
-        self.deltas = BatchLog(spark, f"{path.rstrip('/')}/deltas")
-        self.snapshots = VersionedTable(spark, f"{path.rstrip('/')}/snapshots")
-
-    def _current(self, upto: int | None) -> DataFrame | None:
-        """The merged table as of batch ``upto`` (all batches when None)."""
-        before = None if upto is None else upto + 1
-        snapshot = self.snapshots.read(before=before)
-        deltas = self.deltas.read(before=before)
-        if snapshot is not None:
-            newest = snapshot.select(F.max("_snapshot_batch")).first()[0]
-            snapshot = snapshot.drop("_snapshot_batch")
-            if deltas is not None:
-                deltas = deltas.where(F.col(BATCH_COLUMN) > newest)
-        parts = [df for df in (snapshot, None if deltas is None else deltas.drop(BATCH_COLUMN)) if df is not None]
-        if not parts:
-            return None
-        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return self.reduce(union)
-
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.deltas.write(self.reduce(rows), batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            merged = self._current(batch_id)
-            self.snapshots.write(merged.withColumn("_snapshot_batch", F.lit(batch_id).cast("long")), batch_id)
-
-    def read(self) -> DataFrame | None:
-        return self._current(None)

@@ -131,38 +131,27 @@ def daily_responses(counter: DistinctCounter) -> DataFrame | None:
     )
 
 
-# Responses arrive up to five weeks late, and so can their copies.
-LOOKBACK_DAYS = 42
-
-
 class SurveyDeduplicator:
     """Keeps each distinct response once, in the order responses stream in.
 
-    A resubmission may arrive on a later day than its original, so rows are
-    compared with those kept up to ``lookback_days`` before their own receipt
-    day.  Kept rows are partitioned by that day, and the lookup reads only
-    those folders: the state read per batch is bounded by receipt time.
+    A copy may arrive any time after its original, so a batch is compared with all rows kept before. They are
+    stored with a hash of the compared values. Only that column is read for all of them; the values are
+    compared where a hash is in the batch too.
     """
 
-    DAY = "received_day"
+    HASH = "values_hash"
 
-    def __init__(self, spark: SparkSession, root: str, lookback_days: int = LOOKBACK_DAYS):
-        self.kept = BatchLog(spark, f"{root}/kept", partition_by=(self.DAY,))
-        self.lookback_days = lookback_days
+    def __init__(self, spark: SparkSession, root: str):
+        self.kept = BatchLog(spark, f"{root}/kept")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = drop_exact_duplicates(batch, compare=SURVEY_COMPARED)
+        firsts = drop_exact_duplicates(batch, compare=SURVEY_COMPARED).withColumn(self.HASH, F.xxhash64(*SURVEY_COMPARED))
         earlier = self.kept.read(before=batch_id)
         if earlier is not None:
-            day = F.to_date("received_at")
-            window = F.sequence(F.date_sub(day, self.lookback_days), day)
-            days = batch.select(F.explode(window).alias(self.DAY)).distinct()
-            candidates = earlier.join(F.broadcast(days), self.DAY, "left_semi")
-            a, b = firsts.alias("a"), candidates.alias("b")
-            cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in SURVEY_COMPARED]
-            firsts = a.join(b, cond, "left_anti")
-        kept = firsts.select(*batch.columns).withColumn(self.DAY, F.to_date("received_at"))
-        self.kept.write(kept, batch_id)
+            a, b = firsts.alias("a"), earlier.join(firsts.select(self.HASH), self.HASH, "left_semi").alias("b")
+            same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in SURVEY_COMPARED]
+            firsts = a.join(b, [F.col(f"a.{self.HASH}") == F.col(f"b.{self.HASH}"), *same], "left_anti")
+        self.kept.write(firsts, batch_id)
 
     def result(self, columns) -> DataFrame | None:
         kept = self.kept.read()

@@ -1,91 +1,57 @@
-"""Keyed tables maintained from streams: latest attendance per centre-week, and the current roster."""
+"""Keyed tables maintained from streams: latest attendance per centre-week, the current roster, contacts.
+
+Each is one aggregation whose state Spark keeps in the stream's checkpoint. Only the keys that a batch
+touches are written, as plain Parquet, and the newest row of each key is the current table. The state grows
+with the number of keys, so on a cluster choose the RocksDB state store.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.dedup import first_per_group
 from cohortkit.plans.centres import valid_log
-from cohortkit.plans.fellows import contact_candidates, contacts_view, merge_contacts
 from cohortkit.plans.cleaning import ROSTER_OUTPUT, clean_roster_rows
-from cohortkit.streaming.store import MergeLog
+from cohortkit.streaming.runner import run_until_caught_up
+from cohortkit.streaming.store import BATCH_COLUMN, BatchLog
 
 ATTENDANCE_KEYS = ("alc_code", "week_number")
 _LATEST_FIELDS = ("fellows_present", "sessions_held", "geopolitical_zone")
 
 
-class CentreAttendanceTable:
-    """The latest report per (centre, week), upserted batch by batch.
-
-    Per centre-week the table holds the report count and the latest report
-    (largest ingest_seq); combining two such tables sums the counts and keeps
-    the later report, so batches merge in any grouping.
-    """
+def current_table(aggregated: DataFrame, keys: Sequence[str], state_dir: str) -> DataFrame | None:
+    """Take in everything that has arrived and return the newest row of every key, or None before any arrived.
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
-        self.table = MergeLog(spark, f"{root}/centre_attendance", self._reduce, compact_every)
-
-    @staticmethod
-    def _reduce(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*ATTENDANCE_KEYS).agg(
-            F.sum("reports").cast("long").alias("reports"), F.max("latest").alias("latest")
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        latest = F.struct(F.col("ingest_seq").alias("seq"), *[F.col(c) for c in _LATEST_FIELDS])
-        reports = valid_log(batch).select(
-            *ATTENDANCE_KEYS, F.lit(1).cast("long").alias("reports"), latest.alias("latest")
-        )
-        self.table.process(reports, batch_id)
-
-    def result(self) -> DataFrame | None:
-        current = self.table.read()
-        if current is None:
-            return None
-        return current.select(
-            *ATTENDANCE_KEYS,
-            F.col("reports").cast("long").alias("reports"),
-            F.col("latest.seq").alias("latest_ingest_seq"),
-            *[F.col(f"latest.{c}").alias(c) for c in _LATEST_FIELDS],
-        )
-
-
-class RosterTable:
-    """The current roster: one cleaned row per valid fellow id, earliest enrolment first.
-
-    A batch's rows are cleaned (id check, state, date, phone) and merged with
-    the stored rows by fellow id, keeping the earliest parsed enrolment date
-    (null first) and then the smallest ingest_seq.  The merge is a minimum,
-    so replaying a batch or merging in another order gives the same table.
+    ``aggregated`` is a streaming aggregation by ``keys``. A replayed batch writes the same rows again.
     """
+    changes = BatchLog(aggregated.sparkSession, f"{state_dir}/changes")
+    run_until_caught_up(aggregated, changes.write, f"{state_dir}/checkpoint", output_mode="update")
+    stored = changes.read()
+    if stored is None:
+        return None
+    rest = F.struct(*[c for c in aggregated.columns if c not in keys])
+    return stored.groupBy(*keys).agg(F.max_by(rest, BATCH_COLUMN).alias("_row")).select(*keys, "_row.*").select(aggregated.columns)
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
-        self.table = MergeLog(spark, f"{root}/roster", self._earliest, compact_every)
 
-    @staticmethod
-    def _earliest(rows: DataFrame) -> DataFrame:
-        d = F.col("enrollment_date")
-        return first_per_group(rows, ["fellow_id"], [d.isNotNull(), d, F.col("ingest_seq")]).select(
-            *ROSTER_OUTPUT
-        )
+def centre_attendance(log: DataFrame) -> DataFrame:
+    """Per centre and week: the number of reports and the latest one, which has the largest ingest_seq."""
+    latest = F.struct(F.col("ingest_seq").alias("seq"), *[F.col(c) for c in _LATEST_FIELDS])
+    return valid_log(log).groupBy(*ATTENDANCE_KEYS).agg(F.count(F.lit(1)).alias("reports"), F.max(latest).alias("latest"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.process(clean_roster_rows(batch), batch_id)
 
-    def result(self) -> DataFrame | None:
-        return self.table.read()
+def attendance_view(current: DataFrame) -> DataFrame:
+    return current.select(
+        *ATTENDANCE_KEYS, "reports", F.col("latest.seq").alias("latest_ingest_seq"), *[F.col(f"latest.{c}").alias(c) for c in _LATEST_FIELDS]
+    )
 
 
-class ContactsTable:
-    """Each fellow's latest phone and e-mail, refreshed from survey batches; newer responses win."""
+def current_roster(roster: DataFrame) -> DataFrame:
+    """One cleaned row per valid fellow id: the earliest enrolment (null first), then the smallest ingest_seq.
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
-        self.table = MergeLog(spark, f"{root}/contacts", merge_contacts, compact_every)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.process(contact_candidates(batch), batch_id)
-
-    def result(self) -> DataFrame | None:
-        current = self.table.read()
-        return None if current is None else contacts_view(current)
+    The row is a minimum, so batches give the same roster in any order.
+    """
+    d = F.col("enrollment_date")
+    return first_per_group(clean_roster_rows(roster), ["fellow_id"], [d.isNotNull(), d, F.col("ingest_seq")]).select(*ROSTER_OUTPUT)

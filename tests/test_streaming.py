@@ -5,6 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.operators.dedup import drop_exact_duplicates
+from cohortkit.plans.cleaning import SURVEY_COMPARED
+from cohortkit.sources.tables import Tables
 from cohortkit.streaming import jobs as streams
 from cohortkit.streaming.survey import SurveyDeduplicator, weekly_counter, weekly_response_counts
 
@@ -65,15 +68,24 @@ def test_survey_dedup_keeps_first_loaded_copy(spark, scratch):
     assert kept == [1, 3]
 
 
-@pytest.mark.parametrize("lookback_days,kept", [(0, [1, 2]), (1, [1]), (2, [1])])
-def test_survey_dedup_lookback_covers_late_resubmissions(spark, scratch, lookback_days, kept):
-    dedup = SurveyDeduplicator(spark, os.path.join(scratch, f"dedup-{lookback_days}"), lookback_days)
-    rows = _survey(spark, [(1, "FLW-00000001", 1, 4.0), (2, "FLW-00000001", 1, 4.0)])
-    # The copy arrives one day after its original.
-    late = rows.withColumn("received_at", F.to_timestamp_ntz(F.lit("2024-03-01 08:00:00")) + F.make_dt_interval(days=F.col("ingest_seq") - 1))
-    dedup.process(late.where("ingest_seq = 1"), 0)
-    dedup.process(late.where("ingest_seq = 2"), 1)
-    assert sorted(r.ingest_seq for r in dedup.result(["ingest_seq"]).collect()) == kept
+def test_survey_dedup_knows_copies_that_arrive_a_year_later(spark, scratch):
+    dedup = SurveyDeduplicator(spark, os.path.join(scratch, "dedup-late"))
+    rows = _survey(spark, [(1, "FLW-00000001", 1, 4.0), (2, "FLW-00000001", 1, 4.0), (3, None, None, None), (4, None, None, None)])
+    late = rows.withColumn("received_at", F.to_timestamp_ntz(F.lit("2024-03-01 08:00:00")) + F.make_dt_interval(days=365 * F.col("ingest_seq")))
+    for batch, seq in enumerate((1, 3, 2, 4)):
+        dedup.process(late.where(f"ingest_seq = {seq}"), batch)
+    assert sorted(r.ingest_seq for r in dedup.result(["ingest_seq"]).collect()) == [1, 3]
+
+
+def test_survey_stream_equals_the_rule_over_the_whole_table(spark, scratch, data_root):
+    survey = Tables(spark, os.path.join(data_root, "sf0.1")).survey
+    landing = os.path.join(scratch, "landing")
+    for part in range(4):
+        _land(survey.where((F.col("ingest_seq") > part * 60_000) & (F.col("ingest_seq") <= (part + 1) * 60_000)), landing)
+    landed = survey.where("ingest_seq <= 240000")
+    found = streams.stream_survey_dedup(spark, landing, os.path.join(scratch, "state"))
+    expected = drop_exact_duplicates(landed, compare=SURVEY_COMPARED)
+    assert found.exceptAll(expected.select(found.columns)).count() == 0 and found.count() == expected.count()
 
 
 def test_upsert_roster_any_batching_gives_same_table(spark, scratch):
@@ -139,9 +151,7 @@ def test_ingest_inbox_folder(spark, scratch):
     assert again == {k: v[0] for k, v in out.items()}
 
 
-def test_merge_log_compaction_gives_same_table(spark, scratch):
-    from cohortkit.streaming.tables import CentreAttendanceTable
-
+def test_attendance_table_is_the_same_for_any_batches_and_restarts(spark, scratch):
     schema = (
         "ingest_seq long, alc_code string, week_number int, state string, geopolitical_zone string, "
         "fellows_present int, sessions_held int, facilitator_name string, data_quality_flag string"
@@ -149,14 +159,14 @@ def test_merge_log_compaction_gives_same_table(spark, scratch):
     rows = [(i, f"ALC-00000{i % 3}", 1 + i % 2, None, "Z", i, 1, None, None) for i in range(12)]
     df = spark.createDataFrame(rows, schema)
     results = []
-    for every in (1, 2, 100):
-        table = CentreAttendanceTable(spark, os.path.join(scratch, f"t{every}"), compact_every=every)
-        for b in range(4):
-            table.process(df.where(f"ingest_seq % 4 = {b}"), b)
-        table.process(df.where("ingest_seq % 4 = 3"), 3)
-        results.append(sorted(map(tuple, table.result().collect())))
-    assert results[0] == results[1] == results[2]
-    assert sum(r[2] for r in results[0]) == 12
+    for parts in (1, 3):
+        landing, state = os.path.join(scratch, f"landing{parts}"), os.path.join(scratch, f"state{parts}")
+        for part in range(parts):
+            _land(df.where(f"ingest_seq % {parts} = {part}"), landing)
+            out = streams.stream_centre_attendance(spark, landing, state)  # goes on where the last call stopped
+        results.append(sorted(map(tuple, out.collect())))
+    assert results[0] == results[1]
+    assert [r[2:5] for r in results[0]] == [(2, 6, 6), (2, 9, 9), (2, 10, 10), (2, 7, 7), (2, 8, 8), (2, 11, 11)]
 
 
 def test_contacts_table_keeps_newest_values(spark, scratch):
