@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from cohortkit.llm.words import find_words, mix, run_hashes, slices, word_hashes
 WORDS = 4
 #: Sets are linked if 100 times their intersection is at least this many times their union.
 PERCENT = 85
-#: Texts of one hub that one task compares with its pivots.
+#: Documents of one hub that one task compares with its pivots, and texts that it compares with one pivot.
 COMPARED = 5000
 
 
@@ -88,15 +89,42 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
+def parity(grams: np.ndarray) -> bytes:
+    """A bitmap of the set, in which every element flips one bit; it has at least as many bits as the set has elements.
+
+    Two sets that differ in d elements have bitmaps that differ in d bits at most.
+    """
+    bits = max(64, 1 << (len(grams) - 1).bit_length())
+    place = mix(grams ^ np.uint64(2)) & np.uint64(bits - 1)
+    return np.packbits(np.bincount(place.astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def may_be_alike(rows: np.ndarray, others: np.ndarray, row_sizes: np.ndarray, other_sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each pair of bitmaps, False only if the sets are certainly not alike.
+
+    The larger bitmaps are folded: the two halves, taken together, are the bitmap of half the size.
+    """
+    while rows.shape[1] != others.shape[1]:
+        if rows.shape[1] > others.shape[1]:
+            rows = rows[:, : rows.shape[1] // 2] ^ rows[:, rows.shape[1] // 2 :]
+        else:
+            others = others[:, : others.shape[1] // 2] ^ others[:, others.shape[1] // 2 :]
+    rows, others = (np.ascontiguousarray(x).view(np.uint64) for x in (rows, others))
+    differ = np.zeros((len(rows), len(others)), np.int64)
+    for word in range(rows.shape[1]):
+        differ += np.bitwise_count(rows[:, word, None] ^ others[None, :, word])
+    return differ * (100 + percent) <= (row_sizes[:, None] + other_sizes[None, :]) * (100 - percent)
+
+
 def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document with words: the size of its set, two sums that equal sets share, and its signatures."""
+    """Per document with words: the size of its set, two sums that equal sets share, its bitmap and its signatures."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                rows = [(i, len(g), mix(g).sum(), mix(g ^ np.uint64(1)).sum(), signatures(g, percent)) for i, g in ngram_sets(part, words)]
+                rows = [(i, len(g), mix(g).sum(), mix(g ^ np.uint64(1)).sum(), parity(g), signatures(g, percent)) for i, g in ngram_sets(part, words)]
                 if rows:
-                    ids, sizes, ones, twos, signed = zip(*rows)
+                    ids, sizes, ones, twos, bitmaps, signed = zip(*rows)
                     ends = np.concatenate([[0], np.cumsum(list(map(len, signed)))]).astype(np.int32)
                     yield pa.record_batch(
                         {
@@ -104,11 +132,12 @@ def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
                             "n_shingles": pa.array(sizes, pa.int64()),
                             "one": np.array(ones, np.uint64).view(np.int64),
                             "two": np.array(twos, np.uint64).view(np.int64),
+                            "parity": pa.array(bitmaps, pa.binary()),
                             "signatures": pa.ListArray.from_arrays(ends, np.concatenate(signed).view(np.int64)),
                         }
                     )
 
-    schema = "doc_id long, n_shingles long, one long, two long, signatures array<long>"
+    schema = "doc_id long, n_shingles long, one long, two long, parity binary, signatures array<long>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
@@ -151,44 +180,78 @@ def first_of_equal_keys(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     return found.where("key is null").select("a", "b").unionByName(across).distinct()
 
 
-def _alike(pivots: DataFrame, others: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of a pivot and another document of its hub whose sets are alike.
+def _shares(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, over how many tasks its rows are spread."""
+    return rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / COMPARED).cast("int").alias("shares"))
 
-    The texts of a hub's pivots meet those of its other documents, so that each text travels once and not
-    once for each pair. Large hubs are split over several tasks, each of which gets the pivots.
-    """
-    shares = others.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / COMPARED).cast("int").alias("shares"))
-    split = others.join(shares, "hub").withColumn("share", F.pmod(F.xxhash64("id"), "shares").cast("int")).withColumn("pivot", F.lit(False))
-    everywhere = pivots.join(shares, "hub").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).withColumn("pivot", F.lit(True))
-    rows = split.unionByName(everywhere).join(texts.withColumnRenamed("doc_id", "id"), "id")
-    met = rows.select("hub", "share", "pivot", "id", "component", "text").repartition("hub", "share").sortWithinPartitions("hub", "share", F.desc("pivot"))
+
+def _in_shares(rows: DataFrame, leaders: DataFrame, key: str, payload: list[str]) -> DataFrame:
+    """The rows of each key and share after the leaders of that key, which go to all of its shares."""
+    return (
+        rows.withColumn("leads", F.lit(False))
+        .unionByName(leaders.withColumn("leads", F.lit(True)))
+        .select(key, "share", "leads", "id", *payload)
+        .repartition(key, "share")
+        .sortWithinPartitions(key, "share", F.desc("leads"))
+    )
+
+
+def _candidates(pivots: DataFrame, others: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of a pivot and another document of its hub whose bitmaps don't rule out that they are alike."""
+    shares = _shares(others, "hub")
+    rows = others.join(shares, "hub").withColumn("share", F.pmod(F.xxhash64("id"), "shares").cast("int"))
+    leaders = pivots.join(shares, "hub").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    met = _in_shares(rows.join(marks, "id"), leaders.join(marks, "id"), "hub", ["component", "n_shingles", "parity"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, own, table = None, [], None
+        group, own = None, []
+        for batch in batches:
+            hub, share, leads, ids, component, size = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+            length = np.array([len(x) for x in batch.column(6).to_pylist()], np.int64)
+            data = np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint8)
+            ends = np.concatenate([[0], np.cumsum(length)])
+            keys = np.stack([hub, share, leads, length])
+            runs = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), len(ids)] if len(ids) else []
+            a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for start, end in zip(runs, runs[1:]):
+                if group != (hub[start], share[start]):
+                    group, own = (hub[start], share[start]), []
+                bitmaps = data[ends[start] : ends[end]].reshape(end - start, length[start])
+                if leads[start]:
+                    own.append((ids[start:end], component[start:end], size[start:end], bitmaps))
+                    continue
+                for pivot_ids, pivot_component, pivot_size, pivot_bitmaps in own:
+                    near = may_be_alike(pivot_bitmaps, bitmaps, pivot_size, size[start:end], percent)
+                    one, two = np.nonzero(near & (pivot_component[:, None] != component[None, start:end]))
+                    a.append(pivot_ids[one])
+                    b.append(ids[start:end][two])
+            yield pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return met.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _alike(pairs: DataFrame, documents: DataFrame, words: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are alike. The text of b travels once for each pair, that of a once for each share."""
+    rows = pairs.join(_shares(pairs, "a"), "a").withColumn("share", F.pmod(F.xxhash64("b"), "shares").cast("int"))
+    rows = scratch.store(rows.select("a", "share", F.col("b").alias("id")), f"{name}-pairs")
+    leaders = rows.select("a", "share").distinct().withColumn("id", F.col("a"))
+    wanted = scratch.store(rows.withColumn("leads", F.lit(False)).unionByName(leaders.withColumn("leads", F.lit(True))), f"{name}-texts")
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(few(wanted), "id")
+    met = _in_shares(texts.where("not leads").drop("leads"), texts.where("leads").drop("leads"), "a", ["text"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = None
         for batch in batches:
             for part in slices(batch, "text"):
                 found = []
-                sets = dict(ngram_sets(part.append_column("doc_id", pa.array(range(part.num_rows))), words))
-                for row, (hub, share, pivot, b, component) in enumerate(zip(*(part.column(i).to_pylist() for i in range(5)))):
-                    if group != (hub, share):
-                        group, own = (hub, share), []
-                    grams = sets[row]
-                    if pivot:
-                        own.append((b, component, grams))
-                        table = None
+                sets = dict(ngram_sets(part.select(["text"]).append_column("doc_id", pa.array(range(part.num_rows))), words))
+                for row, (a, leads, b) in enumerate(zip(*(part.column(i).to_pylist() for i in (0, 2, 3)))):
+                    if leads:
+                        own = sets[row]
                         continue
-                    if table is None:  # the n-grams of all pivots, each with its pivot
-                        all_grams = np.concatenate([g for _, _, g in own])
-                        order = np.argsort(all_grams)
-                        sizes = np.array([len(g) for _, _, g in own])
-                        table = all_grams[order], np.repeat(np.arange(len(own)), sizes)[order], sizes, np.array([c for _, c, _ in own])
-                    keys, owner, sizes, components = table
-                    start, end = np.searchsorted(keys, grams), np.searchsorted(keys, grams, "right")
-                    count = end - start
-                    met = owner[np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)]
-                    both = np.bincount(met, minlength=len(own))
-                    near = (100 * both >= percent * (sizes + len(grams) - both)) & (components != component)
-                    found += [(own[k][0], b) for k in np.flatnonzero(near)]
+                    both = len(np.intersect1d(own, sets[row], assume_unique=True))
+                    if 100 * both >= percent * (len(own) + len(sets[row]) - both):
+                        found.append((a, b))
                 yield pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return met.mapInArrow(compare, "a long, b long")
@@ -213,9 +276,14 @@ def linked_documents(documents: DataFrame, words: int = WORDS, percent: int = PE
 
     members = near.select(F.col("a").alias("hub"), F.col("b").alias("id")).unionByName(near.select(F.col("a").alias("hub"), F.col("a").alias("id")))
     members = scratch.store(members.distinct(), "members")
-    ids = scratch.store(members.select(F.col("id").alias("doc_id")).distinct(), "ids")
-    texts = scratch.store(documents.select(F.col("doc_id").cast("long"), "text").join(few(ids), "doc_id", "left_semi"), "texts")
-    components = link_groups(members, links, lambda pivots, others: _alike(pivots, others, texts, words, percent), scratch)
+    marks, rounds = sizes.select(F.col("doc_id").alias("id"), "n_shingles", "parity"), count()
+
+    def alike(pivots: DataFrame, others: DataFrame) -> DataFrame:
+        name = f"round-{next(rounds)}"
+        pairs = scratch.store(_candidates(pivots, others, marks, percent), f"{name}-candidates")
+        return _alike(pairs, documents, words, percent, scratch, name)
+
+    components = link_groups(members, links, alike, scratch)
 
     result = documents.select(F.col("doc_id").cast("long").alias("doc_id")).join(sizes.select("doc_id", "n_shingles"), "doc_id", "left")
     return result.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
