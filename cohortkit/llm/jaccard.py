@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ WORDS = 4
 PERCENT = 85
 #: Documents of one hub that one task compares with its pivots, and texts that it compares with one pivot.
 COMPARED = 5000
+#: Pairs of bitmaps that a task compares at a time, not counting those of the document that reaches this number.
+PAIRS = 1 << 17
 
 
 def ngram_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -99,21 +102,57 @@ def parity(grams: np.ndarray) -> bytes:
     return np.packbits(np.bincount(place.astype(np.int64), minlength=bits) & 1).tobytes()
 
 
-def may_be_alike(rows: np.ndarray, others: np.ndarray, row_sizes: np.ndarray, other_sizes: np.ndarray, percent: int) -> np.ndarray:
-    """For each pair of bitmaps, False only if the sets are certainly not alike.
-
-    The larger bitmaps are folded: the two halves, taken together, are the bitmap of half the size.
-    """
-    while rows.shape[1] != others.shape[1]:
-        if rows.shape[1] > others.shape[1]:
-            rows = rows[:, : rows.shape[1] // 2] ^ rows[:, rows.shape[1] // 2 :]
-        else:
-            others = others[:, : others.shape[1] // 2] ^ others[:, others.shape[1] // 2 :]
-    rows, others = (np.ascontiguousarray(x).view(np.uint64) for x in (rows, others))
-    differ = np.zeros((len(rows), len(others)), np.int64)
-    for word in range(rows.shape[1]):
-        differ += np.bitwise_count(rows[:, word, None] ^ others[None, :, word])
-    return differ * (100 + percent) <= (row_sizes[:, None] + other_sizes[None, :]) * (100 - percent)
+class Marked(NamedTuple):
+    """Documents of some groups, the leaders of each group before its others; `ends` cuts `data` into their bitmaps."""
+
+    group: np.ndarray
+    leads: np.ndarray
+    id: np.ndarray
+    component: np.ndarray
+    size: np.ndarray
+    data: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, group: np.ndarray) -> Marked:
+        leads, ids, component, size = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("leads", "id", "component", "n_shingles"))
+        bitmaps = batch.column("parity").to_pylist()
+        return cls(group, leads, ids, component, size, np.frombuffer(b"".join(bitmaps), np.uint8), np.cumsum([0, *map(len, bitmaps)]))
+
+    def differing_bits(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """In how many bits the bitmaps of the documents a[i] and b[i] differ.
+
+        The larger one is folded: its two halves, taken together, are the bitmap of half the size.
+        """
+        length, out = np.diff(self.ends), np.empty(len(a), np.int64)
+        kinds = length[a] << 32 | length[b]
+        for kind in np.unique(kinds).tolist():
+            own = np.flatnonzero(kinds == kind)
+            one, two = (self.data[self.ends[x[own], None] + np.arange(n)] for x, n in ((a, kind >> 32), (b, kind & 0xFFFFFFFF)))
+            while one.shape[1] != two.shape[1]:
+                one, two = (one, two) if one.shape[1] > two.shape[1] else (two, one)
+                one = one[:, : one.shape[1] // 2] ^ one[:, one.shape[1] // 2 :]
+            out[own] = np.bitwise_count((one ^ two).view(np.uint64)).sum(axis=1)
+        return out
+
+    def near(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each leader and other of its group in another component whose bitmaps don't rule out that they are alike."""
+        first = np.searchsorted(self.group, self.group)
+        leaders = np.concatenate([[0], np.cumsum(self.leads)])
+        others = np.flatnonzero(~self.leads)
+        count = leaders[others] - leaders[first[others]]  # leaders stand first in their group
+        cuts = np.searchsorted(np.cumsum(count), np.arange(0, count.sum() + PAIRS, PAIRS), "right")
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for start, end in zip(cuts, [*cuts[1:], len(others)]):
+            own, n = others[start:end], count[start:end]
+            two = np.repeat(own, n)
+            one = np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(len(two))
+            apart = self.component[one] != self.component[two]
+            one, two = one[apart], two[apart]
+            near = self.differing_bits(one, two) * (100 + percent) <= (self.size[one] + self.size[two]) * (100 - percent)
+            a.append(self.id[one[near]])
+            b.append(self.id[two[near]])
+        return np.concatenate(a), np.concatenate(b)
 
 
 def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -204,28 +243,17 @@ def _candidates(pivots: DataFrame, others: DataFrame, marks: DataFrame, percent:
     met = _in_shares(rows.join(marks, "id"), leaders.join(marks, "id"), "hub", ["component", "n_shingles", "parity"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, own = None, []
+        leaders = None  # of the group with which the last batch ended
         for batch in batches:
-            hub, share, leads, ids, component, size = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
-            length = np.array([len(x) for x in batch.column(6).to_pylist()], np.int64)
-            data = np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint8)
-            ends = np.concatenate([[0], np.cumsum(length)])
-            keys = np.stack([hub, share, leads, length])
-            runs = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), len(ids)] if len(ids) else []
-            a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for start, end in zip(runs, runs[1:]):
-                if group != (hub[start], share[start]):
-                    group, own = (hub[start], share[start]), []
-                bitmaps = data[ends[start] : ends[end]].reshape(end - start, length[start])
-                if leads[start]:
-                    own.append((ids[start:end], component[start:end], size[start:end], bitmaps))
-                    continue
-                for pivot_ids, pivot_component, pivot_size, pivot_bitmaps in own:
-                    near = may_be_alike(pivot_bitmaps, bitmaps, pivot_size, size[start:end], percent)
-                    one, two = np.nonzero(near & (pivot_component[:, None] != component[None, start:end]))
-                    a.append(pivot_ids[one])
-                    b.append(ids[start:end][two])
-            yield pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b)})
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch] if leaders is None else [leaders, batch]).combine_chunks().to_batches()[0]
+            hub, share = rows.column("hub").to_numpy(), rows.column("share").to_numpy()
+            group = np.cumsum(np.concatenate([[0], (hub[1:] != hub[:-1]) | (share[1:] != share[:-1])]))
+            marked = Marked.of(rows, group)
+            leaders = rows.filter(pa.array((group == group[-1]) & marked.leads))
+            a, b = marked.near(percent)
+            yield pa.record_batch({"a": a, "b": b})
 
     return met.mapInArrow(compare, "a long, b long").distinct()
 

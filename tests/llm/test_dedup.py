@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortkit.llm import decontaminate, jaccard, lines, substrings
@@ -49,6 +51,25 @@ def test_linked_documents_match_all_pairs(documents, texts):
     assert found == linked(texts)
 
 
+def test_bitmaps_never_rule_out_alike_sets(monkeypatch):
+    monkeypatch.setattr(jaccard, "PAIRS", 7)
+    draw = np.random.default_rng(1)
+    sets, groups, leads = [], [], []
+    for group in range(30):
+        base = draw.integers(0, 1 << 62, draw.integers(1, 700)).astype(np.uint64)
+        for k in range(9):
+            kept = base[draw.random(len(base)) > k / 60]
+            sets.append(np.unique(np.append(kept, draw.integers(0, 1 << 62, k).astype(np.uint64))))
+            groups.append(group)
+            leads.append(k % 9 < group % 4)
+    rows = [(i, i, len(g), lead, jaccard.parity(g)) for i, (g, lead) in enumerate(zip(sets, leads))]
+    batch = pa.record_batch([pa.array(x) for x in zip(*rows)], ["id", "component", "n_shingles", "leads", "parity"])
+    found = set(zip(*(x.tolist() for x in jaccard.Marked.of(batch, np.array(groups)).near(85))))
+    possible = {(a, b) for a in range(len(sets)) for b in range(len(sets)) if groups[a] == groups[b] and leads[a] and not leads[b]}
+    alike = {(a, b) for a, b in possible if 100 * len(np.intersect1d(sets[a], sets[b])) >= 85 * len(np.union1d(sets[a], sets[b]))}
+    assert alike <= found <= possible and len(found) < len(possible)
+
+
 def test_chains_of_near_copies_are_one_component(spark):
     base = [f"w{i}" for i in range(200)]
     chain = {i: " ".join([*(f"new{k}" for k in range(6 * i)), *base[6 * i :]]) for i in range(12)}
