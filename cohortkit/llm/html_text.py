@@ -9,6 +9,7 @@ so that an article in several sections stays whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -62,6 +63,7 @@ class Page(HTMLParser):
         self.tags, self.parents, self.marks = ["html"], [-1], [frozenset()]
         self.flow: list[tuple[int, str | None]] = []  # text of an element, or None where a block begins or ends
         self.open = [0]
+        self.named: Counter[str] = Counter()  # how many open elements have each tag
         self.feed(html)
         self.close()
 
@@ -84,6 +86,7 @@ class Page(HTMLParser):
         self.marks.append(frozenset(marks))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
+            self.named[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # outside of SVG, browsers ignore the slash
@@ -96,10 +99,16 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.flow.append((self.open[-1], data))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)  # as browsers do, whatever the section is called
+
     def _close_open(self, tags: frozenset[str], within: frozenset[str]) -> None:
+        if not any(self.named[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in tags:
+                self.named.subtract(self.tags[i] for i in self.open[depth:])
                 del self.open[depth:]
                 return
             if tag in within:
@@ -129,6 +138,8 @@ def main_text(html: str | None) -> str:
     # What surrounds the article goes first. Where no article text is left outside, a marked block stays
     # if it holds an article or nearly all of the page's text, unless it is comments.
     marked = [bool(marks & SURROUNDINGS) and not marks & LAYOUT for marks in page.marks]
+    for i, tag in enumerate(tags):  # a paragraph "search-result" may be about anything, one that is an "advert" is not
+        marked[i] &= tag != "p" or page.marks[i] <= SURROUNDINGS
     articles = totals([int(tag in ("article", "main") and not mark) for tag, mark in zip(tags, marked)])
     dropped = [tag in NOISE for tag in tags]
     for i in range(1, size):
@@ -148,8 +159,9 @@ def main_text(html: str | None) -> str:
     link_chars = totals([n if link and not gone else 0 for n, link, gone in zip(own, in_link, dropped)])
     elements = totals([int(not gone) for gone in dropped])
     links = totals([int(tag == "a" and not gone) for tag, gone in zip(tags, dropped)])
-    for i in range(1, size):  # a list of links is a menu wherever it stands
-        dropped[i] |= dropped[parents[i]] or tags[i] in ("ul", "ol", "dl", "table") and links[i] > 1 and link_chars[i] >= 0.8 * chars[i]
+    for i in range(1, size):  # a list of links is a menu, but in an article it may be its sources
+        menu = tags[i] in ("ul", "ol", "dl", "table") and not in_article[i] and links[i] > 1 and link_chars[i] >= 0.8 * chars[i]
+        dropped[i] |= dropped[parents[i]] or menu
     body = tags.index("body") if "body" in tags else 0
     share = link_chars[body] / max(1, chars[body])
 
@@ -171,7 +183,9 @@ def main_text(html: str | None) -> str:
             chosen = above
         above = parents[above]
 
-    inside = [i == chosen for i in range(size)]
+    # Elements beside the chosen one, of the same kind, are parts of the same article.
+    kind = (parents[chosen], tags[chosen], page.marks[chosen])
+    inside = [i == chosen or (parents[i], tags[i], page.marks[i]) == kind for i in range(size)]
     for i in range(1, size):
         inside[i] |= inside[parents[i]]
     lines, block = [], []
