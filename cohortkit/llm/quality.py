@@ -19,7 +19,10 @@ SYMBOLS = "#*$%&|<>"
 #: Consecutive words that make up a repeat when they occur twice in a text.
 REPEAT_WORDS = 5
 
-#: Frequent function words of English, German, French and Spanish.
+#: Texts with more bytes a character are not in Latin letters, and so in no language of the stop words.
+LATIN_BYTES = 1.5
+#: The languages of the stop words, which are frequent function words of English, German, French and Spanish.
+LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = """
     a an and are as at be by for from had has have he in is it not of on or that the their they this to was which with
     als auch auf das dem den der des die ein eine er es für ich im in ist mit nicht sich sie und von war wird zu
@@ -29,7 +32,7 @@ STOP_WORDS = """
 
 
 class Rule(NamedTuple):
-    """A text passes if `measure` lies between `least` and `most`, both included; None sets no bound."""
+    """A text passes if `measure` lies between `least` and `most`, both included; None sets no bound. A text without the measure passes."""
 
     measure: str
     least: float | None = None
@@ -84,7 +87,9 @@ def repeated_words(words: Column) -> Column:
 def with_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add the counts and ratios that rules bound; columns of the same names are replaced.
 
-    Null and empty texts have zero counts; a ratio of no words or lines is 0.
+    Null and empty texts have zero counts; a ratio of no words or lines is 0. `stop_word_ratio` is null where
+    there is no list for the text's language: the column `lang`, if there is one, names another, or the text is
+    not in Latin letters.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
@@ -101,11 +106,15 @@ def with_measures(documents: DataFrame, text: str = "text") -> DataFrame:
         }
     )
     ratio = lambda part, of: F.coalesce(F.try_divide(F.col(part), F.col(of)), F.lit(0.0))
+    listed = F.octet_length(whole) <= LATIN_BYTES * F.length(whole)
+    if "lang" in documents.columns:
+        language = F.lower(F.substring_index(F.col("lang").cast("string"), "-", 1))
+        listed &= F.coalesce(language.isin(*LANGUAGES), F.lit(True))
     ratios = {
         "mean_word_chars": ratio("word_chars", "n_words"),
         "symbol_ratio": ratio("n_symbols", "word_chars"),
         "exclaimed_ratio": ratio("n_exclaimed", "n_words"),
-        "stop_word_ratio": ratio("n_stop_words", "n_words"),
+        "stop_word_ratio": F.when(listed, ratio("n_stop_words", "n_words")),
         "dup_line_ratio": ratio("n_dup_lines", "n_lines"),
     }
     return counted.withColumns(ratios).drop("_words", "_lines")
@@ -114,7 +123,7 @@ def with_measures(documents: DataFrame, text: str = "text") -> DataFrame:
 def passes(rules: Sequence[Rule]) -> Column:
     """True where every rule of the table holds."""
     bounds = [F.col(r.measure) >= r.least for r in rules if r.least is not None] + [F.col(r.measure) <= r.most for r in rules if r.most is not None]
-    return reduce(Column.__and__, bounds, F.lit(True))
+    return reduce(Column.__and__, [F.coalesce(bound, F.lit(True)) for bound in bounds], F.lit(True))
 
 
 def quality_verdicts(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -123,7 +132,7 @@ def quality_verdicts(documents: DataFrame, rules: Sequence[Rule] = RULES) -> Dat
     A text with fewer than ten words, or with over a fifth of its words in repeated runs, fails
     whatever the table says.
     """
-    measured = with_measures(documents.select("doc_id", "text"))
+    measured = with_measures(documents.select("doc_id", "text", *[c for c in documents.columns if c == "lang"]))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

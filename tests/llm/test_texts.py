@@ -41,6 +41,20 @@ def test_quality_counts_match_python(documents, texts):
         assert row.base_failed == (len(own) < 10 or 5 * len(repeated) > len(own))
 
 
+def test_languages_without_stop_words_are_not_rejected_for_lacking_them(spark):
+    # Made-up sentences of a language with a list, of two without one, and a list of words in the first.
+    rows = [
+        (1, "The cat is on the roof and it looks at the birds that fly by.", "en", True),
+        (2, "Кошка сидит на крыше дома и смотрит на птиц, которые летают рядом с ней.", None, True),
+        (3, "Kot siedzi teraz wysoko nad dachem domu i patrzy cicho na ptaki obok niego.", "pl", True),
+        (4, "cat roof house bird tree stone river cloud paper table window garden", "en", False),
+        (5, "cat roof house bird tree stone river cloud paper table window garden", None, False),
+    ]
+    documents = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality.quality_verdicts(documents).collect()} == {r[0]: r[3] for r in rows}
+    assert quality.quality_verdicts(documents.drop("lang")).where("kept").count() == 2
+
+
 def test_licences_are_found_in_lines_and_wrapped_terms(spark, documents):
     mit = licences.TEMPLATES["MIT"][-1]
     wrapped = "\n".join(mit[i : i + 80] for i in range(0, len(mit), 80))
@@ -74,6 +88,24 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert [html_text.main_text(x) for x in (None, "", "<script>x", "plain &lt; text")] == ["", "", "", "plain < text"]
 
 
+@pytest.mark.parametrize("section", ["<![foo[x]]>", "<![if IE]>", "<![endif]>", "<!-- > ", "<!x>"])
+def test_unknown_declarations_are_comments(section):
+    assert html_text.main_text(f"<p>some words here</p>{section}<p>and more words</p>").startswith("some words here")
+
+
+def test_many_open_elements_take_no_longer_each():
+    assert html_text.main_text("<div>" * 100_000 + "<p>the only words") == "the only words"
+
+
+def test_all_parts_of_an_article_are_kept():
+    prose = "Many words, which are all about the same thing. " * 9
+    page = f"<body><section><p>{prose}</p></section><section><p>A short end.</p></section></body>"
+    assert html_text.main_text(page).split("\n") == [prose.strip(), "A short end."]
+    sources = "<ul><li><a href=a>First source</a></li><li><a href=b>Second source</a></li></ul>"
+    page = f"<body>{sources}<article><p>{prose}</p><p class='search-result'>Found.</p><p class='advert'>Buy.</p>{sources}</article></body>"
+    assert html_text.main_text(page).split("\n") == [prose.strip(), "Found.", "First source", "Second source"]
+
+
 def test_comments_are_left_out_however_they_are_marked_up():
     """Made-up pages with more text in the readers' comments than in the article."""
     said = "<p>A reader's comment that goes on for a while, and then some more.</p>"
