@@ -1,6 +1,6 @@
 """Fuzzy line dedup: of all lines that are alike, keep the first.
 
-Lines are compared without case, digits and punctuation. Equal ones are found by a hash, others by
+Lines of five words or more are compared without case, digits and punctuation, shorter ones as they are. Equal ones are found by a hash, others by
 SimHash. Each word of a line votes on the bits of one of the five blocks of the line's sketch, which one
 its hash decides. An edited word so changes two blocks at most, and the other three still agree. Lines
 are joined on every three blocks, and an edit distance of words decides. Everything is a DataFrame expression.
@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.clusters import link_groups
-from cohortkit.llm.quality import let
+from cohortkit.llm.quality import BLANKS, let
 from cohortkit.llm.scratch import FEW_ROWS, Scratch, few
 
-#: Shorter lines are left alone: headings and single words repeat in good texts.
+#: Shorter lines repeat only if they are equal to the letter: one changed word makes another heading or list item of them.
 LEAST_WORDS = 5
 #: Least share of the longer line's words that stay when one line is edited into the other.
 ALIKE = 0.8
@@ -51,11 +51,12 @@ def word_marks(plain: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """`(doc_id, place, plain, key)` for every line that is long enough."""
+    """`(doc_id, place, plain, key)` for every line with a letter. Short lines have no `plain`; their key is that of the line as it is."""
     split = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    plain = split.select("doc_id", "place", plain_line(F.col("line")).alias("plain"))
-    long = plain.where(F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) >= LEAST_WORDS - 1)
-    return long.withColumn("key", F.xxhash64("plain"))
+    plain = split.withColumn("plain", plain_line(F.col("line"))).where("plain != ''")
+    long = F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) >= LEAST_WORDS - 1
+    key = F.when(long, F.xxhash64("plain")).otherwise(F.xxhash64(F.lit("short"), F.btrim("line", F.lit(BLANKS))))
+    return plain.select("doc_id", "place", F.when(long, F.col("plain")).alias("plain"), key.alias("key"))
 
 
 def _lane(votes: str, number: int) -> Column:
@@ -66,9 +67,9 @@ def _sketches(lines: DataFrame) -> DataFrame:
     """`(doc_id, place, key, sketch, telling)`.
 
     A bit of the sketch is set if most votes of its block's words are for it. `telling` has a bit for each choice of
-    blocks that holds enough of the line.
+    blocks that holds enough of the line. Short lines have no words here, so nothing in `telling`.
     """
-    words = lines.select("doc_id", "place", "key", F.explode(F.split("plain", " ")).alias("word"))
+    words = lines.select("doc_id", "place", "key", F.explode(F.split(F.coalesce("plain", F.lit("")), " ")).alias("word"))
     words = words.select("doc_id", "place", "key", F.xxhash64("word").alias("h"), F.least(F.length("word"), F.lit(MOST_VOTES)).cast("long").alias("n"))
     words = words.withColumn("block", F.pmod("h", F.lit(BLOCKS)).cast("int"))
     words = words.withColumn("h", F.col("h").bitwiseAND(F.expr(f"shiftleft({(1 << BLOCK_BITS) - 1}L, {BLOCK_BITS} * block)")))
@@ -81,7 +82,8 @@ def _sketches(lines: DataFrame) -> DataFrame:
 
     bits = [flag(2 * _lane(f"v{k % LANE}", k // LANE) > F.col(f"n{k // BLOCK_BITS}"), k) for k in range(BLOCKS * BLOCK_BITS)]
     everything = reduce(Column.__add__, (F.col(f"n{k}") for k in range(BLOCKS)))
-    telling = [flag(reduce(Column.__add__, (F.col(f"n{k}") for k in some)) >= LEAST_HELD * everything, n) for n, some in enumerate(CHOICES)]
+    held = [reduce(Column.__add__, (F.col(f"n{k}") for k in some)) for some in CHOICES]
+    telling = [flag((everything > 0) & (n >= LEAST_HELD * everything), number) for number, n in enumerate(held)]
     return counted.select("doc_id", "place", "key", reduce(Column.bitwiseOR, bits).alias("sketch"), reduce(Column.bitwiseOR, telling).alias("telling"))
 
 
@@ -131,7 +133,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents with their texts, but of all lines that are alike only the first of the collection.
 
     All columns and rows stay. `n_removed` is added, or replaced, with the number of lines removed from each text. A
-    null text stays null, and documents without an id are left as they are. Lines under five words stay.
+    null text stays null, and documents without an id are left as they are. Lines under five words go only if
+    they are equal but for white space around them, and lines without a letter stay.
     """
     scratch = Scratch(documents.sparkSession, "lines")
     repeated = scratch.store(repeated_lines(documents, scratch), "repeated")

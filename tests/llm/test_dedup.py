@@ -102,7 +102,7 @@ def test_line_dedup_keeps_the_first_of_alike_lines(documents, texts):
     assert rows[3].text == texts[3] and rows[3].n_removed == 0
     assert rows[5].text == "" and rows[6].text == ""
     assert rows[17].text.split("\n")[0] == "short"
-    assert rows[7].text is None and rows[10].text == rows[11].text == "one two"
+    assert rows[7].text is None and rows[10].text == "one two" and rows[11].text == ""
     assert rows[3].component == "c"
 
 
@@ -115,6 +115,15 @@ def test_lines_with_an_edited_word_are_found_and_others_stay(spark, make_prose):
     assert found[1] == 0 and found[2] >= 180
 
 
+def test_short_lines_repeat_only_to_the_letter(spark):
+    rows = [
+        (1, "Subscribe to our newsletter\nChapter 1\n---\n12\n今日は天気がいいですね"),
+        (2, "Chapter 2\n Subscribe to our newsletter \n---\n12\n今日は天気がいいですね\nchapter 1\nChapter 1\r"),
+    ]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "Chapter 2\n---\n12\nchapter 1"}
+
+
 def test_lines_are_compared_without_case_digits_and_punctuation(spark):
     rows = [(1, "Page 12 of the yearly report, in full"), (2, "page 7 of the Yearly report in full!\nanother line with words of its own")]
     found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
