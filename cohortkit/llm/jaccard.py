@@ -33,6 +33,8 @@ PERCENT = 85
 COMPARED = 5000
 #: Pairs of bitmaps that a task compares at a time, not counting those of the document that reaches this number.
 PAIRS = 1 << 17
+#: Numbers of 64 bits that are taken out of bitmaps at a time, which bounds a task's memory.
+WORDS_AT_ONCE = 1 << 20
 
 
 def ngram_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -103,7 +105,7 @@ def parity(grams: np.ndarray) -> bytes:
 
 
 class Marked(NamedTuple):
-    """Documents of some groups, the leaders of each group before its others; `ends` cuts `data` into their bitmaps."""
+    """Documents of some groups, the leaders of each group before its others; `ends` cuts `data`, 64 bits each, into their bitmaps."""
 
     group: np.ndarray
     leads: np.ndarray
@@ -117,7 +119,7 @@ class Marked(NamedTuple):
     def of(cls, batch: pa.RecordBatch, group: np.ndarray) -> Marked:
         leads, ids, component, size = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("leads", "id", "component", "n_shingles"))
         bitmaps = batch.column("parity").to_pylist()
-        return cls(group, leads, ids, component, size, np.frombuffer(b"".join(bitmaps), np.uint8), np.cumsum([0, *map(len, bitmaps)]))
+        return cls(group, leads, ids, component, size, np.frombuffer(b"".join(bitmaps), np.uint64), np.cumsum([0, *map(len, bitmaps)]) // 8)
 
     def differing_bits(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """In how many bits the bitmaps of the documents a[i] and b[i] differ.
@@ -127,12 +129,16 @@ class Marked(NamedTuple):
         length, out = np.diff(self.ends), np.empty(len(a), np.int64)
         kinds = length[a] << 32 | length[b]
         for kind in np.unique(kinds).tolist():
-            own = np.flatnonzero(kinds == kind)
-            one, two = (self.data[self.ends[x[own], None] + np.arange(n)] for x, n in ((a, kind >> 32), (b, kind & 0xFFFFFFFF)))
-            while one.shape[1] != two.shape[1]:
-                one, two = (one, two) if one.shape[1] > two.shape[1] else (two, one)
-                one = one[:, : one.shape[1] // 2] ^ one[:, one.shape[1] // 2 :]
-            out[own] = np.bitwise_count((one ^ two).view(np.uint64)).sum(axis=1)
+            sizes = kind >> 32, kind & 0xFFFFFFFF
+            places = np.flatnonzero(kinds == kind)
+            step = max(1, WORDS_AT_ONCE // max(sizes))
+            for start in range(0, len(places), step):
+                own = places[start : start + step]
+                one, two = (self.data[self.ends[x[own], None] + np.arange(n)] for x, n in zip((a, b), sizes))
+                while one.shape[1] != two.shape[1]:
+                    one, two = (one, two) if one.shape[1] > two.shape[1] else (two, one)
+                    one = one[:, : one.shape[1] // 2] ^ one[:, one.shape[1] // 2 :]
+                out[own] = np.bitwise_count(one ^ two).sum(axis=1)
         return out
 
     def near(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -225,12 +231,17 @@ def _shares(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _in_shares(rows: DataFrame, leaders: DataFrame, key: str, payload: list[str]) -> DataFrame:
-    """The rows of each key and share after the leaders of that key, which go to all of its shares."""
+    """The rows of each key and share after the leaders of that key, which go to all of its shares.
+
+    The number of partitions is given, since a few megabytes of rows can be much to compare and would else be
+    put into one task.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.withColumn("leads", F.lit(False))
         .unionByName(leaders.withColumn("leads", F.lit(True)))
         .select(key, "share", "leads", "id", *payload)
-        .repartition(key, "share")
+        .repartition(partitions, key, "share")
         .sortWithinPartitions(key, "share", F.desc("leads"))
     )
 

@@ -53,6 +53,7 @@ def test_linked_documents_match_all_pairs(documents, texts):
 
 def test_bitmaps_never_rule_out_alike_sets(monkeypatch):
     monkeypatch.setattr(jaccard, "PAIRS", 7)
+    monkeypatch.setattr(jaccard, "WORDS_AT_ONCE", 40)
     draw = np.random.default_rng(1)
     sets, groups, leads = [], [], []
     for group in range(30):
