@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit import jobs
 from cohortkit.plans import file_runs, landing, runs
 from cohortkit.plans.history import fellow_record_history
-from cohortkit.plans.programme import absent_members
+from cohortkit.plans.programme import absence_changes, absent_members
 from cohortkit.plans.release import anonymised_release
 from cohortkit.sources.landed import file_statuses
 from cohortkit.sources.schemas import TABLE_SCHEMAS
@@ -79,6 +79,11 @@ def test_landed_files_change_the_analyses_once(spark, tables, scratch):
     before = {r.fellow_id: r.weeks_absent for r in absent_members(tables.roster, tables.survey).collect()}
     after = {r.fellow_id: r.weeks_absent for r in absent_members(published.roster, published.survey).collect()}
     assert before == {"FLW-00000001": 6} and after == {"FLW-00000003": 6, "FLW-00000009": 6}
+    sides = [absent_members(t.roster, t.survey) for t in (tables, published)]
+    changes = {r.fellow_id: (r.weeks_before, r.weeks_after, r.change) for r in absence_changes(*sides, published.roster).collect()}
+    assert changes == {"FLW-00000001": (6, None, "returned"), "FLW-00000003": (None, 6, "new"), "FLW-00000009": (None, 6, "new")}
+    unchanged = absence_changes(sides[0], sides[0], published.roster).collect()
+    assert [(r.weeks_before, r.weeks_after, r.change) for r in unchanged] == [(6, 6, "still")]
 
     again = landing.publish(spark, published, landing.ALL_KINDS, f"{scratch}/second")
     for kind in landing.ALL_KINDS:
