@@ -52,15 +52,23 @@ def word_marks(plain: Column) -> Column:
 
 def _lines(documents: DataFrame) -> DataFrame:
     """`(doc_id, place, plain, key)` for every line with a letter. Short lines have no `plain`; their key is that of the line as it is."""
-    split = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    plain = split.withColumn("plain", plain_line(F.col("line"))).where("plain != ''")
+    # Lines are made plain before they become rows: a filter on the rows would do that work a second time.
+    both = F.transform(F.split("text", "\n"), lambda line: F.struct(plain_line(line).alias("plain"), F.xxhash64(F.lit("short"), F.btrim(line, F.lit(BLANKS))).alias("exact")))
+    plain = documents.select("doc_id", F.posexplode(both).alias("place", "line")).select("doc_id", "place", "line.*").where("plain != ''")
     long = F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) >= LEAST_WORDS - 1
-    key = F.when(long, F.xxhash64("plain")).otherwise(F.xxhash64(F.lit("short"), F.btrim("line", F.lit(BLANKS))))
-    return plain.select("doc_id", "place", F.when(long, F.col("plain")).alias("plain"), key.alias("key"))
+    return plain.select("doc_id", "place", F.when(long, F.col("plain")).alias("plain"), F.when(long, F.xxhash64("plain")).otherwise(F.col("exact")).alias("key"))
 
 
-def _lane(votes: str, number: int) -> Column:
-    return F.shiftrightunsigned(votes, LANE * number).bitwiseAND(F.lit((1 << LANE) - 1))
+def _majorities(number: int) -> Column:
+    """The bits of a sketch that are counted in the lanes of `v<number>`: those with more than half of the votes of their block.
+
+    All three lanes are compared at once. Votes for a bit and half of all votes are subtracted in lanes whose highest bit
+    is set, and it stays set if the votes for the bit are more.
+    """
+    top = ONES << (LANE - 1)
+    halves = [F.shiftright(f"n{(number + LANE * k) // BLOCK_BITS}", 1) for k in range(3)]
+    half = reduce(Column.__add__, (F.shiftleft(n, LANE * k) for k, n in enumerate(halves)))
+    return F.shiftrightunsigned((F.col(f"v{number}") + F.lit(top - ONES) - half).bitwiseAND(F.lit(top)), LANE - 1 - number)
 
 
 def _sketches(lines: DataFrame) -> DataFrame:
@@ -71,32 +79,29 @@ def _sketches(lines: DataFrame) -> DataFrame:
     """
     words = lines.select("doc_id", "place", "key", F.explode(F.split(F.coalesce("plain", F.lit("")), " ")).alias("word"))
     words = words.select("doc_id", "place", "key", F.xxhash64("word").alias("h"), F.least(F.length("word"), F.lit(MOST_VOTES)).cast("long").alias("n"))
-    words = words.withColumn("block", F.pmod("h", F.lit(BLOCKS)).cast("int"))
+    words = words.withColumn("block", F.coalesce(F.pmod("h", F.lit(BLOCKS)).cast("int"), F.lit(0)))  # never null, which makes the sums cheaper
     words = words.withColumn("h", F.col("h").bitwiseAND(F.expr(f"shiftleft({(1 << BLOCK_BITS) - 1}L, {BLOCK_BITS} * block)")))
     votes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(ONES)) * F.col("n")).alias(f"v{k}") for k in range(LANE)]
     sizes = [F.sum(F.when(F.col("block") == k, F.col("n")).otherwise(F.lit(0).cast("long"))).alias(f"n{k}") for k in range(BLOCKS)]
     counted = words.groupBy("doc_id", "place", "key").agg(*votes, *sizes)
 
-    def flag(is_set: Column, place: int) -> Column:
-        return F.when(is_set, F.lit(1 << place).cast("long")).otherwise(F.lit(0).cast("long"))
-
-    bits = [flag(2 * _lane(f"v{k % LANE}", k // LANE) > F.col(f"n{k // BLOCK_BITS}"), k) for k in range(BLOCKS * BLOCK_BITS)]
     everything = reduce(Column.__add__, (F.col(f"n{k}") for k in range(BLOCKS)))
     held = [reduce(Column.__add__, (F.col(f"n{k}") for k in some)) for some in CHOICES]
-    telling = [flag((everything > 0) & (n >= LEAST_HELD * everything), number) for number, n in enumerate(held)]
-    return counted.select("doc_id", "place", "key", reduce(Column.bitwiseOR, bits).alias("sketch"), reduce(Column.bitwiseOR, telling).alias("telling"))
+    telling = [F.when((everything > 0) & (n >= LEAST_HELD * everything), F.lit(1 << number).cast("long")).otherwise(F.lit(0).cast("long")) for number, n in enumerate(held)]
+    sketch = reduce(Column.bitwiseOR, map(_majorities, range(LANE)))
+    return counted.select("doc_id", "place", "key", sketch.alias("sketch"), reduce(Column.bitwiseOR, telling).alias("telling"))
 
 
 def _hubs(firsts: DataFrame, scratch: Scratch) -> DataFrame:
     """`(hub, id, sketch)`: lines that share enough blocks, each with the first of them."""
 
-    def agreed(number: int, some: tuple[int, ...]) -> Column:
+    def agreed(number: int, some: tuple[int, ...]) -> DataFrame:
         mask = sum(((1 << BLOCK_BITS) - 1) << BLOCK_BITS * k for k in some)
-        is_telling = F.shiftrightunsigned("telling", number).bitwiseAND(F.lit(1)) == 1
-        return F.when(is_telling, F.xxhash64(F.lit(number), F.col("sketch").bitwiseAND(F.lit(mask))))
+        telling = firsts.where(F.shiftrightunsigned("telling", number).bitwiseAND(F.lit(1)) == 1)
+        return telling.select(F.col("key").alias("id"), "sketch", F.xxhash64(F.lit(number), F.col("sketch").bitwiseAND(F.lit(mask))).alias("block"))
 
-    keys = F.array_compact(F.array(*(agreed(number, some) for number, some in enumerate(CHOICES))))
-    blocks = firsts.select(F.col("key").alias("id"), "sketch", F.explode(keys).alias("block"))
+    # One pass over the lines for each choice of blocks, so that a task groups the blocks of one choice in memory and not of all.
+    blocks = reduce(DataFrame.unionByName, (agreed(number, some) for number, some in enumerate(CHOICES)))
     shared = blocks.groupBy("block").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").select("block", "hub")
     return blocks.join(few(scratch.store(shared, "shared")), "block").select("hub", "id", "sketch").distinct()
 
@@ -108,7 +113,7 @@ def repeated_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     lines = scratch.store(_sketches(_lines(documents)), "lines")
-    firsts = scratch.store(lines.groupBy("key").agg(F.min("sketch").alias("sketch"), F.min("telling").alias("telling"), F.min(F.struct("doc_id", "place")).alias("first")), "firsts")
+    firsts = scratch.store(lines.groupBy("key").agg(F.min("sketch").alias("sketch"), F.min("telling").alias("telling"), F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n")), "firsts")
     members = scratch.store(_hubs(firsts, scratch), "members")
     wanted = firsts.join(members.select(F.col("id").alias("key")).distinct(), "key", "left_semi").select("first.doc_id", "first.place", "key")
     own = F.get(F.split("text", "\n"), F.col("place"))
@@ -123,10 +128,11 @@ def repeated_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
         return near.where(F.expr(f"levenshtein(a_marks, b_marks, {most}) >= 0")).select("a", "b")
 
     none = members.select(F.col("hub").alias("a"), F.col("id").alias("b")).limit(0)
-    groups = link_groups(members, none, alike, scratch).toDF("key", "component")
-    grouped = lines.select("doc_id", "place", "key").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    earliest = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return grouped.join(earliest, "component").where(F.struct("doc_id", "place") != F.col("first")).select("doc_id", "place")
+    groups = scratch.store(link_groups(members, none, alike, scratch).toDF("key", "component"), "groups")
+    heads = firsts.join(few(groups), "key", "left").where("n > 1 or component is not null").select("key", F.coalesce("component", "key").alias("component"), "first")
+    earliest = heads.groupBy("component").agg(F.min("first").alias("earliest"))
+    repeated = scratch.store(heads.join(earliest, "component").select("key", "earliest"), "heads")
+    return lines.join(few(repeated), "key").where(F.struct("doc_id", "place") != F.col("earliest")).select("doc_id", "place")
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -131,6 +131,25 @@ def test_lines_are_compared_without_case_digits_and_punctuation(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "another line with words of its own"}
 
 
+def test_sketches_hold_the_majority_of_votes_in_every_block(spark, make_prose):
+    """Made-up lines of 5 to 400 words, against votes counted one by one."""
+    rows = [(i, " ".join(make_prose(i, 5 + i * i % 396))) for i in range(40)]
+    own = lines._lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    votes = own.select("doc_id", F.explode(F.split("plain", " ")).alias("w")).select("doc_id", F.xxhash64("w").alias("h"), F.least(F.length("w"), F.lit(8)).alias("n"))
+    counts = {}
+    for doc_id, h, n in votes.collect():
+        for bit in range(h % 5 * 12, h % 5 * 12 + 12):
+            counts[doc_id, bit] = counts.get((doc_id, bit), 0) + (n if h >> bit & 1 else -n)
+    expected = {i: sum(1 << bit for bit in range(60) if counts.get((i, bit), 0) > 0) for i, _ in rows}
+    assert {r.doc_id: r.sketch for r in lines._sketches(own).collect()} == expected
+
+
+def test_lines_are_made_plain_once(spark):
+    """The pattern that makes a line plain is most of the work, so no step of the plan may repeat it."""
+    own = lines._lines(spark.createDataFrame([(1, "a line of five words")], "doc_id long, text string"))
+    assert own._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
 def test_word_marks_are_one_character_for_each_word(spark):
     texts = ["one two three", "one 東京 three", "x"]
     marks = [r.m for r in spark.createDataFrame([(t,) for t in texts], "t string").select(lines.word_marks(F.col("t")).alias("m")).collect()]
