@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
+from math import exp, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -63,20 +64,37 @@ def band(size: int, percent: int) -> int:
 
 @lru_cache(maxsize=1 << 16)
 def parts(number: int, percent: int) -> tuple[int, int, int]:
-    """For a band: the most elements two alike sets differ in, the parts of the domain and the pieces of each part."""
+    """For a band: its largest size, the parts of the domain and the pieces of each part.
+
+    Two alike sets differ in one element at most in some of the parts. These are to outnumber the parts in
+    which a set is likely to have an empty piece. Small sets get fewer parts, so that their pieces fill.
+    """
     last = 0
     for _ in range(number):
         last = (last + 1) * 100 // percent
-    differ = 2 * last * (100 - percent) // (100 + percent)
-    return (differ, differ // 2 + 2, 3) if differ < 12 else (differ, differ // 2 + 4, 2)
+    crowded = most_differing(last, last, percent) // 2  # parts in which two alike sets may differ in more elements
+    if crowded < 2:
+        return last, crowded + 1, 4
+    if crowded < 6:
+        return last, crowded + 2, 3
+    for cuts in range(crowded + 4, 2 * crowded):
+        hollow = 2 * cuts * exp(-last / (2 * cuts))
+        if hollow + 4 * sqrt(hollow) <= cuts - crowded:
+            return last, cuts, 2
+    return last, crowded + 4, 2
+
+
+def most_differing(size: int, last: int, percent: int) -> int:
+    """The most elements in which a set of this size differs from an alike one that has `last` elements at most."""
+    return (size + min(last, size * 100 // percent)) * (100 - percent) // (100 + percent)
 
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """The signatures of one set. Equal sets are found without them, so a set that must be equal to be alike has none."""
     own, out = band(len(grams), percent), []
     for number in (own, own + 1):
-        differ, cuts, pieces = parts(number, percent)
-        if not differ:
+        last, cuts, pieces = parts(number, percent)
+        if not most_differing(last, last, percent):
             continue
         spread = mix(grams ^ np.uint64(number))
         piece = (spread >> np.uint64(32)) % np.uint64(cuts * pieces)
@@ -86,8 +104,9 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         sums = sums.reshape(cuts, pieces)
         left = sums.sum(axis=1, keepdims=True) - sums
         filled = sizes.sum(axis=1, keepdims=True) > sizes
-        # A subset in which a set has nothing says little. It is needed only if too few parts are free of such subsets.
-        if (~filled).any(axis=1).sum() >= cuts - differ // 2:
+        # A subset in which a set has nothing says little, and unrelated sets share it. It is needed only if all the
+        # parts in which this set surely differs in one element at most from an alike one may have such subsets.
+        if (~filled).any(axis=1).sum() >= cuts - most_differing(len(grams), last, percent) // 2:
             filled[:] = True
         place = np.arange(cuts * pieces, dtype=np.uint64).reshape(cuts, pieces) + np.uint64(number << 32)
         out.append(mix(left + mix(place))[filled])

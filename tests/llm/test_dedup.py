@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.llm import decontaminate, jaccard, lines, substrings
@@ -71,6 +72,27 @@ def test_bitmaps_never_rule_out_alike_sets(monkeypatch):
     assert alike <= found <= possible and len(found) < len(possible)
 
 
+def test_alike_sets_share_a_signature():
+    draw = np.random.default_rng(2)
+    for percent in (50, 80, 85):
+        for size in [*range(1, 60), 90, 200, 450, 700, 1500]:
+            for _ in range(20):
+                union = np.unique(draw.integers(0, 1 << 62, size).astype(np.uint64))
+                alone = draw.permutation(size)[: size * (100 - percent) // 100]
+                cut = draw.integers(0, len(alone) + 1)
+                one, two = np.delete(union, alone[:cut]), np.delete(union, alone[cut:])
+                if len(alone):
+                    assert np.intersect1d(jaccard.signatures(one, percent), jaccard.signatures(two, percent)).size, (percent, size)
+
+
+@pytest.mark.parametrize("size", [8, 50, 300, 600, 1500])
+def test_unrelated_sets_hardly_ever_share_a_signature(size):
+    draw = np.random.default_rng(3)
+    signed = [np.unique(jaccard.signatures(np.unique(draw.integers(0, 1 << 62, size).astype(np.uint64)), 80)) for _ in range(100)]
+    _, sets = np.unique(np.concatenate(signed), return_counts=True)
+    assert (sets * (sets - 1) // 2).sum() < 0.01 * 100 * 99 / 2
+
+
 def test_chains_of_near_copies_are_one_component(spark):
     base = [f"w{i}" for i in range(200)]
     chain = {i: " ".join([*(f"new{k}" for k in range(6 * i)), *base[6 * i :]]) for i in range(12)}
