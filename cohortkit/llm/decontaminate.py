@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.sieve import may_contain, sieve_of
-from cohortkit.llm.words import SPACE, find_words, run_hashes, slices, word_hashes
+from cohortkit.llm.words import SCAN_BYTES, SPACE, find_words, run_hashes, slices, word_hashes
 from cohortkit.runtime import work_dir
 
 #: An item of 15 words or more with every fifth word replaced still has runs of three.
@@ -48,39 +48,44 @@ def _seeds(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInArrow(find, "item_id string, n_words long, seed long")
 
 
-def _passages(documents: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The parts of documents around runs of words that may be seeds.
+def passages_in(batch: pa.RecordBatch, sieve: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+    """The parts of some documents around runs of words that `sieve` lets through.
 
-    Runs that are no further apart than the longest item is long are in one passage, which has as many
-    words again on both sides.
+    Runs that are no further apart than `longest` words are in one passage, which has as many words again
+    on both sides.
     """
+    for part in slices(batch, "text", SCAN_BYTES):
+        words = find_words(part.column("text"), lower=True, breaks=BREAKS)
+        runs = run_hashes(word_hashes(words), SEED_WORDS)
+        hits = np.flatnonzero(may_contain(sieve, runs))
+        text = np.searchsorted(words.bounds, hits, "right") - 1
+        inside = hits + SEED_WORDS <= words.bounds[text + 1]
+        hits, text = hits[inside], text[inside]
+        if not len(hits):
+            continue
+        cuts = np.flatnonzero((np.diff(hits) > longest) | (np.diff(text) > 0)) + 1
+        first, last = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(hits)]])
+        begin = np.maximum(hits[first] - longest, words.bounds[text[first]])
+        end = np.minimum(hits[last - 1] + SEED_WORDS + longest, words.bounds[text[first] + 1])
+        ids = part.column("doc_id").take(pa.array(text[first])).cast(pa.int64())
+        yield pa.record_batch(
+            {
+                "doc_id": ids,
+                "start": begin - words.bounds[text[first]],
+                "passage": pa.array([words.data[words.starts[a] : words.ends[b - 1]].tobytes().decode() for a, b in zip(begin, end)], pa.string()),
+                "seeds": pa.array([np.unique(runs[hits[a:b]]).view(np.int64) for a, b in zip(first, last)], pa.list_(pa.int64())),
+            }
+        )
+
+
+def _passages(documents: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The parts of documents around runs of words that may be seeds, with as many words on both sides as the longest item has."""
     sieve = sieve_of(seeds, "seed")
     longest = seeds.agg(F.max("n_words")).first()[0] or 0
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                words = find_words(part.column("text"), lower=True, breaks=BREAKS)
-                runs = run_hashes(word_hashes(words), SEED_WORDS)
-                hits = np.flatnonzero(may_contain(sieve.value, runs))
-                text = np.searchsorted(words.bounds, hits, "right") - 1
-                inside = hits + SEED_WORDS <= words.bounds[text + 1]
-                hits, text = hits[inside], text[inside]
-                if not len(hits):
-                    continue
-                cuts = np.flatnonzero((np.diff(hits) > longest) | (np.diff(text) > 0)) + 1
-                first, last = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(hits)]])
-                begin = np.maximum(hits[first] - longest, words.bounds[text[first]])
-                end = np.minimum(hits[last - 1] + SEED_WORDS + longest, words.bounds[text[first] + 1])
-                ids = part.column("doc_id").take(pa.array(text[first])).cast(pa.int64())
-                yield pa.record_batch(
-                    {
-                        "doc_id": ids,
-                        "start": begin - words.bounds[text[first]],
-                        "passage": pa.array([words.data[words.starts[a] : words.ends[b - 1]].tobytes().decode() for a, b in zip(begin, end)], pa.string()),
-                        "seeds": pa.array([np.unique(runs[hits[a:b]]).view(np.int64) for a, b in zip(first, last)], pa.list_(pa.int64())),
-                    }
-                )
+            yield from passages_in(batch, sieve.value, longest)
 
     return documents.select("doc_id", "text").mapInArrow(find, "doc_id long, start long, passage string, seeds array<long>")
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.clusters import link_groups
 from cohortkit.llm.scratch import Scratch, few
-from cohortkit.llm.words import find_words, mix, run_hashes, slices, word_hashes
+from cohortkit.llm.words import SCAN_BYTES, find_words, mix, run_hashes, slices, word_hashes
 
 WORDS = 4
 #: Sets are linked if 100 times their intersection is at least this many times their union.
@@ -185,7 +185,7 @@ def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SCAN_BYTES):
                 rows = [(i, len(g), mix(g).sum(), mix(g ^ np.uint64(1)).sum(), parity(g), signatures(g, percent)) for i, g in ngram_sets(part, words)]
                 if rows:
                     ids, sizes, ones, twos, bitmaps, signed = zip(*rows)
@@ -300,7 +300,7 @@ def _alike(pairs: DataFrame, documents: DataFrame, words: int, percent: int, scr
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = None
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SCAN_BYTES):
                 found = []
                 sets = dict(ngram_sets(part.select(["text"]).append_column("doc_id", pa.array(range(part.num_rows))), words))
                 for row, (a, leads, b) in enumerate(zip(*(part.column(i).to_pylist() for i in (0, 2, 3)))):

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.words import mix, slices, text_bytes
+from cohortkit.llm.words import SCAN_BYTES, mix, slices, text_bytes
 
 #: N-grams of up to three bytes are counted in so many cells.
 CELLS = 4096
@@ -80,7 +80,7 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, texts = np.zeros(CELLS, np.int64), 0
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SCAN_BYTES):
                 for row in counts(part.column("text")):
                     found += row > 0
                 texts += part.num_rows
@@ -142,7 +142,7 @@ def identify(model: Model | None, text: str | Column) -> Column:
         names, scores = [], []
         letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         batch = pa.record_batch({"text": texts})
-        for part in slices(batch, "text") if model else ():
+        for part in slices(batch, "text", SCAN_BYTES) if model else ():
             for start in range(0, part.num_rows, ROWS):
                 cosines = vectors(part.column("text").slice(start, ROWS), model.idf) @ model.centroids.T
                 names += [model.languages[k] for k in np.argmax(cosines, axis=1)]

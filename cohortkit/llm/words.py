@@ -15,8 +15,11 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at a time inside a task. A longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
-#: Words hashed at a time, which bounds the temporary arrays for one very long text.
-HASH_WORDS = 1 << 18
+#: The same where texts are handled one by one, so that more slices cost no more. Arrays with numbers for each word or
+#: byte take many times the size of the text, and a worker keeps what it once took.
+SCAN_BYTES = 1 << 20
+#: Words hashed at a time, which bounds the temporary arrays.
+HASH_WORDS = 1 << 15
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -1,6 +1,7 @@
 """Dedup operators against brute-force versions, and decontamination with edited items."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import decontaminate, jaccard, lines, substrings
 from cohortkit.llm.scratch import Scratch
+from cohortkit.llm.sieve import BITS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -199,6 +201,19 @@ def test_many_copies_of_one_edit_do_not_hide_each_other(spark, make_prose):
     assert {r.doc_id for r in decontaminate.find_leaks(docs, items).collect()} == set(range(41))
 
 
+def test_a_scan_for_test_items_takes_little_memory_however_many_texts_arrive_at_once(make_prose):
+    text = " ".join(make_prose(5, 400))
+    batch = pa.record_batch({"doc_id": pa.array(range(6000)), "text": pa.array([text] * 6000)})
+    nothing = np.zeros(BITS // 8, np.uint8)
+    tracemalloc.start()
+    try:
+        assert not list(decontaminate.passages_in(batch, nothing, 50))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_items_with_every_fifth_word_replaced_are_found(spark, make_prose):
     """Made-up items; the short one has no four words in a row left."""
     items = {"long": [f"{w}{k}" for k, w in enumerate(make_prose(6, 50))], "short": [f"{w}{k}" for k, w in enumerate(make_prose(7, 15))]}
